@@ -10,7 +10,7 @@ NUL = "\u0000"
 
 def too_long(s: Column, limit: int) -> Column:
     """Longer than ``limit`` code points, unless the excess is all spaces."""
-    return F.coalesce(F.char_length(F.rtrim(s, " ")) > limit, F.lit(False))
+    return F.coalesce(F.char_length(F.rtrim(s, F.lit(" "))) > limit, F.lit(False))
 
 
 def cut_spaces(s: Column, limit: int) -> Column:
