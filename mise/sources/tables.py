@@ -38,9 +38,16 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def stream_base_path(path: str) -> str | None:
-    """The folder a single-file stream source must name as its base path."""
+def stream_source(path: str) -> tuple[str, str | None]:
+    """(path to load, base path) for a file stream over a folder or one file.
+
+    A file stream takes a folder. For a single file the path is turned into
+    a glob that matches only that file, with its folder as base path (the
+    stream source sets a plain path itself as base path, which must be a
+    folder).
+    """
     stripped = path.rstrip("/")
     if os.path.isfile(stripped):
-        return os.path.dirname(stripped)
-    return None
+        folder, name = os.path.split(stripped)
+        return f"{folder}/[{name[0]}]{name[1:]}", folder
+    return path, None
