@@ -27,7 +27,9 @@ from mise.session import checkpoint_root
 # and the record number inside the partition in the lower 33 bits.
 _LOCAL_BITS = 33
 
-NEWEST_FIRST = (F.desc_nulls_first("created_at"), F.asc("id"))
+def newest_first_order() -> tuple[Column, Column]:
+    """created_at descending with NULL first, ties by id in byte order."""
+    return (F.desc_nulls_first("created_at"), F.asc("id"))
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mise.functions.numbers import lenient_long
-from mise.functions.ordering import NEWEST_FIRST, with_positions
+from mise.functions.ordering import newest_first_order, with_positions
 from mise.functions.patterns import like_pattern, title_matches
 
 SUMMARY_COLUMNS = ("id", "title", "created_at")
@@ -41,7 +41,7 @@ def filter_prep_time(recipes: DataFrame, max_prep_time: int) -> DataFrame:
 
 def newest_first(df: DataFrame) -> DataFrame:
     """Order by created_at descending, NULL first, ties by id (byte order)."""
-    return df.orderBy(*NEWEST_FIRST)
+    return df.orderBy(*newest_first_order())
 
 
 def search_recipes(recipes: DataFrame, term: str | None = "", max_budget: int = 0,
@@ -58,7 +58,7 @@ def search_recipes(recipes: DataFrame, term: str | None = "", max_budget: int =
 
 def recipes_newest_first(recipes: DataFrame) -> DataFrame:
     """Every recipe with its 1-based position in newest-first order."""
-    return with_positions(recipe_summary(recipes), NEWEST_FIRST).select(
+    return with_positions(recipe_summary(recipes), newest_first_order()).select(
         "position", *SUMMARY_COLUMNS)
 
 
@@ -161,7 +161,7 @@ def search_batch(requests: DataFrame, recipes: DataFrame) -> DataFrame:
     """Every logged search answered at once, each result ranked newest first."""
     keyed, sets = _requests_with_params(requests)
     matches = match_param_sets(recipes, sets)
-    ranked = with_positions(matches, NEWEST_FIRST, name="rank",
+    ranked = with_positions(matches, newest_first_order(), name="rank",
                             group_cols=["param_id"], sort_output=False)
     return (keyed.join(ranked, on="param_id", how="inner")
             .select("seq", "id", "title", "created_at", "rank"))
