@@ -25,3 +25,13 @@ def recommend_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend(read_table(spark, data_dir, "recipe_likes"),
                                read_table(spark, data_dir, "interactions"),
                                read_table(spark, data_dir, "recipes"))
+
+
+# Reference SQL for the feed job, over the table registered as interactions.
+MARCH_FEED_SQL = """
+SELECT row_number() OVER (ORDER BY created_at DESC, id) AS position,
+       id, user_id, recipe_id, event_type, created_at
+FROM interactions
+WHERE created_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00'
+  AND created_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+"""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mise.operators import delivery
+from mise.plans.sql_text import retry_count
 from mise.session import configure
 from mise.sources.tables import read_table
 
@@ -40,3 +41,80 @@ def release_due_retries(spark: SparkSession, data_dir: str,
 
 def settle_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.settle_failures(_failed(spark, data_dir))
+
+
+# Reference SQL for the jobs above, over tables registered under their names.
+_ROUTED = f"""
+WITH f AS (SELECT *, {retry_count("headers")} AS n FROM failed_deliveries)
+SELECT source_topic, source_partition, source_offset, failed_at, key, value, n,
+       CASE WHEN n < 3 THEN source_topic ELSE source_topic || '.dlq' END AS destination,
+       CASE WHEN n < 3 THEN n + 1 ELSE n END AS retry_count,
+       CASE WHEN n < 3 AND n + 1 >= 0 THEN (2 ** (n + 1))::BIGINT ELSE 0 END AS delay_s
+FROM f
+"""
+
+FAILURE_ROUTES_SQL = f"""
+SELECT source_topic, source_partition, source_offset, failed_at, destination, key, value,
+       retry_count, delay_s, failed_at + to_seconds(delay_s) AS due_at
+FROM ({_ROUTED})
+"""
+
+RETRY_DELAYS_SQL = f"""
+SELECT source_topic, source_partition, source_offset, failed_at, retry_count AS next_count,
+       delay_s, failed_at + to_seconds(delay_s) AS due_at
+FROM ({_ROUTED}) WHERE n < 3
+"""
+
+RETRY_COPIES_SQL = f"""
+SELECT source_topic, source_partition, source_offset, failed_at, destination AS topic,
+       key, value, retry_count, failed_at + to_seconds(delay_s) AS due_at
+FROM ({_ROUTED}) WHERE n < 3
+"""
+
+DEAD_LETTERS_SQL = f"""
+SELECT source_topic, source_partition, source_offset, failed_at, destination AS topic,
+       key, value, retry_count
+FROM ({_ROUTED}) WHERE n >= 3
+"""
+
+_FIRST_FAILURES = """
+SELECT source_topic, source_partition, source_offset,
+       arg_min(struct_pack(failed_at := failed_at, key := key, value := value,
+                           headers := headers), failed_at) AS first,
+       bool_or(released_at IS NOT NULL) AS released
+FROM failed_deliveries
+GROUP BY source_topic, source_partition, source_offset
+"""
+
+DUE_RETRIES_SQL = f"""
+WITH f AS (
+  SELECT source_topic, source_partition, source_offset, released,
+         first.failed_at AS failed_at, first.key AS key, first.value AS value,
+         {retry_count("first.headers")} AS n
+  FROM ({_FIRST_FAILURES}))
+SELECT source_topic, source_partition, source_offset, source_topic AS topic, key, value,
+       n + 1 AS retry_count,
+       failed_at + to_seconds(CASE WHEN n + 1 >= 0 THEN (2 ** (n + 1))::BIGINT ELSE 0 END)
+         AS due_at
+FROM f
+WHERE n < 3 AND NOT released
+  AND failed_at + to_seconds(CASE WHEN n + 1 >= 0 THEN (2 ** (n + 1))::BIGINT ELSE 0 END)
+      <= TIMESTAMPTZ '2026-06-20 00:00:00+00'
+"""
+
+SETTLED_FAILURES_SQL = f"""
+WITH f AS (
+  SELECT source_topic, source_partition, source_offset, first.failed_at AS failed_at,
+         {retry_count("first.headers")} AS n
+  FROM ({_FIRST_FAILURES})),
+d AS (
+  SELECT *, CASE WHEN n >= 3 THEN 0 ELSE 3 - n END AS retries,
+         CASE WHEN n >= 3 THEN 0
+              ELSE (SELECT coalesce(sum(CASE WHEN c >= 0 THEN (2 ** c)::BIGINT ELSE 0 END), 0)
+                    FROM range(greatest(n + 1, -64), 4) t(c)) END AS total_delay_s
+  FROM f)
+SELECT source_topic, source_partition, source_offset, retries, total_delay_s,
+       source_topic || '.dlq' AS dead_letter_topic,
+       failed_at + to_seconds(total_delay_s) AS settled_at
+FROM d
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.operators import events, likes, popularity
+from mise.plans.sql_text import retry_count
 from mise.session import configure
 from mise.sources.tables import read_table
 
@@ -94,3 +95,15 @@ def approx_distinct_likers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.heavy_recipes(_counted(spark, data_dir))
+
+
+# Reference SQL for the jobs above, over tables registered under their names.
+HEADER_RETRY_COUNTS_SQL = f"""
+SELECT partition, "offset", topic, {retry_count("headers")} AS retry_count
+FROM like_messages
+"""
+
+LIKES_OF_RECIPES_SQL = """
+SELECT user_id, recipe_id, created_at FROM recipe_likes
+WHERE recipe_id IN (SELECT id FROM recipes)
+"""

@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 from mise import schemas
 from mise.operators import delivery, search
+from mise.plans.catalog import SOUP_SEARCH_SQL
+from mise.plans.delivery import FAILURE_ROUTES_SQL
+from mise.plans.sql_text import retry_count
 from mise.session import configure, new_work_dir
 from mise.sources.tables import append_table, read_path, read_table, table_path
 from mise.sources.topics import write_topics
@@ -169,3 +172,32 @@ def search_result_export(spark: SparkSession, data_dir: str, term: str = "soup",
     (result.select("id", "title", rfc3339_utc(F.col("created_at")).alias("created_at"))
      .write.option("ignoreNullFields", "false").json(target))
     return spark.read.schema(EXPORT_SCHEMA).json(target)
+
+
+# Reference SQL for the jobs above, over tables registered under their names.
+LIKE_TOPIC_ENVELOPES_SQL = f"""
+SELECT topic, partition, "offset", timestamp, key, value,
+       {retry_count("headers")} AS retry_count
+FROM like_messages WHERE topic = 'recipe-likes'
+"""
+
+ARCHIVED_MESSAGES_SQL = """
+SELECT topic, partition, "offset", timestamp, key, value, headers
+FROM like_messages WHERE topic IN ('recipe-likes', 'recipe-events-v1')
+"""
+
+PUBLISHED_ENVELOPES_SQL = f"""
+SELECT destination AS topic, key, value,
+       [struct_pack(key := 'x-retry-count', value := encode(CAST(retry_count AS VARCHAR)))]
+         AS headers
+FROM ({FAILURE_ROUTES_SQL})
+"""
+
+APPENDED_INTERACTIONS_SQL = "SELECT * FROM interactions"
+
+EXPORTED_SEARCH_SQL = f"""
+SELECT id, title,
+       regexp_replace(strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f'),
+                      '\\.?0+$', '') || 'Z' AS created_at
+FROM ({SOUP_SEARCH_SQL})
+"""
