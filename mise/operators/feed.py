@@ -12,14 +12,16 @@ from mise.functions.ordering import with_positions
 FEED_COLUMNS = ("id", "user_id", "recipe_id", "event_type", "created_at")
 
 
+def feed_rows(interactions: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Rows with start <= created_at < end; the range reaches the parquet scan."""
+    return interactions.filter(
+        (F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end))
+    ).select(*FEED_COLUMNS)
+
+
 def interaction_feed(interactions: DataFrame, start: dt.datetime,
                      end: dt.datetime) -> DataFrame:
-    """Rows with start <= created_at < end, positioned newest first, then by id.
-
-    The range filter reaches the parquet scan; NULL times never match.
-    """
-    in_range = interactions.filter(
-        (F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end)))
-    ranked = with_positions(in_range.select(*FEED_COLUMNS),
+    """Rows in [start, end), positioned newest first, then by id; NULL times never match."""
+    ranked = with_positions(feed_rows(interactions, start, end),
                             [F.desc("created_at"), F.asc("id")])
     return ranked.select("position", *FEED_COLUMNS)
