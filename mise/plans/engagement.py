@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from mise.operators import events, likes, popularity
 from mise.plans.sql_text import retry_count
 from mise.session import configure
-from mise.sources.tables import read_table
+from mise.sources.tables import read_table, spread
+
+
+# Inputs whose rows are JSON-decoded; they are spread over the cores.
+_DECODED_INPUTS = ("like_requests", "like_messages")
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(configure(spark), data_dir, name)
+    df = read_table(configure(spark), data_dir, name)
+    return spread(df) if name in _DECODED_INPUTS else df
 
 
 def validate_likes(spark: SparkSession, data_dir: str) -> DataFrame:

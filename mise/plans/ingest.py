@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from mise import schemas
 from mise.operators import ingest, search
 from mise.session import configure, new_work_dir
-from mise.sources.tables import read_path, read_table, write_table
+from mise.sources.tables import read_path, read_table, spread, write_table
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = read_table(configure(spark), data_dir, "recipe_requests")
+    requests = spread(read_table(configure(spark), data_dir, "recipe_requests"))
     return ingest.classify_recipe_requests(requests)
 
 
 def recipe_request_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = read_table(configure(spark), data_dir, "recipe_requests")
+    requests = spread(read_table(configure(spark), data_dir, "recipe_requests"))
     decoded = ingest.decode_recipe_requests(requests)
     return decoded.select("seq", *ingest.DECODED_COLUMNS).dropDuplicates(["seq"])
 
@@ -29,7 +29,7 @@ def validate_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = read_table(configure(spark), data_dir, "recipe_requests")
+    requests = spread(read_table(configure(spark), data_dir, "recipe_requests"))
     d = ingest.decode_recipe_requests(requests).filter(
         F.col("decoded") & F.col("ingredients").isNotNull())
     return d.select(
@@ -52,7 +52,7 @@ def reject_duplicate_ingredients(spark: SparkSession, data_dir: str) -> DataFram
 
 def canonicalize_uuids(spark: SparkSession, data_dir: str) -> DataFrame:
     from mise.functions.uuids import canonical_uuid
-    requests = read_table(configure(spark), data_dir, "recipe_requests")
+    requests = spread(read_table(configure(spark), data_dir, "recipe_requests"))
     d = ingest.decode_recipe_requests(requests).filter(
         F.col("decoded") & (F.col("author_id") != ""))
     return d.select("seq", "author_id",
@@ -110,7 +110,7 @@ def ingest_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     so every body is parsed once; the written outcomes are read back.
     """
     configure(spark)
-    requests = read_table(spark, data_dir, "recipe_requests")
+    requests = spread(read_table(spark, data_dir, "recipe_requests"))
     stored = read_table(spark, data_dir, "ingredients")
     classified = ingest.classify_recipe_requests(requests).persist(
         StorageLevel.MEMORY_AND_DISK)

@@ -20,6 +20,20 @@ def read_table(spark: SparkSession, root: str, name: str,
     return spark.read.schema(schema or TABLES[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``partitions`` tasks when the scan yields fewer.
+
+    JSON decoding costs CPU per row. A large input already arrives in many
+    splits and is left as it is; a small one (a few files or row groups)
+    would be decoded by one or two tasks, so it is dealt round-robin over the
+    cores first.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_path(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
