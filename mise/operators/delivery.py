@@ -90,15 +90,27 @@ def first_failures(failed: DataFrame) -> DataFrame:
     return agg.select(*SOURCE_KEY, *[F.col(f"first.{c}").alias(c) for c in cols], "released")
 
 
-def release_due_retries(failed: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Retries due by ``as_of`` that no earlier run has released."""
+def release_due_retries(failed: DataFrame, as_of: dt.datetime,
+                        release_log: DataFrame | None = None) -> DataFrame:
+    """Retries due by ``as_of`` that no earlier run has released.
+
+    A source message is released when its log rows carry a release time or
+    when ``release_log`` (source key columns) names it.
+    """
     first = route(first_failures(failed), "source_topic", "failed_at")
     due = (first.filter((F.col("n") < MAX_RETRIES) & ~F.col("released"))
            .filter(F.col("due_at") <= F.lit(as_of)))
+    if release_log is not None:
+        due = due.join(release_log.select(*SOURCE_KEY), on=list(SOURCE_KEY), how="left_anti")
     return due.select(*SOURCE_KEY, F.col("destination").alias("topic"), "key", "value",
                       "retry_count", "due_at")
 
 
+def release_records(released: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Rows to append to the release log for retries just published."""
+    return released.select(*SOURCE_KEY, F.lit(as_of).alias("released_at"))
+
+
 def settle_failures(failed: DataFrame) -> DataFrame:
     """Where each failed message ends when every retry fails again.
 

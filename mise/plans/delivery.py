@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mise.operators import delivery
 from mise.plans.sql_text import retry_count
-from mise.session import configure
-from mise.sources.tables import read_table
+from mise.functions.headers import retry_headers
+from mise.session import configure, new_work_dir
+from mise.sources.tables import path_exists, read_path, read_table, write_table
+from mise.sources.topics import write_topics
 
 RELEASE_AS_OF = dt.datetime(2026, 6, 20, tzinfo=dt.timezone.utc)
 
@@ -34,13 +39,54 @@ def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.route_dead_letters(_failed(spark, data_dir))
 
 
-def release_due_retries(spark: SparkSession, data_dir: str,
-                        as_of: dt.datetime = RELEASE_AS_OF) -> DataFrame:
-    return delivery.release_due_retries(_failed(spark, data_dir), as_of)
+RELEASE_LOG_SCHEMA = T.StructType([
+    T.StructField("source_topic", T.StringType()),
+    T.StructField("source_partition", T.IntegerType()),
+    T.StructField("source_offset", T.LongType()),
+    T.StructField("released_at", T.TimestampType()),
+])
+
+RELEASED_SCHEMA = T.StructType([
+    T.StructField("source_topic", T.StringType()),
+    T.StructField("source_partition", T.IntegerType()),
+    T.StructField("source_offset", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("retry_count", T.LongType()),
+    T.StructField("due_at", T.TimestampType()),
+])
+
+
+def publish_due_retries(spark: SparkSession, failed: DataFrame, as_of: dt.datetime,
+                        topics: str, release_log: str, run_dir: str) -> DataFrame:
+    """Publish the retries due at ``as_of`` and append them to the release log.
+
+    The due rows are written once to ``run_dir`` (a new folder), published
+    from there to their topics, and then recorded in ``release_log``;
+    retries already recorded are skipped, so a rerun publishes nothing twice.
+    """
+    logged = (read_path(spark, release_log, RELEASE_LOG_SCHEMA)
+              if path_exists(spark, release_log) else None)
+    write_table(delivery.release_due_retries(failed, as_of, logged), run_dir)
+    released = read_path(spark, run_dir, RELEASED_SCHEMA)
+    write_topics(released.select(
+        "topic", "key", "value", retry_headers(F.col("retry_count")).alias("headers")), topics)
+    delivery.release_records(released, as_of).write.mode("append").parquet(release_log)
+    return released
 
 
-def settle_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery.settle_failures(_failed(spark, data_dir))
+def release_due_retries(spark: SparkSession, data_dir: str,
+                        as_of: dt.datetime = RELEASE_AS_OF) -> DataFrame:
+    """Publish the retries due at ``as_of`` and return them.
+
+    Topics and the release log live in a new folder under the checkpoint
+    root; a second run against the same log would return no rows.
+    """
+    failed = _failed(spark, data_dir)
+    work = new_work_dir(spark, "release-retries")
+    return publish_due_retries(spark, failed, as_of, f"{work}/topics",
+                               f"{work}/release_log", f"{work}/runs/{uuid.uuid4().hex}")
 
 
 # Reference SQL for the jobs above, over tables registered under their names.

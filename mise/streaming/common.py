@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mise.session import configure
-from mise.sources.tables import stream_source
+from mise.sources.tables import path_exists, stream_source
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 # De-duplication and count state grow with the keys seen; RocksDB keeps it
@@ -45,19 +45,12 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH_COLUMN}={batch_id}"
 
 
 def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return _fs_exists(spark, f"{batch_folder(root, batch_id)}/_SUCCESS")
+    return path_exists(spark, f"{batch_folder(root, batch_id)}/_SUCCESS")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -76,7 +69,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
                  before: int | None = None) -> DataFrame:
     """Rows of all committed micro-batches (optionally only those before one)."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    if not _fs_exists(spark, root):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).parquet(root)
     if before is not None:

@@ -82,3 +82,17 @@ def test_envelopes_carry_only_the_retry_header(spark):
     failed = _failed(spark, [_h("-4") + [{"key": "traceparent", "value": b"t"}]])
     env = delivery.envelopes(delivery.route_failures(failed)).first()
     assert [(h["key"], h["value"]) for h in env["headers"]] == [("x-retry-count", b"-3")]
+
+
+def test_publishing_due_retries_twice_publishes_once(spark, medium_dir, work_dir):
+    from mise.plans.delivery import RELEASE_AS_OF, publish_due_retries
+    failed = read_table(spark, medium_dir, "failed_deliveries")
+    topics, log = f"{work_dir}/topics", f"{work_dir}/log"
+    first = publish_due_retries(spark, failed, RELEASE_AS_OF, topics, log, f"{work_dir}/r1")
+    expected = delivery.release_due_retries(failed, RELEASE_AS_OF).count()
+    assert first.count() == expected > 0
+    second = publish_due_retries(spark, failed, RELEASE_AS_OF, topics, log, f"{work_dir}/r2")
+    assert second.count() == 0
+    published = spark.read.parquet(topics)
+    assert published.count() == expected
+    assert published.filter(F.size("headers") != 1).count() == 0

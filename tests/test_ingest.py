@@ -165,3 +165,18 @@ def test_links_resolve_stored_and_new_ids(spark, medium_dir):
     stored_rows = {r["id"]: r for r in stored.collect()}
     for r in result.ingredients.filter(F.col("id").isin(list(stored_rows))).collect():
         assert r == stored_rows[r["id"]]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_link_amounts_are_shortest_decimals(spark, data_root, folder):
+    import decimal
+    d = os.path.join(data_root, folder)
+    requests = read_table(spark, d, "recipe_requests")
+    elements = ingest.created_elements(ingest.classify_recipe_requests(requests))
+    links = ingest.link_ingredients(elements, ingest.upsert_ingredients(
+        elements, read_table(spark, d, "ingredients")))
+    q = decimal.Decimal(1).scaleb(-18)
+    for r in links.join(elements.select("seq", "position", F.col("amount").alias("sent")),
+                        ["seq", "position"]).collect():
+        expected = decimal.Decimal(repr(r["sent"])).quantize(q, rounding=decimal.ROUND_HALF_UP)
+        assert r["amount"] == expected, (r["sent"], r["amount"])
