@@ -30,25 +30,45 @@ UNIQUE_KEYS = (
 )
 
 
-def duplicate_keys(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
-    """Key values seen in two or more rows; rows with a NULL key part are skipped."""
-    not_null = F.lit(True)
-    for c in key:
-        not_null = not_null & F.col(c).isNotNull()
-    counted = df.filter(not_null).groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences"))
-    return counted.filter(F.col("occurrences") > 1).select(
-        F.lit(table).alias("table_name"),
-        F.lit(",".join(key)).alias("key_columns"),
-        F.concat_ws("|", *[F.col(c).cast("string") for c in key]).alias("key_value"),
-        "occurrences")
+def _key_rows(df: DataFrame, table: str, keys) -> DataFrame:
+    """(table_name, key_columns, key) for every declared key of one table's rows.
+
+    ``key`` is the array of the key's values; rows with a NULL key part give
+    no entry for that key.
+    """
+    entries = []
+    for key in keys:
+        not_null = F.lit(True)
+        for c in key:
+            not_null = not_null & F.col(c).isNotNull()
+        entries.append(F.when(not_null, F.struct(
+            F.lit(",".join(key)).alias("key_columns"),
+            F.array(*[F.col(c).cast("string") for c in key]).alias("key"))))
+    present = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    return df.select(F.lit(table).alias("table_name"), F.explode(present).alias("e")).select(
+        "table_name", "e.key_columns", "e.key")
 
 
 def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [duplicate_keys(tables[t], t, key) for t, key in UNIQUE_KEYS if t in tables]
-    out = parts[0]
+    """Key values seen in two or more rows, for every declared key at once.
+
+    Each table is scanned once and its key values are emitted per declared
+    key; one aggregation, partial before its shuffle, counts them all. Keys
+    are grouped as arrays of their values, so values holding '|' cannot
+    collide; the text form joins them with '|'.
+    """
+    by_table: dict[str, list] = {}
+    for table, key in UNIQUE_KEYS:
+        if table in tables:
+            by_table.setdefault(table, []).append(key)
+    parts = [_key_rows(tables[t], t, keys) for t, keys in by_table.items()]
+    rows = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = rows.unionByName(p)
+    counted = rows.groupBy("table_name", "key_columns", "key").agg(
+        F.count(F.lit(1)).alias("occurrences"))
+    return counted.filter(F.col("occurrences") > 1).select(
+        "table_name", "key_columns", F.array_join("key", "|").alias("key_value"), "occurrences")
 
 
 def check_foreign_keys(links: DataFrame, recipes: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mise.functions import json as J
-from mise.functions.fence import fence
+from mise.functions.fence import fence, materialize
 from mise.functions.uuids import is_lower_uuid
 
 LIKE_TOPIC = "recipe-likes"
@@ -85,16 +85,17 @@ def likes_to_insert(valid: DataFrame, stored: DataFrame) -> DataFrame:
 def like_ingest_counts(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """One row: requests, valid, new_likes and events of a like batch.
 
-    Distinct requests and new pairs are tallied by one aggregate over their
-    union, so the summary needs no join.
+    The requests are validated once (one row per distinct seq) and written
+    to the checkpoint folder; distinct requests and new pairs are then
+    tallied by one aggregate over their union, so the summary needs no join.
     """
-    checked = (validate_like_requests(requests).select("seq", "valid")
-               .dropDuplicates(["seq"])
-               .select(F.lit(1).alias("r"), F.col("valid").cast("int").alias("v"),
-                       F.lit(0).alias("n")))
-    new = likes_to_insert(valid_likes(requests), stored).select(
+    checked = materialize(validate_like_requests(requests).dropDuplicates(["seq"]))
+    per_seq = checked.select(F.lit(1).alias("r"), F.col("valid").cast("int").alias("v"),
+                             F.lit(0).alias("n"))
+    valid = checked.filter("valid").select("seq", "received_at", "recipe_id", "user_id")
+    new = likes_to_insert(valid, stored).select(
         F.lit(0).alias("r"), F.lit(0).alias("v"), F.lit(1).alias("n"))
-    totals = checked.unionByName(new).agg(
+    totals = per_seq.unionByName(new).agg(
         F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("requests"),
         F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("valid"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("new_likes"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise import schemas
+from mise.functions.fence import materialize
 from mise.operators import ingest, search
 from mise.session import configure, new_work_dir
 from mise.sources.tables import read_path, read_table, spread, write_table
@@ -78,7 +79,7 @@ def ingredient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(configure(spark), data_dir, "ingredients")
-    elements = _elements(spark, data_dir)
+    elements = materialize(_elements(spark, data_dir))
     return ingest.link_ingredients(elements, ingest.upsert_ingredients(elements, stored))
 
 
