@@ -107,13 +107,14 @@ def write_ingest(spark: SparkSession, result: ingest.IngestResult, target: str)
 def ingest_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the request log into new table versions; return each request's outcome.
 
-    The decided requests are persisted while the four outputs are written,
-    so every body is parsed once; the written outcomes are read back.
+    The decided requests (without their raw bodies) are persisted while the
+    four outputs are written, so every body is parsed once; the written
+    outcomes are read back.
     """
     configure(spark)
     requests = spread(read_table(spark, data_dir, "recipe_requests"))
     stored = read_table(spark, data_dir, "ingredients")
-    classified = ingest.classify_recipe_requests(requests).persist(
+    classified = ingest.classify_recipe_requests(requests).drop("body").persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         elements = ingest.created_elements(classified)

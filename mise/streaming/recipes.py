@@ -41,7 +41,7 @@ def start_recipe_ingest(spark: SparkSession, requests_path: str, stored_ingredie
                                max_files_per_trigger).dropDuplicates(["seq"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = ingest.classify_recipe_requests(batch).persist(
+        classified = ingest.classify_recipe_requests(batch).drop("body").persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
             _write_outputs(classified, batch_id)
