@@ -86,93 +86,90 @@ def _param_condition(term: str, max_budget: int, max_prep_time: int) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+PARAM_COLUMNS = ("term", "max_budget", "max_prep_time")
+
 # Distinct parameter sets answered in one scan of the recipes. Each set
-# becomes one literal predicate of the scan; more sets are answered in
-# several scans of this many sets each.
+# becomes one literal predicate of the scan; more sets are split into hash
+# buckets of about this many, each answered by its own scan.
 PARAMS_PER_SCAN = 256
 
 
-def match_param_sets(recipes: DataFrame, params: DataFrame) -> DataFrame:
-    """(param_id, id, title, created_at) for every recipe each parameter set matches.
+def distinct_param_sets(normalized: DataFrame) -> DataFrame:
+    """Distinct (term, max_budget, max_prep_time); inactive ceilings fold to 0."""
+    return normalized.select(
+        "term",
+        F.greatest(F.col("max_budget"), F.lit(0)).alias("max_budget"),
+        F.greatest(F.col("max_prep_time"), F.lit(0)).alias("max_prep_time")).distinct()
+
+
+def _param_struct(term: str, max_budget: int, max_prep_time: int) -> Column:
+    return F.struct(F.lit(term).alias("term"),
+                    F.lit(max_budget).cast("bigint").alias("max_budget"),
+                    F.lit(max_prep_time).cast("bigint").alias("max_prep_time"))
+
+
+def match_param_sets(recipes: DataFrame, sets: DataFrame) -> DataFrame:
+    """(term, max_budget, max_prep_time, id, title, created_at) for every match.
 
-    ``params`` has param_id, term, max_budget, max_prep_time, one row per
-    distinct set. The sets are few (a search log repeats the same queries),
-    and their count is checked before they are read to the driver; each is
-    compiled into a literal predicate, so every pattern is compiled once per
-    task instead of once per (request, recipe) pair.
+    The parameter sets of a search log are few and repeat; their count is
+    read first, and they are read to the driver in hash buckets of about
+    ``PARAMS_PER_SCAN`` sets. Each set is compiled into a literal predicate,
+    so every pattern is compiled once per task rather than once per
+    (request, recipe) pair, and a bucket is answered by one scan.
     """
-    count = params.count()
-    rows = []
-    start = 0
-    while start < count:
-        chunk = (params.filter((F.col("param_id") >= start)
-                               & (F.col("param_id") < start + PARAMS_PER_SCAN))
-                 .collect())
-        rows.append(chunk)
-        start += PARAMS_PER_SCAN
+    count = sets.count()
+    buckets = max(1, -(-count // PARAMS_PER_SCAN))
+    bucket = F.pmod(F.xxhash64(*PARAM_COLUMNS), F.lit(buckets))
     slim = recipes.select("id", "title", "created_at", "budget_tier", "prep_time_min")
     parts = []
-    for chunk in rows:
+    for b in range(buckets):
+        chunk = sets.filter(bucket == b).collect()
         if not chunk:
             continue
         hits = F.array(*[
             F.when(_param_condition(r["term"], r["max_budget"], r["max_prep_time"]),
-                   F.lit(r["param_id"]))
+                   _param_struct(r["term"], r["max_budget"], r["max_prep_time"]))
             for r in chunk])
         parts.append(slim.select(
-            F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("param_id"),
-            "id", "title", "created_at"))
+            F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("p"),
+            "id", "title", "created_at").select("p.*", "id", "title", "created_at"))
     if not parts:
-        return slim.select(F.lit(None).cast("bigint").alias("param_id"),
-                           "id", "title", "created_at").limit(0)
+        return slim.select(_param_struct("", 0, 0).alias("p"), "id", "title",
+                           "created_at").select("p.*", "id", "title", "created_at").limit(0)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def distinct_param_sets(normalized: DataFrame) -> DataFrame:
-    """One row per distinct (term, max_budget, max_prep_time), numbered from 0.
-
-    Ceilings at or below 0 are the same inactive filter, so they fold to 0.
-    """
-    folded = normalized.select(
-        "term",
-        F.greatest(F.col("max_budget"), F.lit(0)).alias("max_budget"),
-        F.greatest(F.col("max_prep_time"), F.lit(0)).alias("max_prep_time"))
-    sets = folded.distinct()
-    return with_positions(sets, [F.asc("term"), F.asc("max_budget"), F.asc("max_prep_time")],
-                          name="param_id", sort_output=False).withColumn(
-        "param_id", F.col("param_id") - 1)
-
-
 def _requests_with_params(requests: DataFrame):
     normalized = normalize_search_params(requests)
-    sets = distinct_param_sets(normalized).cache()
     keyed = normalized.select(
         "seq", "term",
         F.greatest(F.col("max_budget"), F.lit(0)).alias("max_budget"),
-        F.greatest(F.col("max_prep_time"), F.lit(0)).alias("max_prep_time")
-    ).join(sets, on=["term", "max_budget", "max_prep_time"], how="inner")
-    return keyed.select("seq", "param_id"), sets
+        F.greatest(F.col("max_prep_time"), F.lit(0)).alias("max_prep_time"))
+    return keyed, distinct_param_sets(normalized)
 
 
 def search_batch(requests: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Every logged search answered at once, each result ranked newest first."""
+    """Every logged search answered at once, each result ranked newest first.
+
+    Requests with equal parameters share one answer: recipes are matched and
+    ranked once per distinct parameter set, then joined back to each seq.
+    """
     keyed, sets = _requests_with_params(requests)
-    matches = match_param_sets(recipes, sets)
-    ranked = with_positions(matches, newest_first_order(), name="rank",
-                            group_cols=["param_id"], sort_output=False)
-    return (keyed.join(ranked, on="param_id", how="inner")
+    ranked = with_positions(match_param_sets(recipes, sets), newest_first_order(), name="rank",
+                            group_cols=list(PARAM_COLUMNS), sort_output=False)
+    return (keyed.join(ranked, on=list(PARAM_COLUMNS), how="inner")
             .select("seq", "id", "title", "created_at", "rank"))
 
 
 def search_request_counts(requests: DataFrame, recipes: DataFrame) -> DataFrame:
     """How many recipes each logged search returns, zero included."""
     keyed, sets = _requests_with_params(requests)
-    counts = match_param_sets(recipes, sets).groupBy("param_id").agg(
+    counts = match_param_sets(recipes, sets).groupBy(*PARAM_COLUMNS).agg(
         F.count(F.lit(1)).alias("matches"))
-    return (keyed.join(counts, on="param_id", how="left")
+    return (keyed.join(counts, on=list(PARAM_COLUMNS), how="left")
             .select("seq", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches")))
 
 
