@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import brute_force as ref
 from mise import schemas
 from mise.operators import events, ingest, likes
 from mise.sources.tables import read_table
@@ -72,12 +72,12 @@ def _compare_recipes(spark, requests):
         assert _spark_recipe(row) == _expected_recipe(row["body"]), row["body"][:200]
 
 
-def test_edge_bodies_match_reference(spark):
+def test_edge_bodies_match_brute_force(spark):
     _compare_recipes(spark, _rows(spark, EDGE_BODIES))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_recipe_requests_match_reference(spark, data_root, folder):
+def test_recipe_requests_match_brute_force(spark, data_root, folder):
     _compare_recipes(spark, read_table(spark, os.path.join(data_root, folder), "recipe_requests"))
 
 
@@ -87,14 +87,14 @@ def test_duplicate_key_keeps_last(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_like_requests_match_reference(spark, data_root, folder):
+def test_like_requests_match_brute_force(spark, data_root, folder):
     requests = read_table(spark, os.path.join(data_root, folder), "like_requests")
     for row in likes.validate_like_requests(requests).join(requests, ["seq", "received_at"]).collect():
         assert row["valid"] == ref.valid_like(row["body"]), row["body"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_like_events_match_reference(spark, data_root, folder):
+def test_like_events_match_brute_force(spark, data_root, folder):
     messages = events.like_topic(read_table(spark, os.path.join(data_root, folder), "like_messages"))
     for row in events.decode_like_events(messages).collect():
         expected = ref.decode_event(row["value"])
@@ -108,7 +108,7 @@ def test_like_events_match_reference(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_versioned_events_match_reference(spark, data_root, folder):
+def test_versioned_events_match_brute_force(spark, data_root, folder):
     messages = events.versioned_topic(
         read_table(spark, os.path.join(data_root, folder), "like_messages"))
     rows = events.decode_versioned_events(messages).collect()

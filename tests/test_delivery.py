@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import brute_force as ref
 from mise import schemas
 from mise.functions.headers import retry_count
 from mise.operators import delivery
@@ -44,7 +44,7 @@ def test_retry_counts_and_delays(spark):
     assert routed[3]["due_at"].replace(tzinfo=UTC) == T0 + dt.timedelta(seconds=8)
 
 
-def test_retry_count_matches_reference(spark, medium_dir):
+def test_retry_count_matches_brute_force(spark, medium_dir):
     messages = read_table(spark, medium_dir, "like_messages")
     for r in messages.select("headers", retry_count(F.col("headers")).alias("n")).collect():
         headers = [h.asDict() for h in r["headers"]]

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import brute_force as ref
 from mise import schemas
 from mise.operators import ingest
 from mise.sources.tables import read_table
@@ -35,7 +35,7 @@ def _outcomes(spark, bodies):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_outcomes_match_reference(spark, data_root, folder):
+def test_outcomes_match_brute_force(spark, data_root, folder):
     requests = read_table(spark, os.path.join(data_root, folder), "recipe_requests")
     raw = {r["seq"]: r["body"] for r in requests.collect()}
     got = {r["seq"]: r["outcome"] for r in
@@ -46,7 +46,7 @@ def test_outcomes_match_reference(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_violations_match_reference(spark, data_root, folder):
+def test_violations_match_brute_force(spark, data_root, folder):
     requests = read_table(spark, os.path.join(data_root, folder), "recipe_requests")
     c = ingest.classify_recipe_requests(requests).filter("valid_recipe and valid_ingredients")
     got = {}
@@ -56,7 +56,7 @@ def test_violations_match_reference(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_new_ingredient_categories_match_reference(spark, data_root, folder):
+def test_new_ingredient_categories_match_brute_force(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     requests = read_table(spark, d, "recipe_requests")
     stored = read_table(spark, d, "ingredients")

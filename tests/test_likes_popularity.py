@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import brute_force as ref
 from mise import schemas
 from mise.operators import likes, popularity
 from mise.sources.tables import read_table
