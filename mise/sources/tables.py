@@ -73,3 +73,39 @@ def stream_source(path: str) -> tuple[str, str | None]:
         folder, name = os.path.split(stripped)
         return f"{folder}/[{name[0]}]{name[1:]}", folder
     return path, None
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str,
+                    partition_column: str | None = None, lower_bound=None, upper_bound=None,
+                    num_partitions: int | None = None, properties: dict | None = None,
+                    schema: T.StructType | None = None) -> DataFrame:
+    """Read a relational table over JDBC with its declared column types.
+
+    With ``partition_column`` (numeric, date or timestamp) and bounds, the
+    read is split into ``num_partitions`` range queries that run in
+    parallel; filters and column pruning are sent to the database.
+    """
+    schema = schema or TABLES[name]
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", name)
+              .option("customSchema", _ddl(schema)))
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(num_partitions or 1)))
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select(*schema.fieldNames())
+
+
+def append_jdbc_table(df: DataFrame, url: str, name: str,
+                      properties: dict | None = None, batch_size: int = 10000) -> None:
+    """Append rows to a relational table over JDBC, in batched inserts per task."""
+    writer = (df.write.format("jdbc").mode("append").option("url", url)
+              .option("dbtable", name).option("batchsize", str(batch_size)))
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
