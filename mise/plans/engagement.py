@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mise import schemas
+from mise.functions.fence import materialize
 from mise.operators import events, likes, popularity
 from mise.plans.sql_text import retry_count
-from mise.session import configure
-from mise.sources.tables import read_table, spread
+from mise.session import configure, target_dir
+from mise.sources.tables import append_table, read_path, read_table, spread, write_table
 
 
 # Inputs whose rows are JSON-decoded; they are spread over the cores.
@@ -30,9 +32,13 @@ def like_event_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return likes.like_events(valid)
 
 
-def like_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+def like_insert_if_absent(spark: SparkSession, data_dir: str,
+                          target: str | None = None) -> DataFrame:
+    """New likes of the request batch, appended to recipe_likes under ``target``."""
     valid = likes.valid_likes(_read(spark, data_dir, "like_requests"))
-    return likes.likes_to_insert(valid, _read(spark, data_dir, "recipe_likes"))
+    rows = materialize(likes.likes_to_insert(valid, _read(spark, data_dir, "recipe_likes")))
+    append_table(rows, f"{target_dir(spark, target, 'likes')}/recipe_likes")
+    return rows
 
 
 def like_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +90,20 @@ def recipe_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.recipe_popularity(_counted(spark, data_dir))
 
 
-def popularity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
     delta = popularity.recipe_popularity(_counted(spark, data_dir))
     return popularity.merge_popularity(_read(spark, data_dir, "recipe_popularity"), delta)
 
 
+def popularity_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stored totals plus the topic's counts, written as a new table version."""
+    path = f"{target_dir(spark, target, 'popularity')}/recipe_popularity"
+    write_table(_merged(spark, data_dir), path)
+    return read_path(spark, path, schemas.RECIPE_POPULARITY)
+
+
 def popular_recipes_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    totals = popularity_merge(spark, data_dir)
+    totals = _merged(spark, data_dir)
     return popularity.top_recipes(totals, _read(spark, data_dir, "recipes"), k)
 
 

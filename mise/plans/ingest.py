@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from mise import schemas
 from mise.functions.fence import materialize
 from mise.operators import ingest, search
-from mise.session import configure, new_work_dir
-from mise.sources.tables import read_path, read_table, spread, write_table
+from mise.session import configure, new_work_dir, target_dir
+from mise.sources.tables import append_table, read_path, read_table, spread, write_table
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,23 +64,34 @@ def ingest_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.outcome_counts(_classified(spark, data_dir))
 
 
-def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.apply_defaults(_classified(spark, data_dir))
+def apply_defaults(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Recipe rows of created requests, appended to the recipes table under ``target``."""
+    rows = materialize(ingest.apply_defaults(_classified(spark, data_dir)))
+    append_table(rows.drop("seq"), f"{target_dir(spark, target, 'recipes')}/recipes")
+    return rows
 
 
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.created_elements(_classified(spark, data_dir))
 
 
-def ingredient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredient_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The ingredients table after ingest, written as a new version under ``target``."""
     stored = read_table(configure(spark), data_dir, "ingredients")
-    return ingest.upsert_ingredients(_elements(spark, data_dir), stored)
+    path = f"{target_dir(spark, target, 'ingredients')}/ingredients"
+    write_table(ingest.upsert_ingredients(_elements(spark, data_dir), stored), path)
+    return read_path(spark, path, schemas.INGREDIENTS)
 
 
-def link_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_ingredients(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Bridge rows of created requests, appended to recipe_ingredients under ``target``."""
     stored = read_table(configure(spark), data_dir, "ingredients")
     elements = materialize(_elements(spark, data_dir))
-    return ingest.link_ingredients(elements, ingest.upsert_ingredients(elements, stored))
+    rows = materialize(ingest.link_ingredients(elements,
+                                               ingest.upsert_ingredients(elements, stored)))
+    append_table(rows.select("recipe_id", "ingredient_id", "amount", "unit"),
+                 f"{target_dir(spark, target, 'links')}/recipe_ingredients")
+    return rows
 
 
 def ingredient_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from mise.plans.catalog import SOUP_SEARCH_SQL
 from mise.plans.delivery import FAILURE_ROUTES_SQL
 from mise.plans.sql_text import retry_count
 from mise.session import configure, new_work_dir
-from mise.sources.tables import append_table, read_path, read_table, table_path
+from mise.sources.tables import append_table, read_path, read_table, table_path, write_table
 from mise.sources.topics import write_topics
 from mise.streaming import likes as like_stream
 from mise.streaming import popularity as popularity_stream
@@ -133,7 +133,9 @@ def stream_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, source, f"{work}/out", f"{work}/checkpoint-counts"))
     _twice(lambda: popularity_stream.start_route_failures(
         spark, source, f"{work}/outbox", f"{work}/checkpoint-routing"))
-    return popularity_stream.current_popularity(spark, stored, f"{work}/out")
+    totals = f"{work}/recipe_popularity"
+    write_table(popularity_stream.current_popularity(spark, stored, f"{work}/out"), totals)
+    return read_path(spark, totals, schemas.RECIPE_POPULARITY)
 
 
 def stream_route_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,3 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def target_dir(spark: SparkSession, target: str | None, purpose: str) -> str:
+    """The folder of tables a job writes to: ``target``, or a fresh one."""
+    return target.rstrip("/") if target else new_work_dir(spark, purpose)
