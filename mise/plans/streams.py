@@ -120,7 +120,7 @@ def stream_like_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "like_requests")
     _twice(lambda: like_stream.start_like_ingest(
         spark, source, base, f"{work}/out", f"{work}/checkpoint"))
-    return like_stream.stored_likes(spark, base, f"{work}/out")
+    return like_stream.stored_likes(spark, f"{work}/out")
 
 
 def stream_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

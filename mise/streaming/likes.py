@@ -1,55 +1,111 @@
 """Like ingest as a stream: validate, store new pairs once, emit every event.
 
-Layout under ``out_root``:
+Stored likes are laid out in hash buckets of (user_id, recipe_id), so that
+a micro-batch checks its pairs against the buckets they fall in and not the
+whole table. Layout under ``out_root``:
 
-- ``likes/batch_id=B``: pairs first stored by micro-batch B;
+- ``base/bucket=K``: the stored likes at stream start, written once;
+- ``likes/batch_id=B/bucket=K``: pairs first stored by micro-batch B;
 - ``events/batch_id=B``: like event messages emitted by micro-batch B.
 
-The stored likes after the stream are the base table plus every
-``likes`` batch. A micro-batch anti-joins its pairs only against the base
-and the batches before it, so a replay decides exactly as the first run.
+The stored likes after the stream are ``base`` plus every ``likes`` batch.
+A micro-batch anti-joins its pairs only against the base and the batches
+before it, so a replay decides exactly as the first run did.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mise import schemas
 from mise.operators import likes
-from mise.streaming.common import (configure_streaming, read_batches, read_log_stream,
+from mise.sources.tables import path_exists
+from mise.streaming.common import (BATCH_COLUMN, batch_committed, batch_folder,
+                                   configure_streaming, read_batches, read_log_stream,
                                    write_batch)
 
+BASE = "base"
 NEW_LIKES = "likes"
 EVENTS = "events"
-EVENT_SCHEMA = schemas.T.StructType([
-    schemas.T.StructField("seq", schemas.T.LongType()),
-    schemas.T.StructField("topic", schemas.T.StringType()),
-    schemas.T.StructField("key", schemas.T.BinaryType()),
-    schemas.T.StructField("value", schemas.T.BinaryType()),
-    schemas.T.StructField("retry_count", schemas.T.IntegerType()),
+BUCKET = "bucket"
+# Hash buckets of the stored likes; a micro-batch reads at most the buckets
+# its own pairs fall in. Fixed for an output folder once written.
+NUM_BUCKETS = 64
+
+EVENT_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("retry_count", T.IntegerType()),
 ])
+BUCKETED_LIKES = T.StructType(list(schemas.RECIPE_LIKES.fields)
+                              + [T.StructField(BUCKET, T.IntegerType())])
+
+
+def pair_bucket(user_id: Column, recipe_id: Column) -> Column:
+    return F.pmod(F.xxhash64(user_id, recipe_id), F.lit(NUM_BUCKETS)).cast("int")
+
+
+def write_base(base_likes: DataFrame, out_root: str) -> None:
+    """Lay the stored likes out in buckets, once per output folder."""
+    path = f"{out_root}/{BASE}"
+    if path_exists(base_likes.sparkSession, f"{path}/_SUCCESS"):
+        return
+    bucketed = base_likes.select(*schemas.RECIPE_LIKES.fieldNames(),
+                                 pair_bucket(F.col("user_id"), F.col("recipe_id")).alias(BUCKET))
+    _write_buckets(bucketed, path)
+
+
+def _write_buckets(df: DataFrame, path: str) -> None:
+    """Write rows split by bucket; each bucket's rows are written by one task."""
+    df.repartition(F.col(BUCKET)).write.mode("append").partitionBy(BUCKET).parquet(path)
+
+
+def _likes_in_buckets(spark: SparkSession, out_root: str, buckets: list[int],
+                      before: int) -> DataFrame:
+    base = spark.read.schema(BUCKETED_LIKES).parquet(f"{out_root}/{BASE}")
+    added = read_batches(spark, f"{out_root}/{NEW_LIKES}", BUCKETED_LIKES, before)
+    return (base.unionByName(added.drop(BATCH_COLUMN)).filter(F.col(BUCKET).isin(buckets))
+            .select(*schemas.RECIPE_LIKES.fieldNames()))
 
 
-def stored_likes(spark: SparkSession, base: DataFrame, out_root: str,
-                 before: int | None = None) -> DataFrame:
-    added = read_batches(spark, f"{out_root}/{NEW_LIKES}", schemas.RECIPE_LIKES, before)
-    return base.unionByName(added.drop("batch_id"))
+def stored_likes(spark: SparkSession, out_root: str) -> DataFrame:
+    """The likes table after the stream: the base plus every new pair."""
+    base = spark.read.schema(BUCKETED_LIKES).parquet(f"{out_root}/{BASE}")
+    added = read_batches(spark, f"{out_root}/{NEW_LIKES}", BUCKETED_LIKES).drop(BATCH_COLUMN)
+    return base.unionByName(added).select(*schemas.RECIPE_LIKES.fieldNames())
 
 
 def start_like_ingest(spark: SparkSession, requests_path: str, base_likes: DataFrame,
                       out_root: str, checkpoint: str, available_now: bool = True,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     configure_streaming(spark)
+    write_base(base_likes, out_root)
     requests = read_log_stream(spark, requests_path, schemas.REQUEST_LOG,
                                max_files_per_trigger).dropDuplicates(["seq"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        valid = likes.valid_likes(batch)
-        write_batch(likes.like_events(valid), f"{out_root}/{EVENTS}", batch_id)
-        earlier = stored_likes(spark, base_likes, out_root, before=batch_id)
-        write_batch(likes.likes_to_insert(valid, earlier), f"{out_root}/{NEW_LIKES}",
-                    batch_id)
+        valid = likes.valid_likes(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(likes.like_events(valid), f"{out_root}/{EVENTS}", batch_id)
+            target = f"{out_root}/{NEW_LIKES}"
+            if batch_committed(spark, target, batch_id):
+                return
+            pairs = likes.first_requests(valid).withColumn(
+                BUCKET, pair_bucket(F.col("user_id"), F.col("recipe_id")))
+            buckets = [r[BUCKET] for r in pairs.select(BUCKET).distinct().collect()]
+            earlier = _likes_in_buckets(spark, out_root, buckets, before=batch_id)
+            new = pairs.join(earlier.select("user_id", "recipe_id"),
+                             on=["user_id", "recipe_id"], how="left_anti")
+            _write_buckets(new.select(*BUCKETED_LIKES.fieldNames()),
+                           batch_folder(target, batch_id))
+        finally:
+            valid.unpersist()
 
     writer = requests.writeStream.foreachBatch(process).option("checkpointLocation",
                                                                checkpoint)
@@ -58,4 +114,4 @@ def start_like_ingest(spark: SparkSession, requests_path: str, base_likes: DataF
 
 
 def emitted_events(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_batches(spark, f"{out_root}/{EVENTS}", EVENT_SCHEMA).drop("batch_id")
+    return read_batches(spark, f"{out_root}/{EVENTS}", EVENT_SCHEMA).drop(BATCH_COLUMN)

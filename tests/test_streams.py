@@ -83,7 +83,7 @@ def test_like_stream_equals_batch(spark, medium, work_dir):
     requests = read_table(spark, medium, "like_requests")
     valid = likes.valid_likes(requests)
     expected = base.unionByName(likes.likes_to_insert(valid, base))
-    assert sorted(like_stream.stored_likes(spark, base, out).collect()) == sorted(expected.collect())
+    assert sorted(like_stream.stored_likes(spark, out).collect()) == sorted(expected.collect())
     emitted = like_stream.emitted_events(spark, out)
     assert sorted(emitted.collect()) == sorted(likes.like_events(valid).collect())
 
