@@ -6,7 +6,9 @@ Two queries read the like topic:
   canonical recipe id by a stateful streaming aggregate in update mode; each
   micro-batch writes the running counts it changed to ``counts/batch_id=B``.
   The current totals are the stored totals plus the latest running count of
-  each recipe.
+  each recipe. ``snapshot_running_counts`` folds the committed micro-batch
+  folders into one snapshot, so that readers need only the newest snapshot
+  and the micro-batches after it.
 - routing: every message the handler fails is written once, through the
   file sink, to an outbox split by destination topic: retries with their
   raised count and due time, dead letters unchanged.
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mise import schemas
@@ -24,10 +27,15 @@ from mise.operators.delivery import route
 from mise.operators.events import LIKE_TOPIC, handle_like_events
 from mise.operators.popularity import merge_popularity
 from mise.sources.topics import read_topic_stream
-from mise.streaming.common import configure_streaming, read_batches, write_batch
+from mise.sources.tables import path_exists
+from mise.streaming.common import BATCH_COLUMN, configure_streaming, read_batches, write_batch
 
 COUNTS = "counts"
+SNAPSHOTS = "snapshots"
+SNAPSHOT_COLUMN = "upto"
 COUNT_SCHEMA = schemas.RECIPE_POPULARITY
+SNAPSHOT_SCHEMA = T.StructType(list(COUNT_SCHEMA.fields)
+                               + [T.StructField(SNAPSHOT_COLUMN, T.LongType())])
 
 
 def start_popularity_counts(spark: SparkSession, source: str, out_root: str,
@@ -50,11 +58,46 @@ def start_popularity_counts(spark: SparkSession, source: str, out_root: str,
     return writer.start()
 
 
+def _newest_snapshot(spark: SparkSession, out_root: str) -> int | None:
+    path = f"{out_root}/{SNAPSHOTS}"
+    if not path_exists(spark, path):
+        return None
+    snaps = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+    return snaps.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+
+
+def latest_running_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """(recipe_id, like_count, batch_id): each recipe's latest running count.
+
+    Reads the newest snapshot and only the micro-batches committed after it.
+    """
+    upto = _newest_snapshot(spark, out_root)
+    running = read_batches(spark, f"{out_root}/{COUNTS}", COUNT_SCHEMA)
+    if upto is not None:
+        snap = (spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{out_root}/{SNAPSHOTS}")
+                .filter(F.col(SNAPSHOT_COLUMN) == upto)
+                .select("recipe_id", "like_count", F.col(SNAPSHOT_COLUMN).alias(BATCH_COLUMN)))
+        running = snap.unionByName(running.filter(F.col(BATCH_COLUMN) > upto))
+    return running.groupBy("recipe_id").agg(
+        F.max_by("like_count", BATCH_COLUMN).alias("like_count"),
+        F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+
+
+def snapshot_running_counts(spark: SparkSession, out_root: str) -> int | None:
+    """Fold every committed micro-batch into a snapshot; return its last batch id."""
+    latest = latest_running_counts(spark, out_root)
+    upto = latest.agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None:
+        return None
+    path = f"{out_root}/{SNAPSHOTS}/{SNAPSHOT_COLUMN}={upto}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        latest.select("recipe_id", "like_count").write.mode("append").parquet(path)
+    return upto
+
+
 def current_popularity(spark: SparkSession, stored: DataFrame, out_root: str) -> DataFrame:
     """Stored totals plus the latest running count of every counted recipe."""
-    running = read_batches(spark, f"{out_root}/{COUNTS}", COUNT_SCHEMA)
-    latest = running.groupBy("recipe_id").agg(
-        F.max_by("like_count", "batch_id").alias("like_count"))
+    latest = latest_running_counts(spark, out_root).select("recipe_id", "like_count")
     return merge_popularity(stored, latest)
 
 

@@ -96,6 +96,8 @@ def test_popularity_stream_equals_batch_merge(spark, medium, work_dir):
     for upto in (1, 2, 3):
         _release(paths, upto)
         run_available(popularity_stream.start_popularity_counts(spark, src, out, chk))
+        if upto == 2:
+            assert popularity_stream.snapshot_running_counts(spark, out) is not None
     messages = read_table(spark, medium, "like_messages")
     expected = popularity.merge_popularity(
         stored, popularity.recipe_popularity(popularity.counted_events(messages)))
