@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from mise import schemas
 from mise.functions.fence import materialize
 from mise.operators import events, likes, popularity
-from mise.plans.sql_text import retry_count
+from mise.functions.headers import retry_count
+from mise.plans import sql_text
 from mise.session import configure, target_dir
 from mise.sources.tables import append_table, read_path, read_table, spread, write_table
 
@@ -71,7 +72,6 @@ def liked_v1_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_count_from_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from mise.functions.headers import retry_count
     messages = _read(spark, data_dir, "like_messages")
     return messages.select("partition", "offset", "topic",
                            retry_count(F.col("headers")).alias("retry_count"))
@@ -117,7 +117,7 @@ def approx_top_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL for the jobs above, over tables registered under their names.
 HEADER_RETRY_COUNTS_SQL = f"""
-SELECT partition, "offset", topic, {retry_count("headers")} AS retry_count
+SELECT partition, "offset", topic, {sql_text.retry_count("headers")} AS retry_count
 FROM like_messages
 """
 
