@@ -107,8 +107,3 @@ def likes_per_recipe(valid: DataFrame) -> DataFrame:
     return valid.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("like_count"))
 
 
-def likes_by_recipe(likes: DataFrame, recipe_keys: DataFrame) -> DataFrame:
-    """Stored likes whose recipe_id is one of the keys (column ``id``)."""
-    keys = recipe_keys.select(F.col("id").alias("recipe_id"))
-    return likes.join(keys, on="recipe_id", how="left_semi").select(
-        "user_id", "recipe_id", "created_at")

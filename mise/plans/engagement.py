@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mise import schemas
 from mise.functions.fence import materialize
-from mise.operators import events, likes, popularity
+from mise.operators import events, likes, lookups, popularity
 from mise.functions.headers import retry_count
 from mise.plans import sql_text
 from mise.session import configure, target_dir
@@ -54,8 +54,8 @@ def like_to_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def likes_by_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return likes.likes_by_recipe(_read(spark, data_dir, "recipe_likes"),
-                                 _read(spark, data_dir, "recipes"))
+    return lookups.likes_by_recipe(_read(spark, data_dir, "recipe_likes"),
+                                   _read(spark, data_dir, "recipes"))
 
 
 def like_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
