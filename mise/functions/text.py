@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 NUL = "\u0000"
 
 
+# Trailing spaces; \z is the true end of the text ($ would also match before
+# a final line break).
+TRAILING_SPACES = r" +\z"
+
+
 def too_long(s: Column, limit: int) -> Column:
     """Longer than ``limit`` code points, unless the excess is all spaces."""
-    return F.coalesce(F.char_length(F.rtrim(s, F.lit(" "))) > limit, F.lit(False))
+    trimmed = F.regexp_replace(s, TRAILING_SPACES, "")
+    return F.coalesce(F.char_length(trimmed) > limit, F.lit(False))
 
 
 def cut_spaces(s: Column, limit: int) -> Column:
