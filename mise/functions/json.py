@@ -42,9 +42,23 @@ def is_absent(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """Whether variant ``v`` is an object (walks ``v`` to name its kind)."""
     return kind(v).startswith("OBJECT")
 
 
+# JSON white space, then the opening brace of an object.
+_OBJECT_START = r"^[ \t\n\r]*\{"
+
+
+def text_is_object(text: Column) -> Column:
+    """For text that parsed, whether its value is an object.
+
+    Equivalent to :func:`is_object` on the parsed variant, without walking
+    the whole document: the first character after white space decides.
+    """
+    return text.rlike(_OBJECT_START)
+
+
 def is_array(v: Column) -> Column:
     return kind(v).startswith("ARRAY")
 
@@ -81,6 +95,26 @@ def as_double(v: Column, default: float | None = 0.0) -> Column:
     return value if default is None else F.coalesce(value, F.lit(default))
 
 
+# Kind tests on the text schema_of_variant gives: NULL for an absent member,
+# 'VOID' for JSON null. Computing a member's kind once and testing the text
+# avoids evaluating the member again for each test (no common-subexpression
+# elimination happens inside lambda functions).
+def kind_absent_or(k: Column, *kinds: str) -> Column:
+    return k.isNull() | k.isin("VOID", *kinds)
+
+
+def kind_is_string(k: Column) -> Column:
+    return kind_absent_or(k, "STRING")
+
+
+def kind_is_integer(k: Column) -> Column:
+    return kind_absent_or(k, INTEGER_KIND)
+
+
+def kind_is_number(k: Column) -> Column:
+    return kind_absent_or(k, *NUMBER_KINDS) | k.startswith("DECIMAL")
+
+
 def as_variant_array(v: Column) -> Column:
     """The elements of a JSON array as variants; NULL when ``v`` is not an array."""
     return F.try_variant_get(v, "$", "array<variant>")

@@ -38,7 +38,7 @@ def decode_like_events(messages: DataFrame) -> DataFrame:
     m = v.select("*", *[J.member(F.col("_v"), f).alias(f"_m_{f}")
                         for f in ("recipe_id", "user_id", "timestamp", "action")])
     ok = (F.col("_v").isNotNull() & J.single_value(text)
-          & (F.is_variant_null("_v") | J.is_object(F.col("_v")))
+          & (F.is_variant_null("_v") | J.text_is_object(text))
           & J.string_ok(F.col("_m_recipe_id")) & J.string_ok(F.col("_m_user_id"))
           & J.string_ok(F.col("_m_action")) & J.integer_ok(F.col("_m_timestamp")))
     ok = F.coalesce(ok, F.lit(False))
@@ -73,7 +73,7 @@ def decode_versioned_events(messages: DataFrame) -> DataFrame:
     t_ok = J.is_absent(F.col("_t")) | _rfc3339_instant(t_text).isNotNull()
     md_ok = J.is_absent(F.col("_md")) | (
         J.is_object(F.col("_md")) & J.string_ok(F.col("_s")) & J.string_ok(F.col("_sid")))
-    ok = (F.col("_v").isNotNull() & J.single_value(text) & J.is_object(F.col("_v"))
+    ok = (F.col("_v").isNotNull() & J.single_value(text) & J.text_is_object(text)
           & J.string_ok(F.col("_e")) & J.string_ok(F.col("_u")) & J.string_ok(F.col("_r"))
           & J.string_ok(F.col("_t")) & md_ok & t_ok)
     ok = F.coalesce(ok, F.lit(False))

@@ -53,20 +53,38 @@ RECIPE_ID_NAMESPACE = "recipes"
 INGREDIENT_ID_NAMESPACE = "ingredients"
 
 
-def _element_ok(e: Column) -> Column:
-    fields_ok = J.number_ok(J.member(e, "amount"))
+ELEMENT_TYPE = ("array<struct<name:string,amount:double,unit:string,category:string>>")
+
+# The kind schema_of_variant gives a list whose elements are all JSON null or
+# objects holding only known members of allowed types. Kinds of elements are
+# merged, and incompatible kinds merge to VARIANT, so a match proves every
+# element valid; anything else is settled element by element.
+_ELEMENT_MEMBER = (r"(?:amount: (?:BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)|VOID)"
+                   r"|(?:category|name|unit): (?:STRING|VOID))")
+PLAIN_ELEMENTS = rf"^ARRAY<(?:VOID|OBJECT<(?:{_ELEMENT_MEMBER}(?:, {_ELEMENT_MEMBER})*)?>)>\z"
+
+
+def _element_kinds(e: Column) -> Column:
+    """Kinds of one list element and of its known members, each computed once."""
+    return F.struct(J.kind(e).alias("kind"),
+                    *[J.kind(J.member(e, f)).alias(f) for f in ("amount", *ELEMENT_TEXT_FIELDS)])
+
+
+def _element_ok(k: Column) -> Column:
+    """An element is JSON null, or an object whose known members have their types."""
+    ok = k["kind"].startswith("OBJECT") & J.kind_is_number(k["amount"])
     for f in ELEMENT_TEXT_FIELDS:
-        fields_ok = fields_ok & J.string_ok(J.member(e, f))
-    return F.is_variant_null(e) | (J.is_object(e) & fields_ok)
+        ok = ok & J.kind_is_string(k[f])
+    return (k["kind"] == "VOID") | ok
 
 
 def _element_value(e: Column) -> Column:
-    element = F.struct(
-        J.as_string(J.member(e, "name")).alias("name"),
-        J.as_double(J.member(e, "amount")).alias("amount"),
-        J.as_string(J.member(e, "unit")).alias("unit"),
-        J.as_string(J.member(e, "category")).alias("category"))
-    return F.when(~F.is_variant_null(e), element)
+    """Absent element members become '' or 0.0; a null element stays NULL."""
+    return F.when(e.isNotNull(), F.struct(
+        F.coalesce(e["name"], F.lit("")).alias("name"),
+        F.coalesce(e["amount"], F.lit(0.0)).alias("amount"),
+        F.coalesce(e["unit"], F.lit("")).alias("unit"),
+        F.coalesce(e["category"], F.lit("")).alias("category")))
 
 
 def decode_recipe_requests(requests: DataFrame) -> DataFrame:
@@ -77,31 +95,43 @@ def decode_recipe_requests(requests: DataFrame) -> DataFrame:
     accepted as an empty object), or gives a known field the wrong type.
     Decoded absent text is '', absent integers 0, absent ingredients NULL;
     null elements are kept. Undecoded rows have NULL in every field.
+
+    Every member's kind is computed once; values are read only after the
+    kinds passed, the ingredient list with one typed cast of the array. The
+    ingredient list is checked from its merged kind when that is plain, and
+    element by element otherwise.
     """
     v = requests.withColumn("_v", J.parse(F.col("body")))
     members = v.select("*", *[J.member(F.col("_v"), f).alias(f"_m_{f}")
                               for f in (*TEXT_FIELDS, *INTEGER_FIELDS, "ingredients")])
-    members = members.withColumn("_arr", J.as_variant_array(F.col("_m_ingredients")))
+    kinds = members.select(
+        "*",
+        *[J.kind(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in (*TEXT_FIELDS, *INTEGER_FIELDS)])
 
     ing = F.col("_m_ingredients")
-    ok = F.col("_v").isNotNull() & (F.is_variant_null("_v") | J.is_object(F.col("_v")))
+    each_element = F.transform(J.as_variant_array(ing), _element_kinds)
+    elements_ok = (F.when(J.kind(ing).rlike(PLAIN_ELEMENTS), F.lit(True))
+                   .otherwise(F.coalesce(each_element.isNotNull()
+                                         & F.forall(each_element, _element_ok), F.lit(False))))
+    ok = F.col("_v").isNotNull() & (F.is_variant_null("_v") | J.text_is_object(F.col("body")))
     for f in TEXT_FIELDS:
-        ok = ok & J.string_ok(F.col(f"_m_{f}"))
+        ok = ok & J.kind_is_string(F.col(f"_k_{f}"))
     for f in INTEGER_FIELDS:
-        ok = ok & J.integer_ok(F.col(f"_m_{f}"))
-    ok = ok & (J.is_absent(ing)
-               | (F.col("_arr").isNotNull() & F.forall("_arr", _element_ok)))
+        ok = ok & J.kind_is_integer(F.col(f"_k_{f}"))
+    ok = ok & (J.is_absent(ing) | elements_ok)
     ok = F.coalesce(ok, F.lit(False))
-
-    values = [J.as_string(F.col(f"_m_{f}")).alias(f) for f in TEXT_FIELDS]
-    values += [J.as_long(F.col(f"_m_{f}")).alias(f) for f in INTEGER_FIELDS]
-    values.append(F.when(~J.is_absent(ing), F.transform("_arr", _element_value))
-                  .alias("ingredients"))
-    out = fence(members.select(*requests.columns, ok.alias("decoded"), *values))
-    return out.select(
-        *requests.columns, "decoded",
-        *[F.when(F.col("decoded"), F.col(c)).alias(c)
-          for c in (*TEXT_FIELDS, *INTEGER_FIELDS, "ingredients")])
+    checked = fence(kinds.select(*requests.columns, "_m_ingredients",
+                                 *[f"_m_{f}" for f in (*TEXT_FIELDS, *INTEGER_FIELDS)],
+                                 ok.alias("decoded")))
+
+    values = [F.when(F.col("decoded"), J.as_string(F.col(f"_m_{f}"))).alias(f)
+              for f in TEXT_FIELDS]
+    values += [F.when(F.col("decoded"), J.as_long(F.col(f"_m_{f}"))).alias(f)
+               for f in INTEGER_FIELDS]
+    elements = F.try_variant_get(F.col("_m_ingredients"), "$", ELEMENT_TYPE)
+    values.append(F.when(F.col("decoded") & ~J.is_absent(F.col("_m_ingredients")),
+                         F.transform(elements, _element_value)).alias("ingredients"))
+    return fence(checked.select(*requests.columns, "decoded", *values))
 
 
 def _element_bad(e: Column) -> Column:

@@ -25,7 +25,7 @@ def decode_like_requests(requests: DataFrame) -> DataFrame:
     m = v.select("*", J.member(F.col("_v"), "recipe_id").alias("_r"),
                  J.member(F.col("_v"), "user_id").alias("_u"))
     ok = (F.col("_v").isNotNull()
-          & (F.is_variant_null("_v") | J.is_object(F.col("_v")))
+          & (F.is_variant_null("_v") | J.text_is_object(F.col("body")))
           & J.string_ok(F.col("_r")) & J.string_ok(F.col("_u")))
     ok = F.coalesce(ok, F.lit(False))
     return fence(m.select(

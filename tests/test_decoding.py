@@ -39,6 +39,13 @@ EDGE_BODIES = [
     '{"title": null, "prep_time_min": null, "ingredients": null}',
     '{"title": "nul\\u0000char", "unknown": {"deep": [1, 2]}}',
     '{"instructions": "caf\\u00e9", "author_id": "{ABCDEF01-2345-6789-ABCD-EF0123456789}"}',
+    '{"ingredients": [{"name": "a", "extra": {"name": 5}}, {"Name": 1, "amount": 2}]}',
+    '{"ingredients": [{"name": "a"}, {"name": 5}]}',
+    '{"ingredients": [{"amount": true}]}',
+    '{"ingredients": [{"amount": 1}, 5]}',
+    '{"ingredients": [{"name": "a", "amount": 1, "amount": "x"}]}',
+    '{"ingredients": [{"name": null, "unit": null, "category": null, "amount": null}, null]}',
+    '{"ingredients": [{"weird, name: BIGINT>": 1, "name": "b", "amount": 2.50}]}',
 ]
 
 
