@@ -157,42 +157,61 @@ def first_bad_position(df: DataFrame) -> Column:
     return F.when(found > 0, (found - 1).cast("int"))
 
 
-def _any_element(predicate) -> Column:
-    return F.coalesce(F.exists("ingredients", predicate), F.lit(False))
+# Column limits checked on every ingredient element: (field, rule, broken).
+def _element_rules() -> list[tuple[str, str, object]]:
+    return [
+        ("ingredients.name", "length", lambda e: too_long(e["name"], NAME_LIMIT)),
+        ("ingredients.category", "length", lambda e: too_long(e["category"], CATEGORY_LIMIT)),
+        ("ingredients.unit", "length", lambda e: too_long(e["unit"], UNIT_LIMIT)),
+        ("ingredients.name", "nul", lambda e: has_nul(e["name"])),
+        ("ingredients.unit", "nul", lambda e: has_nul(e["unit"])),
+        ("ingredients.category", "nul", lambda e: has_nul(e["category"])),
+        ("ingredients.amount", "decimal", lambda e: F.abs(e["amount"]) >= F.lit(AMOUNT_LIMIT)),
+    ]
+
+
+def _element_violation_bits() -> Column:
+    """One pass over the list: bit i is set when some element breaks rule i."""
+    rules = _element_rules()
+
+    def step(acc: Column, e: Column) -> Column:
+        bits = F.lit(0)
+        for i, (_, _, broken) in enumerate(rules):
+            bits = bits.bitwiseOR(F.when(broken(e), F.lit(1 << i)).otherwise(F.lit(0)))
+        return acc.bitwiseOR(bits)
+
+    return F.aggregate("ingredients", F.lit(0), step)
 
 
 def _out_of_int(name: str) -> Column:
     return (F.col(name) < INT_MIN) | (F.col(name) > INT_MAX)
 
 
-def constraint_checks() -> list[tuple[str, str, Column]]:
-    """(field, rule, broken) for every column limit of the stored tables."""
-    out_of_int = _out_of_int
+def constraint_checks(bits: Column) -> list[tuple[str, str, Column]]:
+    """(field, rule, broken) for every column limit of the stored tables.
+
+    ``bits`` is the element mask of :func:`_element_violation_bits`.
+    """
+    element_checks = [
+        (field, rule, bits.bitwiseAND(F.lit(1 << i)) != 0)
+        for i, (field, rule, _) in enumerate(_element_rules())]
     return [
         ("title", "length", too_long(F.col("title"), TITLE_LIMIT)),
-        ("ingredients.name", "length", _any_element(lambda e: too_long(e["name"], NAME_LIMIT))),
-        ("ingredients.category", "length",
-         _any_element(lambda e: too_long(e["category"], CATEGORY_LIMIT))),
-        ("ingredients.unit", "length", _any_element(lambda e: too_long(e["unit"], UNIT_LIMIT))),
         ("title", "nul", has_nul(F.col("title"))),
         ("description", "nul", has_nul(F.col("description"))),
         ("instructions", "nul", has_nul(F.col("instructions"))),
-        ("ingredients.name", "nul", _any_element(lambda e: has_nul(e["name"]))),
-        ("ingredients.unit", "nul", _any_element(lambda e: has_nul(e["unit"]))),
-        ("ingredients.category", "nul", _any_element(lambda e: has_nul(e["category"]))),
-        ("prep_time_min", "range", out_of_int("prep_time_min")),
-        ("calories", "range", out_of_int("calories")),
+        ("prep_time_min", "range", _out_of_int("prep_time_min")),
+        ("calories", "range", _out_of_int("calories")),
         ("author_id", "uuid", ~is_accepted_uuid(F.col("author_id"))),
-        ("ingredients.amount", "decimal",
-         _any_element(lambda e: F.abs(e["amount"]) >= F.lit(AMOUNT_LIMIT))),
+        *element_checks,
     ]
 
 
-def violations() -> Column:
+def violations(bits: Column) -> Column:
     """Array of (field, rule) structs for every broken column limit."""
     return F.filter(F.array(*[
         F.when(broken, F.struct(F.lit(field).alias("field"), F.lit(rule).alias("rule")))
-        for field, rule, broken in constraint_checks()]), lambda x: x.isNotNull())
+        for field, rule, broken in constraint_checks(bits)]), lambda x: x.isNotNull())
 
 
 def duplicate_names() -> Column:
@@ -216,9 +235,10 @@ def classify_recipe_requests(requests: DataFrame) -> DataFrame:
         F.when(F.col("valid_recipe"), ingredients_valid(checked)).alias("valid_ingredients"),
         F.when(F.col("valid_recipe"), first_bad_position(checked)).alias("bad_position"))
     accepted = F.col("valid_recipe") & F.col("valid_ingredients")
+    checked = checked.select("*", F.when(accepted, _element_violation_bits()).alias("_bits"))
     checked = checked.select(
-        "*",
-        F.when(accepted, violations()).alias("violations"),
+        *[c for c in checked.columns if c != "_bits"],
+        F.when(accepted, violations(F.col("_bits"))).alias("violations"),
         F.when(accepted, duplicate_names()).alias("duplicate"))
     outcome = (F.when(~F.coalesce(accepted, F.lit(False)), F.lit("invalid"))
                .when((F.size("violations") > 0) | F.col("duplicate"), F.lit("constraint"))
