@@ -52,8 +52,7 @@ AMOUNT_LIMIT = 1e20
 RECIPE_ID_NAMESPACE = "recipes"
 INGREDIENT_ID_NAMESPACE = "ingredients"
 
-
-ELEMENT_TYPE = ("array<struct<name:string,amount:double,unit:string,category:string>>")
+ELEMENT_TYPE = "array<struct<name:string,amount:double,unit:string,category:string>>"
 
 # The kind schema_of_variant gives a list whose elements are all JSON null or
 # objects holding only known members of allowed types. Kinds of elements are

@@ -72,7 +72,7 @@ def liked_v1_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_count_from_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = _read(spark, data_dir, "like_messages")
+    messages = read_table(configure(spark), data_dir, "like_messages")
     return messages.select("partition", "offset", "topic",
                            retry_count(F.col("headers")).alias("retry_count"))
 
