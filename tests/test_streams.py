@@ -39,9 +39,9 @@ def _release(paths, upto):
             os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
-@pytest.fixture()
-def medium(medium_dir):
-    return medium_dir
+@pytest.fixture(params=["sf0.01", "odd"])
+def medium(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 def test_recipe_ingest_stream_equals_batch(spark, medium, work_dir):
