@@ -26,6 +26,25 @@ from mise.session import checkpoint_root
 # monotonically_increasing_id keeps the partition index in the upper 31 bits
 # and the record number inside the partition in the lower 33 bits.
 _LOCAL_BITS = 33
+# Upper bound on range partitions, which also bounds the broadcast offsets.
+MAX_RANGE_PARTITIONS = 100_000
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Range partition count: the shuffle setting, or more for a large input.
+
+    The optimizer's size estimate divided by the advisory partition size
+    (the size adaptive execution aims for) keeps each sorted partition near
+    that size; an explicit count is never re-split by adaptive execution.
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    jvm = spark.sparkContext._jvm
+    advisory = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    wanted = -(-estimate // max(int(advisory), 1))
+    return max(base, min(wanted, MAX_RANGE_PARTITIONS))
 
 def newest_first_order() -> tuple[Column, Column]:
     """created_at descending with NULL first, ties by id in byte order."""
@@ -46,7 +65,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     checkpoint_root(spark)
     group_cols = list(group_cols)
     keys = [F.asc_nulls_first(c) for c in group_cols] + list(order)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = range_partitions(df)
     tagged = (df.repartitionByRange(partitions, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id())
@@ -65,7 +84,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
         "_part", *group_cols, "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     if not group_cols:
-        # One row per range partition: bounded by the partition count.
+        # One row per range partition: at most MAX_RANGE_PARTITIONS rows.
         offsets = F.broadcast(offsets)
 
     joined = tagged.join(offsets, on=["_part", *group_cols], how="inner")
