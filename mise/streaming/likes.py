@@ -32,9 +32,11 @@ BASE = "base"
 NEW_LIKES = "likes"
 EVENTS = "events"
 BUCKET = "bucket"
-# Hash buckets of the stored likes; a micro-batch reads at most the buckets
-# its own pairs fall in. Fixed for an output folder once written.
+# Default number of hash buckets of the stored likes; a micro-batch reads at
+# most the buckets its own pairs fall in. The count an output folder starts
+# with is recorded there and kept across restarts.
 NUM_BUCKETS = 64
+LAYOUT = "_layout"
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -47,17 +49,28 @@ BUCKETED_LIKES = T.StructType(list(schemas.RECIPE_LIKES.fields)
                               + [T.StructField(BUCKET, T.IntegerType())])
 
 
-def pair_bucket(user_id: Column, recipe_id: Column) -> Column:
-    return F.pmod(F.xxhash64(user_id, recipe_id), F.lit(NUM_BUCKETS)).cast("int")
+def pair_bucket(user_id: Column, recipe_id: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(user_id, recipe_id), F.lit(buckets)).cast("int")
 
 
-def write_base(base_likes: DataFrame, out_root: str) -> None:
+def bucket_count(spark: SparkSession, out_root: str, wanted: int | None) -> int:
+    """The bucket count of an output folder, recorded on first use."""
+    path = f"{out_root}/{LAYOUT}"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return int(spark.read.schema("buckets int").json(path).first()["buckets"])
+    count = wanted or NUM_BUCKETS
+    spark.createDataFrame([(count,)], "buckets int").coalesce(1).write.json(path)
+    return count
+
+
+def write_base(base_likes: DataFrame, out_root: str, buckets: int) -> None:
     """Lay the stored likes out in buckets, once per output folder."""
     path = f"{out_root}/{BASE}"
     if path_exists(base_likes.sparkSession, f"{path}/_SUCCESS"):
         return
-    bucketed = base_likes.select(*schemas.RECIPE_LIKES.fieldNames(),
-                                 pair_bucket(F.col("user_id"), F.col("recipe_id")).alias(BUCKET))
+    bucketed = base_likes.select(
+        *schemas.RECIPE_LIKES.fieldNames(),
+        pair_bucket(F.col("user_id"), F.col("recipe_id"), buckets).alias(BUCKET))
     _write_buckets(bucketed, path)
 
 
@@ -83,9 +96,12 @@ def stored_likes(spark: SparkSession, out_root: str) -> DataFrame:
 
 def start_like_ingest(spark: SparkSession, requests_path: str, base_likes: DataFrame,
                       out_root: str, checkpoint: str, available_now: bool = True,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None,
+                      buckets: int | None = None) -> StreamingQuery:
+    """Start the like ingest stream; ``buckets`` applies to a new output folder."""
     configure_streaming(spark)
-    write_base(base_likes, out_root)
+    buckets = bucket_count(spark, out_root, buckets)
+    write_base(base_likes, out_root, buckets)
     requests = read_log_stream(spark, requests_path, schemas.REQUEST_LOG,
                                max_files_per_trigger).dropDuplicates(["seq"])
 
@@ -97,9 +113,9 @@ def start_like_ingest(spark: SparkSession, requests_path: str, base_likes: DataF
             if batch_committed(spark, target, batch_id):
                 return
             pairs = likes.first_requests(valid).withColumn(
-                BUCKET, pair_bucket(F.col("user_id"), F.col("recipe_id")))
-            buckets = [r[BUCKET] for r in pairs.select(BUCKET).distinct().collect()]
-            earlier = _likes_in_buckets(spark, out_root, buckets, before=batch_id)
+                BUCKET, pair_bucket(F.col("user_id"), F.col("recipe_id"), buckets))
+            touched = [r[BUCKET] for r in pairs.select(BUCKET).distinct().collect()]
+            earlier = _likes_in_buckets(spark, out_root, touched, before=batch_id)
             new = pairs.join(earlier.select("user_id", "recipe_id"),
                              on=["user_id", "recipe_id"], how="left_anti")
             _write_buckets(new.select(*BUCKETED_LIKES.fieldNames()),

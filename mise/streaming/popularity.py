@@ -32,6 +32,8 @@ from mise.streaming.common import BATCH_COLUMN, configure_streaming, read_batche
 
 COUNTS = "counts"
 SNAPSHOTS = "snapshots"
+# Every this many micro-batches the running counts are folded into a snapshot.
+SNAPSHOT_EVERY = 100
 SNAPSHOT_COLUMN = "upto"
 COUNT_SCHEMA = schemas.RECIPE_POPULARITY
 SNAPSHOT_SCHEMA = T.StructType(list(COUNT_SCHEMA.fields)
@@ -51,6 +53,8 @@ def start_popularity_counts(spark: SparkSession, source: str, out_root: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_root}/{COUNTS}", batch_id)
+        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+            snapshot_running_counts(spark, out_root)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(process)
               .option("checkpointLocation", checkpoint))

@@ -84,6 +84,7 @@ def test_like_stream_equals_batch(spark, medium, work_dir):
     valid = likes.valid_likes(requests)
     expected = base.unionByName(likes.likes_to_insert(valid, base))
     assert sorted(like_stream.stored_likes(spark, out).collect()) == sorted(expected.collect())
+    assert like_stream.bucket_count(spark, out, 999) == like_stream.NUM_BUCKETS
     emitted = like_stream.emitted_events(spark, out)
     assert sorted(emitted.collect()) == sorted(likes.like_events(valid).collect())
 
