@@ -16,6 +16,7 @@ T0 = dt.datetime(2026, 6, 10, 12, 0, tzinfo=UTC)
 
 
 def _failed(spark, header_lists, released=None):
+    """Made-up failed deliveries for the test, one per header list."""
     rows = []
     for i, headers in enumerate(header_lists):
         rows.append(("recipe-likes", 0, i, b"k", b"{}", headers, T0, "parse error",

@@ -12,6 +12,7 @@ from mise.operators import ingest
 from mise.sources.tables import read_table
 
 UTC = dt.timezone.utc
+# A made-up author id for the test.
 AUTHOR = "0b9a2d4e-1c3f-4a5b-8c7d-9e0f1a2b3c4d"
 
 

@@ -13,6 +13,7 @@ from mise.operators import likes, popularity
 from mise.sources.tables import read_table
 
 UTC = dt.timezone.utc
+# Made-up recipe and user ids for the test.
 R1 = "1a1b1c1d-2e2f-4a3b-8c4d-5e5f5a5b5c5d"
 U1 = "aaaaaaaa-bbbb-4ccc-8ddd-eeeeeeeeeeee"
 U2 = "aaaaaaaa-bbbb-4ccc-8ddd-ffffffffffff"
