@@ -32,10 +32,13 @@ BASE = "base"
 NEW_LIKES = "likes"
 EVENTS = "events"
 BUCKET = "bucket"
-# Default number of hash buckets of the stored likes; a micro-batch reads at
-# most the buckets its own pairs fall in. The count an output folder starts
-# with is recorded there and kept across restarts.
+# Hash buckets of the stored likes: a micro-batch reads at most the buckets
+# its own pairs fall in. A new output folder gets a power of two between the
+# bounds, about one bucket per BUCKET_BYTES of stored likes; the count is
+# recorded there and kept across restarts.
 NUM_BUCKETS = 64
+MAX_BUCKETS = 8192
+BUCKET_BYTES = 128 * 1024 * 1024
 LAYOUT = "_layout"
 
 EVENT_SCHEMA = T.StructType([
@@ -53,6 +56,15 @@ def pair_bucket(user_id: Column, recipe_id: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(user_id, recipe_id), F.lit(buckets)).cast("int")
 
 
+def buckets_for(likes_table: DataFrame) -> int:
+    """Bucket count for a likes table of the optimizer's estimated size."""
+    size = int(str(likes_table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    count = NUM_BUCKETS
+    while count < MAX_BUCKETS and count * BUCKET_BYTES < size:
+        count *= 2
+    return count
+
+
 def bucket_count(spark: SparkSession, out_root: str, wanted: int | None) -> int:
     """The bucket count of an output folder, recorded on first use."""
     path = f"{out_root}/{LAYOUT}"
@@ -100,7 +112,7 @@ def start_like_ingest(spark: SparkSession, requests_path: str, base_likes: DataF
                       buckets: int | None = None) -> StreamingQuery:
     """Start the like ingest stream; ``buckets`` applies to a new output folder."""
     configure_streaming(spark)
-    buckets = bucket_count(spark, out_root, buckets)
+    buckets = bucket_count(spark, out_root, buckets or buckets_for(base_likes))
     write_base(base_likes, out_root, buckets)
     requests = read_log_stream(spark, requests_path, schemas.REQUEST_LOG,
                                max_files_per_trigger).dropDuplicates(["seq"])
