@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mise.session import checkpoint_root
 
@@ -30,42 +31,68 @@ _LOCAL_BITS = 33
 MAX_RANGE_PARTITIONS = 100_000
 
 
-def range_partitions(df: DataFrame) -> int:
+def range_partitions(df: DataFrame, size_bytes: int | None = None) -> int:
     """Range partition count: the shuffle setting, or more for a large input.
 
-    The optimizer's size estimate divided by the advisory partition size
-    (the size adaptive execution aims for) keeps each sorted partition near
-    that size; an explicit count is never re-split by adaptive execution.
+    The input size (``size_bytes``, else the optimizer's estimate) divided by
+    the advisory partition size (the size adaptive execution aims for) keeps
+    each sorted partition near that size; an explicit count is never
+    re-split by adaptive execution.
     """
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
     jvm = spark.sparkContext._jvm
     advisory = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
         spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    wanted = -(-estimate // max(int(advisory), 1))
+    if size_bytes is None:
+        size_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    wanted = -(-size_bytes // max(int(advisory), 1))
     return max(base, min(wanted, MAX_RANGE_PARTITIONS))
 
+
+# Spark's default sizes of common column types, in bytes.
+_WIDTHS = {T.StringType: 20, T.LongType: 8, T.IntegerType: 4, T.DoubleType: 8,
+           T.TimestampType: 8, T.BooleanType: 1, T.BinaryType: 100}
+
+
+def measured_size(df: DataFrame) -> tuple[DataFrame, int]:
+    """Write ``df`` once and return it with its size: row count times row width.
+
+    For inputs whose size the optimizer cannot estimate, such as one row per
+    (request, matching recipe). The width sums Spark's default sizes of
+    the schema's columns.
+    """
+    checkpoint_root(df.sparkSession)
+    written = df.checkpoint(eager=True)
+    width = sum(_WIDTHS.get(type(f.dataType), 16) for f in df.schema.fields) + 8
+    return written, written.count() * width
+
 def newest_first_order() -> tuple[Column, Column]:
     """created_at descending with NULL first, ties by id in byte order."""
     return (F.desc_nulls_first("created_at"), F.asc("id"))
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
-                   group_cols: Sequence[str] = (), sort_output: bool = True) -> DataFrame:
+                   group_cols: Sequence[str] = (), sort_output: bool = True,
+                   measure: bool = False) -> DataFrame:
     """Add ``name``: the 1-based place of each row within its group.
 
     ``order`` must be a total order within each group (end with a unique
     key), so that the positions are deterministic. With ``sort_output`` the
     result is sorted by the group columns and then ``order``; without groups
     the join keeps the sorted partitions, so that sort needs no new shuffle.
-    Runs one job to write the sorted rows to the checkpoint folder.
+    Runs one job to write the sorted rows to the checkpoint folder. With
+    ``measure`` the input is first written and counted, and the range
+    partitions are sized from its real size instead of the estimate.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     group_cols = list(group_cols)
     keys = [F.asc_nulls_first(c) for c in group_cols] + list(order)
-    partitions = range_partitions(df)
+    size = None
+    if measure:
+        df, size = measured_size(df)
+    partitions = range_partitions(df, size)
     tagged = (df.repartitionByRange(partitions, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id())

@@ -156,10 +156,12 @@ def search_batch(requests: DataFrame, recipes: DataFrame) -> DataFrame:
 
     Requests with equal parameters share one answer: recipes are matched and
     ranked once per distinct parameter set, then joined back to each seq.
+    The matches are written and counted before ranking, since one recipe may
+    match many parameter sets and the optimizer cannot estimate that.
     """
     keyed, sets = _requests_with_params(requests)
     ranked = with_positions(match_param_sets(recipes, sets), newest_first_order(), name="rank",
-                            group_cols=list(PARAM_COLUMNS), sort_output=False)
+                            group_cols=list(PARAM_COLUMNS), sort_output=False, measure=True)
     return (keyed.join(ranked, on=list(PARAM_COLUMNS), how="inner")
             .select("seq", "id", "title", "created_at", "rank"))
 
