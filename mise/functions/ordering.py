@@ -67,6 +67,7 @@ def measured_size(df: DataFrame) -> tuple[DataFrame, int]:
     width = sum(_WIDTHS.get(type(f.dataType), 16) for f in df.schema.fields) + 8
     return written, written.count() * width
 
+
 def newest_first_order() -> tuple[Column, Column]:
     """created_at descending with NULL first, ties by id in byte order."""
     return (F.desc_nulls_first("created_at"), F.asc("id"))
