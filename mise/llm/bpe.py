@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mise.functions.fence import fence
+from mise.llm.pieces import Pieces
 from mise.llm.vocabulary import block_answers, index_words, pack, unpack, unpack_words
 
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"
@@ -41,47 +42,20 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
 
 
-class _Pieces(dict):
-    """Places of the pre-tokens in pieces of text between two spaces.
-
-    No pre-token reaches from a visible character into a space, so a piece
-    that ends in a visible character is split alike in every text.
-    """
-
-    def __init__(self, words: dict[str, int], split):
-        super().__init__()
-        self.words, self.split = words, split
-
-    def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[-1].isspace():
-            raise KeyError(piece)
-        self[piece] = found = self.number(" " + piece)
-        return found
-
-    def number(self, text: str) -> bytes:
-        words = self.words
-        return array("I", [words.setdefault(w, len(words)) for w in self.split(text)]).tobytes()
-
-
 class PreTokens:
     """Reads texts as places in a growing list of pre-tokens."""
 
     def __init__(self, pattern: str = PATTERN):
         self.words: dict[str, int] = {}
-        self.pieces = _Pieces(self.words, regex.compile(pattern).findall)
+        self.split = regex.compile(pattern).findall
+        self.pieces = Pieces(self.number)
+
+    def number(self, text: str) -> bytes:
+        words = self.words
+        return array("I", [words.setdefault(w, len(words)) for w in self.split(text)]).tobytes()
 
     def places(self, text: str) -> np.ndarray:
-        parts = text.split(" ")
-        number = self.pieces.number
-        if len(parts) < 3 or not parts[0] or parts[0][-1].isspace():
-            found = number(text)
-        else:
-            try:
-                inner = b"".join(map(self.pieces.__getitem__, parts[1:-1]))
-                found = number(parts[0]) + inner + number(" " + parts[-1])
-            except KeyError:  # white space before a space: only the whole text tells
-                found = number(text)
-        return np.frombuffer(found, np.uint32)
+        return np.frombuffer(self.pieces.read(text), np.uint32)
 
 
 @cache
@@ -127,7 +101,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, groups: int | None =
             ("ids", pa.binary())]))
 
     # The fence keeps this filter from making a second index of its own.
-    coded = fence(index.select("block", "group", "words", "doc_id", "marked", "places", "counts")
+    coded = fence(index.select("block", "group", "words", "doc_id", "marked", "places", "extra")
                   ).where("group >= 0").groupBy("group").applyInArrow(
         encode_group, "block bigint, group int, check bigint, ids binary")
 

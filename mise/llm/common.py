@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 import mise
@@ -24,6 +25,17 @@ def values(column: pa.Array | pa.ChunkedArray) -> Iterator:
     return (value.as_py() for value in column)
 
 
+def open_shared(path: str, write: bool = False) -> pa.NativeFile:
+    """Open a file of a shared folder (local, HDFS, S3 or GCS) inside a task."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = "file://" + path.removeprefix("file:")
+    store, name = FileSystem.from_uri(path)
+    if not write:
+        return store.open_input_file(name)
+    store.create_dir(name.rpartition("/")[0], recursive=True)
+    return store.open_output_stream(name, compression=None)
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it from there.
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.llm.bpe import decode, encode
 from mise.llm.common import ship_package
 from mise.llm.decontaminate import benchmark_overlaps
+from mise.llm.hmm import score_texts
 from mise.llm.language import fit_languages, identify_language
 from mise.llm.licenses import license_statements
 from mise.llm.quality import quality_report
 from mise.llm.shards import number_slots, place, tree
 from mise.llm.simhash import near_duplicates
+from mise.llm.token_files import read_token_files, write_token_files
+from mise.llm.warc import PAGE_ID, read_warc, write_warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +83,33 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as WARC, read the archives back and list their records."""
+    files = write_warc(_table(spark, data_dir, "pages"))
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, rf"{PAGE_ID}(-?\d+)", 1).try_cast("bigint")
+
+    return read_warc(files, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to_id").alias("refers_to"))
+
+
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to packed files and read them back."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = write_token_files(_table(spark, data_dir, "documents"), path, end_id=2)
+    return read_token_files(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def modelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of every document under models of six sevenths of them."""
+    held_out = F.coalesce(_fold("doc_id", 7) == 2, F.lit(False))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("marked"))
+    return score_texts(docs).select(
+        "doc_id", (~F.col("marked")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")

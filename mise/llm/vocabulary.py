@@ -8,8 +8,9 @@ answers go back to the blocks that asked. Documents are rebuilt from the
 answers by position.
 
 An index table has one row per document (``group`` -1, ``places``: its words
-in order) and one row per block and group (``places`` and ``words``: the
-block's words of that group, ``counts``: their number in marked documents).
+in order, ``extra``: a label byte for each, if the reader gives labels) and
+one row per block and group (``places`` and ``words``: the block's words of
+that group, ``extra``: how often marked documents hold each).
 """
 
 from __future__ import annotations
@@ -64,11 +65,12 @@ def index_words(docs: DataFrame, reader: Callable, groups: int) -> DataFrame:
     """The index table of ``docs`` (doc_id, text, marked).
 
     ``reader()`` makes an object with ``words`` (word to place, as bytes or
-    str) and ``places(text)``, the places of a text's words in order. Counts
-    cover documents whose ``marked`` is true. Null texts count as empty.
+    str) and ``places(text)``, the places of a text's words in order; with a
+    method ``label(word)`` documents carry a byte for each of their words.
+    Null texts count as empty.
     """
     kind = dict(docs.dtypes)["doc_id"]
-    columns = ["block", "group", "doc_id", "marked", "places", "words", "counts"]
+    columns = ["block", "group", "doc_id", "marked", "places", "words", "extra"]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 24
@@ -87,11 +89,14 @@ def index_words(docs: DataFrame, reader: Callable, groups: int) -> DataFrame:
             names = list(own.words)
             words = [w.encode("utf-8", "surrogatepass") if isinstance(w, str) else w
                      for w in map(names.__getitem__, order.tolist())]
+            labels = (np.fromiter(map(own.label, names), np.uint8, size)
+                      if hasattr(own, "label") else None)
             for i in range(0, len(ids), 1000):
                 some = slice(i, i + 1000)
                 n = len(ids[some])
                 yield batch([task + block] * n, [-1] * n, ids[some], marks[some],
-                            [pack(rank[t]) for t in texts[some]], [None] * n, [None] * n)
+                            [pack(rank[t]) for t in texts[some]], [None] * n,
+                            [None if labels is None else labels[t].tobytes() for t in texts[some]])
             group = np.fromiter((zlib.crc32(w) % groups for w in words), np.int64, size)
             by_group = np.argsort(group, kind="stable")
             cuts = np.flatnonzero(np.diff(group[by_group])) + 1
@@ -125,7 +130,7 @@ def index_words(docs: DataFrame, reader: Callable, groups: int) -> DataFrame:
 
     return docs.select("doc_id", "text", "marked").mapInArrow(
         index, f"block bigint, group int, doc_id {kind}, marked boolean, places binary, "
-               "words binary, counts binary")
+               "words binary, extra binary")
 
 
 def block_answers(index: pa.Table, answers: pa.Table, column: str) -> Iterator[tuple]:
