@@ -106,19 +106,23 @@ def encode(docs: DataFrame, ranks_path: str | None = None, groups: int | None =
         encode_group, "block bigint, group int, check bigint, ids binary")
 
     def reassemble(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        pieces: dict[int, np.ndarray] = {}
-        for places, data in block_answers(documents, answers, "ids"):
+        groups = list(block_answers(documents, answers, "ids"))
+        ids_of = [b""] * sum(len(places) for places, _ in groups)
+        for places, data in groups:
             at = 4 + int.from_bytes(data[:4], "little")
-            ends = np.cumsum(unpack(data[4:at]))
-            flat = np.frombuffer(data, "<u4", offset=at)
-            pieces.update(zip(places.tolist(), np.split(flat, ends[:-1]), strict=True))
-        ids_of = [pieces[i].tobytes() for i in range(len(pieces))]
-        own = documents.filter(pa.compute.equal(documents["group"], -1))
-        texts = [np.frombuffer(b"".join(map(ids_of.__getitem__, unpack(p.as_py()).tolist())),
-                               np.int32) for p in own["places"]]
-        offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(offsets, np.concatenate(texts))
-        return pa.Table.from_arrays([own["doc_id"].combine_chunks(), ids], names=["doc_id", "ids"])
+            ends = at + 4 * np.cumsum(unpack(data[4:at]))
+            for place, start, end in zip(places.tolist(), [at, *ends.tolist()], ends.tolist()):
+                ids_of[place] = data[start:end]
+        own = documents.filter(pa.compute.equal(documents["group"], -1)).select(
+            ["doc_id", "places"])
+        out = []
+        for rows in own.to_batches(max_chunksize=500):
+            texts = [b"".join(map(ids_of.__getitem__, unpack(p.as_py()).tolist()))
+                     for p in rows["places"]]
+            ends = np.cumsum([0, *(len(t) // 4 for t in texts)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(texts), np.int32))
+            out.append(pa.RecordBatch.from_arrays([rows["doc_id"], ids], names=["doc_id", "ids"]))
+        return pa.Table.from_batches(out)
 
     return index.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(
         reassemble, f"doc_id {kind}, ids array<int>")
@@ -141,8 +145,9 @@ def decode(encoded: DataFrame, ranks_path: str | None = None, column: str = "tex
     def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = token_bytes(path)
         for rows in batches:
-            yield pa.array([None if row.as_py() is None else
-                            b"".join(map(table.__getitem__, row.as_py())) for row in rows],
-                           pa.binary())
+            ids, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
+            yield pa.array([b"".join(map(table.__getitem__, ids[start:end].tolist())) if valid
+                            else None for start, end, valid in zip(
+                                ends, ends[1:], rows.is_valid().to_pylist())], pa.binary())
 
     return encoded.withColumn(column, F.arrow_udf(join, "binary")("ids"))
