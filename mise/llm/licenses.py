@@ -62,16 +62,16 @@ def wording(text: str) -> list[str]:
     return [w.lower() for w in _WORD.findall(text)]
 
 
-def differences(block: list[str], template: list[str]) -> tuple[list[str], list[str], int, int]:
-    """Template words the block lacks, words it adds within, and where it starts and ends."""
+def differences(block: list[str], template: list[str]) -> tuple[list[str], list[str], int]:
+    """Template words the block lacks, words it adds within, and where the wording starts."""
     parts = SequenceMatcher(None, template, block, autojunk=False).get_matching_blocks()[:-1]
     if not parts:
-        return template, [], 0, 0
+        return template, [], 0
     start, end = parts[0].b, parts[-1].b + parts[-1].size
     kept_t = {i for p in parts for i in range(p.a, p.a + p.size)}
     kept_b = {i for p in parts for i in range(p.b, p.b + p.size)}
     return ([w for i, w in enumerate(template) if i not in kept_t],
-            [block[i] for i in range(start, end) if i not in kept_b], start, end)
+            [block[i] for i in range(start, end) if i not in kept_b], start)
 
 
 def blocks(text: str) -> Iterator[tuple[int, str]]:
@@ -103,13 +103,13 @@ class LicenseScanner:
         data = block.encode("utf-8", "surrogatepass")
         alone = len(self.plain.compress(data))
         saved = [alone - len(c.compress(data)) for c in self.primed]
-        words = wording(block)
+        words, first_line = wording(block), len(wording(block.partition("\n")[0]))
         for saving, k in sorted(((s, k) for k, s in enumerate(saved)), key=lambda x: (-x[0], x[1])):
             name, text, template = self.templates[k]
             if saving < self.min_saving * min(alone, len(text)) / 2:
                 break
-            missing, added, _, _ = differences(words, template)
-            if (len(missing) + len(added) <= self.max_changed * len(template)
+            missing, added, start = differences(words, template)
+            if (start < first_line and len(missing) + len(added) <= self.max_changed * len(template)
                     and not any(w in _NAMES or _NUMBER.fullmatch(w) for w in missing + added)):
                 return [{"license": name, "saved_bytes": saving, "missing": missing,
                          "added": added}]

@@ -35,6 +35,7 @@ LOW = np.uint64(1 << 31)     # states stay in [2^31, 2^63)
 STATES = 1024
 BLOCK_TOKENS = 1 << 19
 FILE_TOKENS = 1 << 25
+KNOWN_PIECES = 1_500_000    # about 400 MB in a worker process
 _WORD = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
@@ -142,7 +143,7 @@ def _pieces(path: str) -> Pieces:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     return Pieces(lambda text: array(
-        "I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes())
+        "I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes(), KNOWN_PIECES)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int,
