@@ -59,10 +59,6 @@ def text_is_object(text: Column) -> Column:
     return text.rlike(_OBJECT_START)
 
 
-def is_array(v: Column) -> Column:
-    return kind(v).startswith("ARRAY")
-
-
 def string_ok(v: Column) -> Column:
     return is_absent(v) | (kind(v) == "STRING")
 
@@ -71,15 +67,6 @@ def integer_ok(v: Column) -> Column:
     return is_absent(v) | (kind(v) == INTEGER_KIND)
 
 
-def number_ok(v: Column) -> Column:
-    k = kind(v)
-    return is_absent(v) | k.isin(*NUMBER_KINDS) | k.startswith("DECIMAL")
-
-
-def object_ok(v: Column) -> Column:
-    return is_absent(v) | is_object(v)
-
-
 def as_string(v: Column, default: str | None = "") -> Column:
     value = F.try_variant_get(v, "$", "string")
     return value if default is None else F.coalesce(value, F.lit(default))
@@ -90,11 +77,6 @@ def as_long(v: Column, default: int | None = 0) -> Column:
     return value if default is None else F.coalesce(value, F.lit(default).cast("bigint"))
 
 
-def as_double(v: Column, default: float | None = 0.0) -> Column:
-    value = F.try_variant_get(v, "$", "double")
-    return value if default is None else F.coalesce(value, F.lit(default))
-
-
 # Kind tests on the text schema_of_variant gives: NULL for an absent member,
 # 'VOID' for JSON null. Computing a member's kind once and testing the text
 # avoids evaluating the member again for each test (no common-subexpression
@@ -125,7 +107,9 @@ def single_value(text: Column) -> Column:
 
     The variant parser stops after the first complete value; wrapping the
     text in brackets and counting array elements rejects anything after it.
+    Counting stops at the first closing bracket, so a second count with one
+    more element makes sure that the text itself closed none.
     """
-    return F.coalesce(
-        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1,
-        F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))

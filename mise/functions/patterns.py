@@ -30,12 +30,6 @@ def like_pattern(term: str) -> str:
     return _ESCAPES.sub(fix, wrapped)
 
 
-def like_pattern_col(term: Column) -> Column:
-    """Column version of :func:`like_pattern`."""
-    wrapped = F.concat(F.lit("%"), term, F.lit("%"))
-    return F.regexp_replace(wrapped, F.lit("(?s)" + _ESCAPES_SQL), F.lit("$1$2"))
-
-
 def title_matches(title: Column, term: str | None) -> Column:
     """Filter condition for a literal term; None means the filter is off."""
     if term is None or term == "":

@@ -172,11 +172,9 @@ def delete_ingredients_restrict(ingredients: DataFrame, links: DataFrame,
     deleted.
     """
     requested = requested_ids.select(F.col("id").alias("ingredient_id")).distinct()
-    used = links.select("ingredient_id")
-    blocked = requested.join(used, on="ingredient_id", how="left_semi").withColumn(
-        "deleted", F.lit(False))
-    free = requested.join(used, on="ingredient_id", how="left_anti").withColumn(
-        "deleted", F.lit(True))
-    verdicts = blocked.unionByName(free)
-    removed = free.select(F.col("ingredient_id").alias("id"))
+    # One row per id and task is shuffled, however many recipes use an ingredient.
+    used = links.select("ingredient_id").distinct().withColumn("used", F.lit(True))
+    verdicts = requested.join(used, on="ingredient_id", how="left").select(
+        "ingredient_id", F.col("used").isNull().alias("deleted"))
+    removed = verdicts.filter("deleted").select(F.col("ingredient_id").alias("id"))
     return verdicts, ingredients.join(removed, on="id", how="left_anti")

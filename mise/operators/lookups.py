@@ -9,7 +9,7 @@ handling otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,5 +28,30 @@ def users_by_external_id(users: DataFrame, keys: DataFrame, key: str = "external
     return key_lookup(users, keys, "external_id", key)
 
 
-def ingredients_by_name(ingredients: DataFrame, keys: DataFrame, key: str = "name") -> DataFrame:
-    return key_lookup(ingredients, keys, "name", key)
+def likes_by_user(likes: DataFrame, user_keys: DataFrame, key: str = "id") -> DataFrame:
+    """Likes of the given users with each user's ``position``, newest first.
+
+    A null time comes first, equal times go by recipe id. Positions are
+    numbered within one user's likes.
+    """
+    newest = Window.partitionBy("user_id").orderBy(F.desc_nulls_first("created_at"), "recipe_id")
+    return key_lookup(likes, user_keys, "user_id", key).select(
+        "user_id", F.row_number().over(newest).cast("bigint").alias("position"), "recipe_id",
+        "created_at").orderBy("user_id", "position")
+
+
+def recipe_ingredients(recipes: DataFrame, links: DataFrame, ingredients: DataFrame) -> DataFrame:
+    """(id, title, ingredients): name, amount and unit of each link, ordered by name.
+
+    Links to unknown ingredients stay, last and without a name; recipes
+    without links have an empty list. One list holds one recipe's links.
+    """
+    names = ingredients.select(F.col("id").alias("ingredient_id"), "name")
+    element = F.struct(F.col("name").isNull().alias("unknown"), "name", "ingredient_id", "amount",
+                       "unit")
+    lists = (links.join(names, "ingredient_id", "left").groupBy(F.col("recipe_id").alias("id"))
+             .agg(F.sort_array(F.collect_list(element)).alias("links")))
+    shown = F.transform("links", lambda x: F.struct(
+        x["name"].alias("name"), x["amount"].alias("amount"), x["unit"].alias("unit")))
+    return recipes.select("id", "title").join(lists, "id", "left").select(
+        "id", "title", F.coalesce(shown, F.array()).alias("ingredients"))

@@ -5,13 +5,13 @@ engagement weight; event types are compared trimmed and lower-cased, and
 unknown types carry no weight. A user's affinity for an author is the sum of
 the user's engagement with the author's recipes.
 
-Candidates come from the user's strongest authors: each of the user's top
-``AUTHORS_PER_USER`` authors contributes that author's ``RECIPES_PER_AUTHOR``
-most engaged recipes. Recipes the user already engaged with are left out, and
-the best ``SUGGESTIONS_PER_USER`` candidates are kept, scored by author
-affinity times log-scaled recipe engagement. Every join is an equi-join and
-every per-user or per-author list is cut to a fixed length with a ranked
-window, so no step builds all pairs of a large group.
+All recipes of a user's authors are candidates, scored by author affinity
+times log-scaled recipe engagement; recipes the user already engaged with are
+left out and the best ``SUGGESTIONS_PER_USER`` are kept. Within one author the
+order is the same for every user, so a user who engaged with e of an author's
+recipes can only be given recipes from the author's first e plus
+``SUGGESTIONS_PER_USER`` places. Those places are joined by number, which
+loses no suggestion and never pairs a user with a whole catalog.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ EVENT_WEIGHTS = {
     "cook_mode_open": 5.0,
 }
 
-AUTHORS_PER_USER = 5
-RECIPES_PER_AUTHOR = 20
 SUGGESTIONS_PER_USER = 10
 
 
@@ -49,11 +47,6 @@ def engagement(likes: DataFrame, interactions: DataFrame) -> DataFrame:
     return rows.groupBy("user_id", "recipe_id").agg(F.sum("weight").alias("weight"))
 
 
-def _top(df: DataFrame, group: str, order, n: int) -> DataFrame:
-    w = Window.partitionBy(group).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
-
-
 def recommend(likes: DataFrame, interactions: DataFrame, recipes: DataFrame,
               per_user: int = SUGGESTIONS_PER_USER) -> DataFrame:
     """(user_id, rank, recipe_id, author_id, score) for each engaged user."""
@@ -62,17 +55,19 @@ def recommend(likes: DataFrame, interactions: DataFrame, recipes: DataFrame,
         F.col("author_id").isNotNull())
     engaged_authored = engaged.join(authors, on="recipe_id", how="inner")
 
-    user_authors = engaged_authored.groupBy("user_id", "author_id").agg(
-        F.sum("weight").alias("affinity"))
-    user_authors = _top(user_authors, "user_id",
-                        [F.desc("affinity"), F.asc("author_id")], AUTHORS_PER_USER)
+    places = engaged_authored.groupBy("user_id", "author_id").agg(
+        F.sum("weight").alias("affinity"), F.count(F.lit(1)).alias("known")).select(
+        "user_id", "author_id", "affinity",
+        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("known") + per_user)).alias("place"))
 
     recipe_scores = engaged_authored.groupBy("recipe_id", "author_id").agg(
         F.sum("weight").alias("recipe_weight"))
-    author_recipes = _top(recipe_scores, "author_id",
-                          [F.desc("recipe_weight"), F.asc("recipe_id")], RECIPES_PER_AUTHOR)
+    by_author = Window.partitionBy("author_id").orderBy(F.desc("recipe_weight"),
+                                                        F.asc("recipe_id"))
+    author_recipes = recipe_scores.withColumn("place",
+                                              F.row_number().over(by_author).cast("bigint"))
 
-    candidates = user_authors.join(author_recipes, on="author_id", how="inner")
+    candidates = places.join(author_recipes, on=["author_id", "place"], how="inner")
     fresh = candidates.join(engaged.select("user_id", "recipe_id"),
                             on=["user_id", "recipe_id"], how="left_anti")
     scored = fresh.select(

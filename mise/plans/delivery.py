@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from mise.functions.headers import retry_headers
 from mise.operators import delivery
 from mise.plans.sql_text import retry_count
-from mise.session import configure, new_work_dir
+from mise.session import configure, target_dir
 from mise.sources.tables import path_exists, read_path, read_table, write_table
 from mise.sources.topics import write_topics
 
@@ -77,14 +77,15 @@ def publish_due_retries(spark: SparkSession, failed: DataFrame, as_of: dt.dateti
 
 
 def release_due_retries(spark: SparkSession, data_dir: str,
-                        as_of: dt.datetime = RELEASE_AS_OF) -> DataFrame:
+                        as_of: dt.datetime = RELEASE_AS_OF,
+                        target: str | None = None) -> DataFrame:
     """Publish the retries due at ``as_of`` and return them.
 
-    Topics and the release log live in a new folder under the checkpoint
-    root; a second run against the same log would return no rows.
+    Topics and the release log live under ``target``, or in a new folder
+    under the checkpoint root; a second run on one target returns no rows.
     """
     failed = _failed(spark, data_dir)
-    work = new_work_dir(spark, "release-retries")
+    work = target_dir(spark, target, "release-retries")
     return publish_due_retries(spark, failed, as_of, f"{work}/topics",
                                f"{work}/release_log", f"{work}/runs/{uuid.uuid4().hex}")
 

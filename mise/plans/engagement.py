@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise import schemas
 from mise.functions.fence import materialize
 from mise.operators import events, likes, lookups, popularity
 from mise.functions.headers import retry_count
 from mise.plans import sql_text
 from mise.session import configure, target_dir
-from mise.sources.tables import append_table, read_path, read_table, spread, write_table
+from mise.sources.tables import (append_table, current_table, read_table, spread,
+                                 with_appended, write_next_version)
 
 
 # Inputs whose rows are JSON-decoded; they are spread over the cores.
@@ -35,9 +35,13 @@ def like_event_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def like_insert_if_absent(spark: SparkSession, data_dir: str,
                           target: str | None = None) -> DataFrame:
-    """New likes of the request batch, appended to recipe_likes under ``target``."""
+    """New likes of the request batch, appended to recipe_likes under ``target``.
+
+    Likes that earlier runs appended there count as stored.
+    """
     valid = likes.valid_likes(_read(spark, data_dir, "like_requests"))
-    rows = materialize(likes.likes_to_insert(valid, _read(spark, data_dir, "recipe_likes")))
+    stored = with_appended(spark, data_dir, "recipe_likes", target)
+    rows = materialize(likes.likes_to_insert(valid, stored))
     append_table(rows, f"{target_dir(spark, target, 'likes')}/recipe_likes")
     return rows
 
@@ -58,6 +62,18 @@ def likes_by_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _read(spark, data_dir, "recipes"))
 
 
+def likes_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored likes of every account, newest first for each user, with positions."""
+    return lookups.likes_by_user(_read(spark, data_dir, "recipe_likes"),
+                                 _read(spark, data_dir, "users"))
+
+
+def user_by_external_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that the sign-ins of the log belong to."""
+    return lookups.users_by_external_id(_read(spark, data_dir, "users"),
+                                        _read(spark, data_dir, "logins"))
+
+
 def like_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = events.decode_like_events(events.like_topic(_read(spark, data_dir, "like_messages")))
     return decoded.select("partition", "offset", "error", "recipe_id", "user_id",
@@ -90,16 +106,16 @@ def recipe_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.recipe_popularity(_counted(spark, data_dir))
 
 
-def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _merged(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     delta = popularity.recipe_popularity(_counted(spark, data_dir))
-    return popularity.merge_popularity(_read(spark, data_dir, "recipe_popularity"), delta)
+    return popularity.merge_popularity(
+        current_table(spark, data_dir, "recipe_popularity", target), delta)
 
 
 def popularity_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stored totals plus the topic's counts, written as a new table version."""
-    path = f"{target_dir(spark, target, 'popularity')}/recipe_popularity"
-    write_table(_merged(spark, data_dir), path)
-    return read_path(spark, path, schemas.RECIPE_POPULARITY)
+    """Current totals plus the topic's counts, written as the next table version."""
+    return write_next_version(_merged(spark, data_dir, target),
+                              target_dir(spark, target, "popularity"), "recipe_popularity")
 
 
 def popular_recipes_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from mise import schemas
 from mise.functions.fence import materialize
 from mise.functions.uuids import canonical_uuid
-from mise.operators import ingest, search
+from mise.operators import ingest, lookups, search
 from mise.session import configure, new_work_dir, target_dir
-from mise.sources.tables import append_table, read_path, read_table, spread, write_table
+from mise.sources.tables import (append_table, current_table, read_path, read_table, spread,
+                                 with_appended, write_next_version, write_table)
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,19 +78,23 @@ def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingredient_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The ingredients table after ingest, written as a new version under ``target``."""
-    stored = read_table(configure(spark), data_dir, "ingredients")
-    path = f"{target_dir(spark, target, 'ingredients')}/ingredients"
-    write_table(ingest.upsert_ingredients(_elements(spark, data_dir), stored), path)
-    return read_path(spark, path, schemas.INGREDIENTS)
+    stored = current_table(configure(spark), data_dir, "ingredients", target)
+    return write_next_version(ingest.upsert_ingredients(_elements(spark, data_dir), stored),
+                              target_dir(spark, target, "ingredients"), "ingredients")
 
 
 def link_ingredients(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Bridge rows of created requests, appended to recipe_ingredients under ``target``."""
-    stored = read_table(configure(spark), data_dir, "ingredients")
+    """Bridge rows of created requests, appended to recipe_ingredients under ``target``.
+
+    Rows that an earlier run appended there aren't appended again.
+    """
+    stored = current_table(configure(spark), data_dir, "ingredients", target)
     elements = materialize(_elements(spark, data_dir))
     rows = materialize(ingest.link_ingredients(elements,
                                                ingest.upsert_ingredients(elements, stored)))
-    append_table(rows.select("recipe_id", "ingredient_id", "amount", "unit"),
+    known = with_appended(spark, data_dir, "recipe_ingredients", target)
+    append_table(rows.select("recipe_id", "ingredient_id", "amount", "unit").join(
+        known, ["recipe_id", "ingredient_id"], "left_anti"),
                  f"{target_dir(spark, target, 'links')}/recipe_ingredients")
     return rows
 
@@ -147,6 +152,13 @@ def ingest_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
         schemas.T.StructField("recipe_id", schemas.T.StringType())]))
 
 
+def recipe_ingredient_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored recipe with the list of its ingredients, as its page shows them."""
+    configure(spark)
+    return lookups.recipe_ingredients(*(read_table(spark, data_dir, name) for name in
+                                        ("recipes", "recipe_ingredients", "ingredients")))
+
+
 def search_after_ingest(spark: SparkSession, data_dir: str, term: str = "soup",
                         max_budget: int = 2, max_prep_time: int = 30) -> DataFrame:
     """Search over stored recipes plus the recipes a request ingest creates."""

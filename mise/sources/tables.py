@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -67,7 +67,51 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def stream_source(path: str) -> tuple[str, str | None]:
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern whose write finished, in name order."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(conf).globStatus(marker)
+    return sorted(str(s.getPath().getParent()) for s in found or [])
+
+
+def _versions(spark: SparkSession, target: str, name: str) -> list[tuple[int, str]]:
+    folders = complete_folders(spark, f"{target}/{name}/version=*")
+    return sorted((int(re.search(r"version=(\d+)$", f)[1]), f) for f in folders)
+
+
+def current_table(spark: SparkSession, root: str, name: str, target: str | None) -> DataFrame:
+    """The newest version of a table under ``target``, or the stored one under ``root``."""
+    versions = _versions(spark, target, name) if target else []
+    return (read_path(spark, versions[-1][1], TABLES[name]) if versions
+            else read_table(spark, root, name))
+
+
+def write_next_version(df: DataFrame, target: str, name: str) -> DataFrame:
+    """Write a table's next version under ``target`` and read it back.
+
+    Earlier versions stay. One writer at a time: a number that another write
+    took, finished or not, raises an error.
+    """
+    spark = df.sparkSession
+    versions = _versions(spark, target, name)
+    number = versions[-1][0] + 1 if versions else 1
+    while path_exists(spark, f"{target}/{name}/version={number}"):
+        number += 1  # left by a write that didn't finish
+    path = f"{target}/{name}/version={number}"
+    write_table(df, path)
+    return read_path(spark, path, TABLES[name])
+
+
+def with_appended(spark: SparkSession, root: str, name: str, target: str | None) -> DataFrame:
+    """The stored table and the rows that earlier runs appended under ``target``."""
+    stored = read_table(spark, root, name)
+    if target and path_exists(spark, f"{target}/{name}"):
+        stored = stored.unionByName(read_path(spark, f"{target}/{name}", TABLES[name]))
+    return stored
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """(path to load, base path) for a file stream over a folder or one file.
 
     A file stream takes a folder. For a single file the path is turned into
@@ -76,8 +120,10 @@ def stream_source(path: str) -> tuple[str, str | None]:
     folder).
     """
     stripped = path.rstrip("/")
-    if os.path.isfile(stripped):
-        folder, name = os.path.split(stripped)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stripped)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(place) and store.getFileStatus(place).isFile():
+        folder, _, name = stripped.rpartition("/")
         return f"{folder}/[{name[0]}]{name[1:]}", folder
     return path, None
 

@@ -21,10 +21,10 @@ TOPIC_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value", "h
 ENVELOPE_COLUMNS = ("topic", "key", "value", "headers")
 
 
-def read_topic_stream(spark: SparkSession, source: str, topics: Sequence[str],
+def read_topic_stream(spark: SparkSession, source: str, topics: Sequence[str] | None,
                       fmt: str = "parquet", options: dict | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of topic records of the given topics.
+    """A stream of topic records of the given topics, or of all with None.
 
     ``fmt="kafka"``: ``source`` is the bootstrap server list. Otherwise
     ``source`` is a folder (or one file) of topic records in ``fmt``.
@@ -33,21 +33,25 @@ def read_topic_stream(spark: SparkSession, source: str, topics: Sequence[str],
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", source)
-                  .option("subscribe", ",".join(topics))
+                  .option(*(("subscribePattern", ".*") if topics is None
+                            else ("subscribe", ",".join(topics))))
                   .option("includeHeaders", "true")
                   .option("startingOffsets", options.pop("startingOffsets", "earliest")))
         for k, v in options.items():
             reader = reader.option(k, v)
         return reader.load().select(*TOPIC_COLUMNS)
     reader = spark.readStream.schema(TOPIC_RECORD).format(fmt)
-    source, base = stream_source(source)
+    source, base = stream_source(spark, source)
     if base:
         reader = reader.option("basePath", base)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load(source).filter(F.col("topic").isin(*topics)).select(*TOPIC_COLUMNS)
+    stream = reader.load(source)
+    if topics is not None:
+        stream = stream.filter(F.col("topic").isin(*topics))
+    return stream.select(*TOPIC_COLUMNS)
 
 
 def write_topics(df: DataFrame, target: str, fmt: str = "parquet",

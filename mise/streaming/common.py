@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mise.session import configure
-from mise.sources.tables import path_exists, stream_source
+from mise.sources.tables import complete_folders, stream_source
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 # De-duplication and count state grow with the keys seen; RocksDB keeps it
@@ -29,7 +31,7 @@ def read_log_stream(spark: SparkSession, path: str, schema: T.StructType,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """A request log folder (or file) of parquet, read as a stream."""
     reader = spark.readStream.schema(schema)
-    path, base = stream_source(path)
+    path, base = stream_source(spark, path)
     if base:
         reader = reader.option("basePath", base)
     if max_files_per_trigger:
@@ -45,33 +47,31 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/{BATCH_COLUMN}={batch_id}"
-
-
-def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return path_exists(spark, f"{batch_folder(root, batch_id)}/_SUCCESS")
+def attempt_folder(root: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing a micro-batch."""
+    return f"{root}/{BATCH_COLUMN}={batch_id}/attempt={uuid.uuid4().hex}"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows once.
+    """Write one attempt at a micro-batch.
 
-    A replayed micro-batch whose folder already committed is skipped; the
-    leftovers of an attempt that failed before its commit are invisible to
-    readers, so appending the new attempt needs no delete.
+    Spark runs a micro-batch again after a crash before its commit. Each run
+    executes the batch's plan, so that its state is complete, and writes a
+    folder of its own; readers take one finished attempt of each batch.
     """
-    if batch_committed(df.sparkSession, root, batch_id):
-        return
-    df.write.mode("append").parquet(batch_folder(root, batch_id))
+    df.write.parquet(attempt_folder(root, batch_id))
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType,
                  before: int | None = None) -> DataFrame:
-    """Rows of all committed micro-batches (optionally only those before one)."""
+    """Rows of all finished micro-batches (optionally only those before one)."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    if not path_exists(spark, root):
+    chosen: dict[int, str] = {}
+    for folder in complete_folders(spark, f"{root}/{BATCH_COLUMN}=*/attempt=*"):
+        batch_id = int(re.search(rf"{BATCH_COLUMN}=(\d+)/attempt=", folder)[1])
+        if before is None or batch_id < before:
+            chosen.setdefault(batch_id, folder)
+    if not chosen:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(root)
-    if before is not None:
-        df = df.filter(F.col(BATCH_COLUMN) < F.lit(before))
-    return df
+    return (spark.read.schema(full).option("basePath", root).parquet(*chosen.values())
+            .select(*full.fieldNames()))

@@ -24,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from mise import schemas
 from mise.operators import likes
 from mise.sources.tables import path_exists
-from mise.streaming.common import (BATCH_COLUMN, batch_committed, batch_folder,
-                                   configure_streaming, read_batches, read_log_stream,
+from mise.streaming.common import (BATCH_COLUMN, attempt_folder, configure_streaming,
+                                   read_batches, read_log_stream,
                                    write_batch)
 
 BASE = "base"
@@ -122,8 +122,6 @@ def start_like_ingest(spark: SparkSession, requests_path: str, base_likes: DataF
         try:
             write_batch(likes.like_events(valid), f"{out_root}/{EVENTS}", batch_id)
             target = f"{out_root}/{NEW_LIKES}"
-            if batch_committed(spark, target, batch_id):
-                return
             pairs = likes.first_requests(valid).withColumn(
                 BUCKET, pair_bucket(F.col("user_id"), F.col("recipe_id"), buckets))
             touched = [r[BUCKET] for r in pairs.select(BUCKET).distinct().collect()]
@@ -131,7 +129,7 @@ def start_like_ingest(spark: SparkSession, requests_path: str, base_likes: DataF
             new = pairs.join(earlier.select("user_id", "recipe_id"),
                              on=["user_id", "recipe_id"], how="left_anti")
             _write_buckets(new.select(*BUCKETED_LIKES.fieldNames()),
-                           batch_folder(target, batch_id))
+                           attempt_folder(target, batch_id))
         finally:
             valid.unpersist()
 

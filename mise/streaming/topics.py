@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mise.functions.headers import retry_count
-from mise.operators.events import LIKE_TOPIC, VERSIONED_TOPIC
+from mise.operators.events import LIKE_TOPIC
 from mise.sources.topics import TOPIC_COLUMNS, read_topic_stream
 from mise.streaming.common import configure_streaming
 
-LIKE_TOPICS = (LIKE_TOPIC, VERSIONED_TOPIC)
-
 
 def start_topic_source(spark: SparkSession, source: str, checkpoint: str, sink: str,
                        fmt: str = "parquet", topics: Sequence[str] = (LIKE_TOPIC,),
@@ -37,10 +35,10 @@ def start_topic_source(spark: SparkSession, source: str, checkpoint: str, sink:
 
 
 def start_topic_archive(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                        fmt: str = "parquet", topics: Sequence[str] = LIKE_TOPICS,
+                        fmt: str = "parquet", topics: Sequence[str] | None = None,
                         available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Every message of the like topics, unchanged, in a folder split by topic."""
+    """Every message of the source's topics, unchanged, in a folder split by topic."""
     configure_streaming(spark)
     stream = read_topic_stream(spark, source, topics, fmt,
                                max_files_per_trigger=max_files_per_trigger)

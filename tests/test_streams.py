@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from mise import schemas
 from mise.operators import delivery, events, ingest, likes, popularity
 from mise.sources.tables import read_table, table_path
 from mise.streaming import likes as like_stream
 from mise.streaming import popularity as popularity_stream
 from mise.streaming import recipes as recipe_stream
 from mise.streaming import topics as topic_stream
-from mise.streaming.common import run_available
+from mise.streaming.common import read_batches, run_available
 
 
 def _split(src: str, folder: str, key: str, parts: int, repeat_first_row_last=False):
@@ -63,9 +64,10 @@ def test_recipe_ingest_stream_equals_batch(spark, medium, work_dir):
     streamed = recipe_stream.ingest_outcomes(spark, out)
     assert streamed.count() == streamed.select("seq").distinct().count()
     assert sorted(streamed.collect()) == sorted(batch.outcomes.collect())
-    new_stream = spark.read.parquet(f"{out}/ingredients").drop("batch_id")
+    new_stream = read_batches(spark, f"{out}/ingredients", schemas.INGREDIENTS).drop("batch_id")
     assert sorted(new_stream.collect()) == sorted(batch.new_ingredients.collect())
-    links = spark.read.parquet(f"{out}/recipe_ingredients").drop("batch_id")
+    links = read_batches(spark, f"{out}/recipe_ingredients", schemas.RECIPE_INGREDIENTS).drop(
+        "batch_id")
     assert sorted(links.collect()) == sorted(batch.links.collect())
 
 
@@ -141,3 +143,44 @@ def test_topic_archive_keeps_each_message_once(spark, medium, work_dir):
     assert sorted(got.collect()) == sorted(expected.collect())
     assert sorted(os.listdir(sink)) == ["_spark_metadata", "topic=recipe-events-v1",
                                         "topic=recipe-likes"]
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Leave the checkpoint as a crash does between a batch's output and its commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_first_restart_after_a_crash_repeats_nothing(spark, medium_dir, work_dir):
+    stored = read_table(spark, medium_dir, "recipe_popularity")
+    base = read_table(spark, medium_dir, "recipe_likes")
+    catalog = read_table(spark, medium_dir, "ingredients")
+
+    def start(name):
+        out, chk = f"{work_dir}/{name}", f"{work_dir}/{name}-chk"
+        return chk, {
+            "counts": lambda: popularity_stream.start_popularity_counts(
+                spark, table_path(medium_dir, "like_messages"), out, chk),
+            "likes": lambda: like_stream.start_like_ingest(
+                spark, table_path(medium_dir, "like_requests"), base, out, chk),
+            "recipes": lambda: recipe_stream.start_recipe_ingest(
+                spark, table_path(medium_dir, "recipe_requests"), catalog, out, chk)}[name]
+
+    def results():
+        return [sorted(df.collect()) for df in (
+            popularity_stream.current_popularity(spark, stored, f"{work_dir}/counts"),
+            like_stream.stored_likes(spark, f"{work_dir}/likes"),
+            like_stream.emitted_events(spark, f"{work_dir}/likes"),
+            recipe_stream.ingest_outcomes(spark, f"{work_dir}/recipes"))]
+
+    runs = [start(name) for name in ("counts", "likes", "recipes")]
+    for _, run in runs:
+        run_available(run())
+    before = results()
+    for checkpoint, run in runs:
+        _forget_last_commit(checkpoint)
+        run_available(run())
+    assert results() == before
