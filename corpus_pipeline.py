@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.llm.bpe import encode
-from mise.llm.common import ship_package, written
+from mise.llm.common import prepare_workers, written
 from mise.llm.decontaminate import benchmark_overlaps
 from mise.llm.language import fit_languages, identify_language
 from mise.llm.quality import quality_report
@@ -27,14 +27,14 @@ def _keep(docs: DataFrame, test: Column) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, among them null and letterless texts."""
-    ship_package(spark)
+    prepare_workers(spark)
     model = fit_languages(docs.select("text", "lang"))
     return _keep(docs, ~identify_language(F.col("text"), model)["rejected"])
 
 
 def keep_clean_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines from texts, and documents that fail or lose too much."""
-    ship_package(spark)
+    prepare_workers(spark)
     name = "_report"
     while name in docs.columns:
         name += "_"
@@ -50,7 +50,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without an id can't be named as a copy and stay.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     copies = (near_duplicates(docs.select("doc_id", "text"))
               .where("doc_id <> component_id").select("doc_id"))
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
@@ -58,14 +58,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark table."""
-    ship_package(spark)
+    prepare_workers(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return _keep(docs, F.size(benchmark_overlaps(F.col("text"), benchmark)) == 0)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document: doc_id, n_tokens, ids."""
-    ship_package(spark)
+    prepare_workers(spark)
     return encode(docs.select("doc_id", "text")).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
 

@@ -15,6 +15,10 @@ import mise
 from mise.session import new_work_dir
 
 
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+                "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+
 def words_of(text: str | None) -> list[bytes]:
     """The UTF-8 words between ASCII white space (space, tab, LF, VT, FF, CR)."""
     return text.encode("utf-8", "surrogatepass").split() if text else []
@@ -46,11 +50,15 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the Python workers once per application.
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep the batches of Python workers small and send them this package.
 
-    They run its functions, and may not find it installed or on their path.
+    Batches of long texts would otherwise fill an executor's memory. The
+    package is sent once per application, as workers may not find it
+    installed or on their path.
     """
+    for key, value in BATCH_LIMITS.items():
+        spark.conf.set(key, value)
     context = spark.sparkContext
     if getattr(context, "_mise_shipped", False):
         return

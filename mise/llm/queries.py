@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.llm.bpe import decode, encode
-from mise.llm.common import ship_package
+from mise.llm.common import prepare_workers
 from mise.llm.decontaminate import benchmark_overlaps
 from mise.llm.hmm import score_texts
 from mise.llm.language import fit_languages, identify_language
@@ -21,7 +21,7 @@ from mise.llm.warc import PAGE_ID, read_warc, write_warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

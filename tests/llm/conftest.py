@@ -1,11 +1,11 @@
 import pytest
 
-from mise.llm.common import ship_package
+from mise.llm.common import prepare_workers
 
 
 @pytest.fixture(autouse=True)
 def package_on_workers(spark):
-    ship_package(spark)
+    prepare_workers(spark)
 
 
 @pytest.fixture()
