@@ -10,7 +10,6 @@ checkpoint for each block with its place, its sizes and a checksum.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 import zlib
 from array import array
@@ -35,7 +34,7 @@ LOW = np.uint64(1 << 31)     # states stay in [2^31, 2^63)
 STATES = 1024
 BLOCK_TOKENS = 1 << 19
 FILE_TOKENS = 1 << 25
-KNOWN_PIECES = 1_500_000    # about 400 MB in a worker process
+KNOWN_PIECES = 1_000_000    # about 400 MB in a worker process, with their words
 _WORD = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
@@ -136,14 +135,31 @@ def read_table(file: pa.NativeFile, footer: dict) -> tuple[Table, np.ndarray]:
     return table, np.repeat(np.arange(len(table.tokens)), table.shares.astype(np.int64))
 
 
+class _Words(dict):
+    """Ids of pre-tokens as bytes, computed once while they are few enough."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenize = tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= KNOWN_PIECES:
+            self.clear()
+        self[word] = found = array("I", [t.id for t in self.tokenize(word)]).tobytes()
+        return found
+
+
 @cache
 def _pieces(path: str) -> Pieces:
-    """The tokenizer of a file with its known pieces, once per worker process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    """The byte-level BPE tokenizer of a file with what it knows, once per worker process.
+
+    Special tokens in a text are ordinary text.
+    """
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return Pieces(lambda text: array(
-        "I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes(), KNOWN_PIECES)
+    if tokenizer.normalizer is not None:
+        raise ValueError("tokenizers that change the text first can't be used piece by piece")
+    split, known = tokenizer.pre_tokenizer.pre_tokenize_str, _Words(tokenizer)
+    return Pieces(lambda text: b"".join([known[word] for word, _ in split(text)]), KNOWN_PIECES)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int,
