@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mise.functions.headers import retry_count, retry_headers
+from mise.functions.numbers import LONG_MAX
+from mise.functions.uuids import canonical_uuid
+from mise.operators.events import decode_like_events
 
 MAX_RETRIES = 3
 DLQ_SUFFIX = ".dlq"
@@ -111,16 +114,40 @@ def release_records(released: DataFrame, as_of: dt.datetime) -> DataFrame:
     return released.select(*SOURCE_KEY, F.lit(as_of).alias("released_at"))
 
 
+def recover_likes(failed: DataFrame) -> DataFrame:
+    """Retry every like message still waiting with the like handler.
+
+    The earliest failure of a message decides (ties: fewest retries, then the
+    smallest value). Messages below the retry limit are handled once more and
+    either count for their recipe or, as malformed ones never succeed, end as
+    dead letters. Keeps key and value for publishing.
+    """
+    counted = failed.select(*SOURCE_KEY, "failed_at", retry_count(F.col("headers")).alias("n"),
+                            "value", "key", "released_at")
+    waiting = counted.groupBy(*SOURCE_KEY).agg(
+        F.min(F.struct("failed_at", "n", "value", "key")).alias("first"),
+        F.max(F.col("released_at").isNotNull()).alias("released")).where("NOT released")
+    handled = decode_like_events(waiting.select(*SOURCE_KEY, "first.n", "first.value", "first.key"))
+    recipe = canonical_uuid(F.col("recipe_id"))
+    success = (F.col("n") < MAX_RETRIES) & ~F.col("error") & recipe.isNotNull()
+    return handled.select(
+        *SOURCE_KEY, F.when(success, "counted").otherwise("dead_letter").alias("outcome"),
+        F.when(success, F.col("n") + 1).otherwise(F.greatest("n", F.lit(MAX_RETRIES)))
+        .cast("bigint").alias("retry_count"),
+        F.when(success, recipe).alias("recipe_id"), "key", "value")
+
+
 def settle_failures(failed: DataFrame) -> DataFrame:
     """Where each failed message ends when every retry fails again.
 
     Starting from n, the message is re-published with n+1, n+2, ... up to 3,
     then dead-lettered. The delays sum to 2^4 - 2^max(n+1, 0) seconds, since
-    each re-publication with count c waits 2^c seconds (0 for c < 0).
+    each re-publication with count c waits 2^c seconds (0 for c < 0). More
+    retries than a long can hold are given as the largest long.
     """
     first = first_failures(failed).withColumn("n", retry_count(F.col("headers")))
     retries = F.when(F.col("n") >= MAX_RETRIES, F.lit(0).cast("bigint")).otherwise(
-        F.try_subtract(F.lit(MAX_RETRIES).cast("bigint"), F.col("n")))
+        F.coalesce(F.try_subtract(F.lit(MAX_RETRIES).cast("bigint"), F.col("n")), F.lit(LONG_MAX)))
     total_delay = F.when(F.col("n") >= MAX_RETRIES, F.lit(0).cast("bigint")).otherwise(
         backoff_seconds(F.lit(MAX_RETRIES + 1)) - backoff_seconds(
             F.greatest(F.col("n") + 1, F.lit(0))))

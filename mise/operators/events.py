@@ -22,9 +22,9 @@ VERSIONED_TOPIC = "recipe-events-v1"
 MAX_RETRIES = 3
 
 # RFC 3339 date-time: date, 'T', time with optional fraction, then 'Z' or a
-# numeric offset; the letters may be lower case.
-RFC3339 = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-           r"([Zz]|[+-][0-9]{2}:[0-9]{2})\z")
+# numeric offset below 24 hours; the letters may be lower case.
+RFC3339 = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)"
+           r"(?:[Zz]|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))\z")
 
 
 def decode_like_events(messages: DataFrame) -> DataFrame:
@@ -51,8 +51,17 @@ def decode_like_events(messages: DataFrame) -> DataFrame:
 
 
 def _rfc3339_instant(text: Column) -> Column:
-    normalized = F.upper(text)
-    return F.when(text.rlike(RFC3339), normalized.try_cast("timestamp"))
+    """The instant of an RFC 3339 text, else NULL.
+
+    The offset is subtracted here, as a cast takes 18 hours at most.
+    """
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, RFC3339, i)
+
+    local = F.concat(F.upper(part(1)), F.lit("Z")).try_cast("timestamp")
+    minutes = F.coalesce(part(3).try_cast("int") * 60 + part(4).try_cast("int"), F.lit(0))
+    return F.when(text.rlike(RFC3339), F.timestamp_add(
+        "MINUTE", F.when(part(2) == "-", minutes).otherwise(-minutes), local))
 
 
 def decode_versioned_events(messages: DataFrame) -> DataFrame:

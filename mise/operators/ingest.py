@@ -262,8 +262,21 @@ def created_requests(classified: DataFrame) -> DataFrame:
 
 
 def amount_decimal(amount: Column) -> Column:
-    """Shortest decimal that reads back as the double, rounded half up to 18 places."""
-    return amount.cast("string").try_cast(AMOUNT)
+    """Shortest decimal that reads back as the double, rounded half up to 18 places.
+
+    A double's text can carry surplus digits from 1e16 on. There it is a whole
+    number, and the coarsest rounding that reads back as the same value is
+    taken. Amounts from 1e20 don't fit and give NULL.
+    """
+    high = F.floor(F.abs(amount) / 2.0 ** 32)
+    low = F.abs(amount) - high.cast("double") * 2.0 ** 32
+    exact = (high.try_cast("decimal(20,0)") * F.lit(2 ** 32).cast("decimal(10,0)")
+             + low.try_cast("decimal(10,0)"))
+    rounded = [F.round(exact, -zeros) for zeros in (5, 4, 3, 2, 1, 0)]
+    whole = F.coalesce(*[F.when(r.cast("double") == F.abs(amount), r) for r in rounded])
+    signed = F.when(amount < 0, -whole).otherwise(whole)
+    return F.when(F.abs(amount).between(1e16, 1e20), signed.try_cast(AMOUNT)).otherwise(
+        amount.cast("string").try_cast(AMOUNT))
 
 
 def created_elements(classified: DataFrame) -> DataFrame:

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mise.functions.fence import materialize
 from mise.functions.headers import retry_headers
 from mise.operators import delivery
+from mise.operators.popularity import merge_popularity, recipe_popularity
 from mise.plans.sql_text import retry_count
 from mise.session import configure, target_dir
-from mise.sources.tables import path_exists, read_path, read_table, write_table
+from mise.sources.tables import (current_table, finished_versions, path_exists, read_path,
+                                 read_table, reserve_version, write_next_version, write_table)
 from mise.sources.topics import write_topics
 
 RELEASE_AS_OF = dt.datetime(2026, 6, 20, tzinfo=dt.timezone.utc)
@@ -90,6 +93,45 @@ def release_due_retries(spark: SparkSession, data_dir: str,
                                f"{work}/release_log", f"{work}/runs/{uuid.uuid4().hex}")
 
 
+RECOVERED_SCHEMA = T.StructType([
+    *RELEASE_LOG_SCHEMA.fields[:3],
+    T.StructField("outcome", T.StringType()),
+    T.StructField("retry_count", T.LongType()),
+    T.StructField("recipe_id", T.StringType()),
+])
+
+
+def recover_failed_likes(spark: SparkSession, data_dir: str,
+                         target: str | None = None) -> DataFrame:
+    """Work off the like messages still waiting after a failure.
+
+    Those that the handler accepts are added to the popularity totals, the
+    rest goes to the dead-letter topics. What was settled is written beside
+    the version of the totals that counts it, and is valid only once that
+    version is complete: a run that stopped half-way is done again as a
+    whole (its dead letters may then be published twice), a finished one
+    leaves nothing for the next.
+    """
+    target = target_dir(spark, target, "recovery")
+    waiting = delivery.recover_likes(_failed(spark, data_dir))
+    done = [f"{target}/settled_likes/version={n}"
+            for n in finished_versions(spark, target, "recipe_popularity")]
+    done = [path for path in done if path_exists(spark, path)]
+    if done:
+        waiting = waiting.join(spark.read.schema(RECOVERED_SCHEMA).parquet(*done),
+                               list(delivery.SOURCE_KEY), "left_anti")
+    settled = materialize(waiting)
+    totals = current_table(spark, data_dir, "recipe_popularity", target)
+    number = reserve_version(spark, target, "recipe_popularity")
+    log = f"{target}/settled_likes/version={number}"
+    write_table(settled.drop("key", "value"), log)
+    write_topics(settled.where("outcome = 'dead_letter'").select(
+        F.concat("source_topic", F.lit(delivery.DLQ_SUFFIX)).alias("topic"), "key", "value",
+        retry_headers(F.col("retry_count")).alias("headers")), f"{target}/topics")
+    counts = recipe_popularity(settled.where("outcome = 'counted'"))
+    write_next_version(merge_popularity(totals, counts), target, "recipe_popularity", number)
+    return read_path(spark, log, RECOVERED_SCHEMA)
+
 
 def settle_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.settle_failures(_failed(spark, data_dir))

@@ -87,22 +87,34 @@ def current_table(spark: SparkSession, root: str, name: str, target: str | None)
             else read_table(spark, root, name))
 
 
-def write_next_version(df: DataFrame, target: str, name: str) -> DataFrame:
-    """Write a table's next version under ``target`` and read it back.
-
-    Earlier versions stay. One writer at a time: a number that another write
-    took, finished or not, raises an error.
-    """
-    spark = df.sparkSession
+def reserve_version(spark: SparkSession, target: str, name: str) -> int:
+    """Take the next version number of a table by making its empty folder."""
     versions = _versions(spark, target, name)
     number = versions[-1][0] + 1 if versions else 1
     while path_exists(spark, f"{target}/{name}/version={number}"):
         number += 1  # left by a write that didn't finish
-    path = f"{target}/{name}/version={number}"
-    write_table(df, path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/{name}/version={number}")
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return number
+
+
+def write_next_version(df: DataFrame, target: str, name: str,
+                       number: int | None = None) -> DataFrame:
+    """Write a table's next version under ``target`` and read it back.
+
+    ``number`` is a version reserved before. Earlier versions stay; a version
+    whose write didn't finish is never read. One writer at a time.
+    """
+    spark = df.sparkSession
+    path = f"{target}/{name}/version={number or reserve_version(spark, target, name)}"
+    append_table(df, path)
     return read_path(spark, path, TABLES[name])
 
 
+def finished_versions(spark: SparkSession, target: str, name: str) -> list[int]:
+    return [number for number, _ in _versions(spark, target, name)]
+
+
 def with_appended(spark: SparkSession, root: str, name: str, target: str | None) -> DataFrame:
     """The stored table and the rows that earlier runs appended under ``target``."""
     stored = read_table(spark, root, name)

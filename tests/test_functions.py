@@ -1,7 +1,9 @@
 """Column rules checked on generated values against brute-force statements."""
 
 import datetime as dt
+import random
 import re
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,8 @@ import brute_force as ref
 from mise.functions.numbers import lenient_long
 from mise.functions.patterns import like_pattern
 from mise.functions.uuids import canonical_uuid, is_lower_uuid
+from mise.operators.events import decode_versioned_events
+from mise.operators.ingest import amount_decimal
 from mise.plans.streams import rfc3339_utc
 
 SETTINGS = settings(max_examples=4, deadline=None)
@@ -93,3 +97,24 @@ def test_rfc3339_text(spark, times):
         if t.microsecond:
             text += ("." + f"{t.microsecond:06d}").rstrip("0")
         assert got[i] == text + "Z"
+
+
+def test_large_amounts_are_the_shortest_decimals(spark):
+    draw = random.Random(7)
+    values = [10 ** draw.uniform(14, 19.9) for _ in range(4000)] + [1e16, 4.15784968388253e16, 0.1, -3e17]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select(
+        "v", amount_decimal(F.col("v")).alias("d")).collect()
+    assert [r for r in rows if r.d != Decimal(repr(r.v))] == []
+
+
+def test_event_times_take_any_offset_below_a_day(spark):
+    # Made-up events.
+    times = {"2026-01-02T03:04:05+18:30": dt.datetime(2026, 1, 1, 8, 34, 5),
+             "2026-01-02t03:04:05.5-23:59": dt.datetime(2026, 1, 3, 3, 3, 5, 500000),
+             "2026-01-02T03:04:05+24:00": None, "2026-01-02T03:04:05+01:60": None,
+             "2026-01-02T03:04:05z": dt.datetime(2026, 1, 2, 3, 4, 5)}
+    rows = spark.createDataFrame([(t, f'{{"timestamp":"{t}"}}'.encode()) for t in times],
+                                 "t string, value binary")
+    got = {r.t: r.s for r in decode_versioned_events(rows).select(
+        "t", F.col("event_time").cast("string").alias("s")).collect()}
+    assert {t: s and dt.datetime.fromisoformat(s) for t, s in got.items()} == times

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle import same_rows
-from mise.plans import activity, catalog, delivery, engagement, integrity, streams
+from mise.plans import activity, catalog, delivery, engagement, integrity, reports, streams
 
 CASES = [
     (catalog.table_scan, catalog.RECIPES_TABLE_SQL),
@@ -38,6 +38,9 @@ CASES = [
     (streams.topic_sink, streams.PUBLISHED_ENVELOPES_SQL),
     (streams.table_append, streams.APPENDED_INTERACTIONS_SQL),
     (streams.search_result_export, streams.EXPORTED_SEARCH_SQL),
+    (reports.author_report, reports.AUTHOR_FIGURES_SQL),
+    (reports.reconcile_popularity, reports.LOST_LIKE_EVENTS_SQL),
+    (reports.recipes_by_ingredients, reports.PANTRY_RECIPES_SQL),
 ]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mise import schemas
 from mise.operators import events, recommend
-from mise.plans import delivery, engagement, ingest
+from mise.plans import delivery, engagement, ingest, live
 from mise.sources.tables import current_table, read_table
 
 
@@ -94,3 +94,27 @@ def test_likes_by_user_are_numbered_newest_first(spark, small_dir):
     sizes = got.groupBy("user_id").agg(F.max("position").alias("n"), F.count("*").alias("m"))
     assert sizes.where("n <> m").count() == 0
     assert got.count() == likes.join(users, likes.user_id == users.id, "left_semi").count()
+
+
+def test_recovered_likes_count_once(spark, medium_dir, work_dir):
+    stored = read_table(spark, medium_dir, "recipe_popularity").agg(F.sum("like_count")).first()[0]
+    found = {r.outcome: r["count"] for r in delivery.recover_failed_likes(
+        spark, medium_dir, work_dir).groupBy("outcome").count().collect()}
+    assert found["counted"] > 0 and found["dead_letter"] > 0
+    assert delivery.recover_failed_likes(spark, medium_dir, work_dir).count() == 0
+    totals = current_table(spark, medium_dir, "recipe_popularity", work_dir)
+    assert totals.agg(F.sum("like_count")).first()[0] == stored + found["counted"]
+    letters = spark.read.parquet(f"{work_dir}/topics")
+    assert letters.count() == found["dead_letter"]
+    assert all(r.topic.endswith(".dlq") for r in letters.select("topic").distinct().collect())
+
+
+def test_live_catalog_rounds_end_like_one_round(spark, small_dir, work_dir):
+    rounds = [tuple(r) for r in live.update_live_catalog(spark, small_dir, work_dir).collect()]
+    assert [r[0] for r in rounds] == [1, 2, 3] and rounds[0] != rounds[2]
+    again = live.update_live_catalog(spark, small_dir, work_dir).collect()
+    assert [tuple(r) for r in again] == rounds
+    whole = live.update_live_catalog(spark, small_dir, ends=()).collect()
+    assert [tuple(r)[1:] for r in whole] == [rounds[2][1:]]
+    created = ingest.ingest_recipes(spark, small_dir).where("outcome = 'created'").count()
+    assert rounds[2][1] == read_table(spark, small_dir, "recipes").count() + created
