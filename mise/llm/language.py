@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mise.llm.common import values
@@ -32,23 +32,28 @@ def fit_languages(labelled: DataFrame, documents: int = 600, excerpt_chars: int
                   dictionary_bytes: int = 65536) -> LanguageModel:
     """Build one dictionary per value of ``lang`` from ``labelled`` (text, lang).
 
-    The model is fitted on a bounded sample: per language, the
-    ``documents`` texts with the smallest hash, ``excerpt_chars`` of each at
-    most. Lines that occur more than once in the sample (notices, passages
-    shared between languages) are left out, and each document gives a short
-    piece, so that no single text fills a dictionary. Rows with null or
-    empty text or null lang teach nothing; no rows give a model that knows
-    no language.
+    The model is fitted on a bounded sample: per language, about the
+    ``documents`` different texts with the smallest hashes, ``excerpt_chars``
+    of each at most. Counts of different texts set how small a hash must be,
+    so tasks pass on sampled texts only and no language meets in one task.
+    Lines that occur more than once in the sample (notices, passages shared
+    between languages) are left out, and each document gives a short piece,
+    so that no single text fills a dictionary. Rows with null or empty text
+    or null lang teach nothing; no rows give a model that knows no language.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
-    sample = (labelled.where("lang IS NOT NULL AND text <> ''")
-              .select("lang", F.xxhash64("text").alias("order"),
-                      F.substring("text", 1, excerpt_chars).alias("text"))
-              .withColumn("rank", rank).where(F.col("rank") <= documents)
-              .select("lang", "rank", "text").collect())
+    hashed = labelled.where("lang IS NOT NULL AND text <> ''").select(
+        "lang", F.xxhash64("text").alias("order"), "text")
+    limits = [(r.lang, min(2**64 - 1, 2**64 * documents // max(1, r.texts)) - 2**63)
+              for r in hashed.groupBy("lang").agg(
+                  F.approx_count_distinct("order").alias("texts")).collect()]
+    if not limits:
+        return LanguageModel((), ())
+    highest = F.create_map(*[F.lit(x) for pair in limits for x in pair])[F.col("lang")]
+    sample = (hashed.where(F.col("order") <= highest).groupBy("lang", "order")
+              .agg(F.min(F.substring("text", 1, excerpt_chars)).alias("text")).collect())
     lines = Counter(line for row in sample for line in set(row.text.split("\n")))
     pieces = defaultdict(list)
-    for row in sorted(sample, key=lambda r: (r.lang, r.rank)):
+    for row in sorted(sample, key=lambda r: (r.lang, r.order)):
         own = "\n".join(x for x in row.text.split("\n") if lines[x] == 1)
         pieces[row.lang].append(own.encode())
     model = {}
