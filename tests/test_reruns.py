@@ -1,5 +1,6 @@
 """Jobs that write tables build on what earlier runs left under the same target."""
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mise import schemas
 from mise.operators import events, recommend
-from mise.plans import delivery, engagement, ingest, live
+from mise.plans import delivery, engagement, ingest, live, streams
 from mise.sources.tables import current_table, read_table
 
 
@@ -118,3 +119,15 @@ def test_live_catalog_rounds_end_like_one_round(spark, small_dir, work_dir):
     assert [tuple(r)[1:] for r in whole] == [rounds[2][1:]]
     created = ingest.ingest_recipes(spark, small_dir).where("outcome = 'created'").count()
     assert rounds[2][1] == read_table(spark, small_dir, "recipes").count() + created
+
+
+def test_waiting_retries_are_released_once_when_due(spark, medium_dir, work_dir):
+    routed = streams.stream_route_failures(spark, medium_dir).where("topic = 'recipe-likes'")
+    times = sorted(r.due_at for r in routed.select("due_at").collect())
+    middle = times[len(times) // 2].astimezone(dt.timezone.utc)
+    for until in (middle, middle, streams.RELEASE_UNTIL):
+        got = streams.stream_release_retries(spark, medium_dir, until, work_dir)
+        due = routed.where(F.col("due_at") <= F.lit(until)).select(*got.columns)
+        assert got.count() == due.count() > 0
+        assert got.exceptAll(due).count() == 0
+        assert spark.read.parquet(f"{work_dir}/topics").count() == due.count()
