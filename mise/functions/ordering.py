@@ -55,17 +55,13 @@ _WIDTHS = {T.StringType: 20, T.LongType: 8, T.IntegerType: 4, T.DoubleType: 8,
            T.TimestampType: 8, T.BooleanType: 1, T.BinaryType: 100}
 
 
-def measured_size(df: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``df`` once and return it with its size: row count times row width.
+def counted_size(df: DataFrame) -> int:
+    """Row count times row width, for inputs whose size the optimizer can't estimate.
 
-    For inputs whose size the optimizer cannot estimate, such as one row per
-    (request, matching recipe). The width sums Spark's default sizes of
-    the schema's columns.
+    An example is one row per (request, matching recipe). The width sums
+    Spark's default sizes of the schema's columns.
     """
-    checkpoint_root(df.sparkSession)
-    written = df.checkpoint(eager=True)
-    width = sum(_WIDTHS.get(type(f.dataType), 16) for f in df.schema.fields) + 8
-    return written, written.count() * width
+    return df.count() * (8 + sum(_WIDTHS.get(type(f.dataType), 16) for f in df.schema.fields))
 
 
 def newest_first_order() -> tuple[Column, Column]:
@@ -74,26 +70,21 @@ def newest_first_order() -> tuple[Column, Column]:
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
-                   group_cols: Sequence[str] = (), sort_output: bool = True,
-                   measure: bool = False) -> DataFrame:
+                   group_cols: Sequence[str] = (), measure: bool = False) -> DataFrame:
     """Add ``name``: the 1-based place of each row within its group.
 
     ``order`` must be a total order within each group (end with a unique
-    key), so that the positions are deterministic. With ``sort_output`` the
-    result is sorted by the group columns and then ``order``; without groups
-    the join keeps the sorted partitions, so that sort needs no new shuffle.
-    Runs one job to write the sorted rows to the checkpoint folder. With
-    ``measure`` the input is first written and counted, and the range
+    key), so that the positions are deterministic. Without groups the result
+    is sorted: the written partitions are in order and only get the broadcast
+    offsets added. Runs one job to write the sorted rows to the checkpoint
+    folder. With ``measure`` the input is counted first, and the range
     partitions are sized from its real size instead of the estimate.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     group_cols = list(group_cols)
     keys = [F.asc_nulls_first(c) for c in group_cols] + list(order)
-    size = None
-    if measure:
-        df, size = measured_size(df)
-    partitions = range_partitions(df, size)
+    partitions = range_partitions(df, counted_size(df) if measure else None)
     tagged = (df.repartitionByRange(partitions, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id())
@@ -117,6 +108,5 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
 
     joined = tagged.join(offsets, on=["_part", *group_cols], how="inner")
     position = F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(1)
-    result = (joined.withColumn(name, position.cast("bigint"))
-              .drop("_mid", "_part", "_local", "_first", "_offset"))
-    return result.orderBy(*keys) if sort_output else result
+    return (joined.withColumn(name, position.cast("bigint"))
+            .drop("_mid", "_part", "_local", "_first", "_offset"))

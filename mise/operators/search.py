@@ -7,6 +7,8 @@ title filter is a case-insensitive contains-pattern (see
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,8 +91,7 @@ def _param_condition(term: str, max_budget: int, max_prep_time: int) -> Column:
 PARAM_COLUMNS = ("term", "max_budget", "max_prep_time")
 
 # Distinct parameter sets answered in one scan of the recipes. Each set
-# becomes one literal predicate of the scan; more sets are split into hash
-# buckets of about this many, each answered by its own scan.
+# becomes one literal predicate of the scan; more sets take further scans.
 PARAMS_PER_SCAN = 256
 
 
@@ -111,21 +112,14 @@ def _param_struct(term: str, max_budget: int, max_prep_time: int) -> Column:
 def match_param_sets(recipes: DataFrame, sets: DataFrame) -> DataFrame:
     """(term, max_budget, max_prep_time, id, title, created_at) for every match.
 
-    The parameter sets of a search log are few and repeat; their count is
-    read first, and they are read to the driver in hash buckets of about
-    ``PARAMS_PER_SCAN`` sets. Each set is compiled into a literal predicate,
-    so every pattern is compiled once per task rather than once per
-    (request, recipe) pair, and a bucket is answered by one scan.
+    The distinct parameter sets of a search log are few, since searches
+    repeat. They are read to the driver once, ``PARAMS_PER_SCAN`` at a time.
+    Each set is compiled into a literal predicate, so every pattern is
+    compiled once per task rather than once per (request, recipe) pair.
     """
-    count = sets.count()
-    buckets = max(1, -(-count // PARAMS_PER_SCAN))
-    bucket = F.pmod(F.xxhash64(*PARAM_COLUMNS), F.lit(buckets))
     slim = recipes.select("id", "title", "created_at", "budget_tier", "prep_time_min")
     parts = []
-    for b in range(buckets):
-        chunk = sets.filter(bucket == b).collect()
-        if not chunk:
-            continue
+    for chunk in batched(sets.toLocalIterator(), PARAMS_PER_SCAN):
         hits = F.array(*[
             F.when(_param_condition(r["term"], r["max_budget"], r["max_prep_time"]),
                    _param_struct(r["term"], r["max_budget"], r["max_prep_time"]))
@@ -156,12 +150,12 @@ def search_batch(requests: DataFrame, recipes: DataFrame) -> DataFrame:
 
     Requests with equal parameters share one answer: recipes are matched and
     ranked once per distinct parameter set, then joined back to each seq.
-    The matches are written and counted before ranking, since one recipe may
-    match many parameter sets and the optimizer cannot estimate that.
+    The matches are counted before ranking, since one recipe may match many
+    parameter sets and the optimizer cannot estimate that.
     """
     keyed, sets = _requests_with_params(requests)
     ranked = with_positions(match_param_sets(recipes, sets), newest_first_order(), name="rank",
-                            group_cols=list(PARAM_COLUMNS), sort_output=False, measure=True)
+                            group_cols=list(PARAM_COLUMNS), measure=True)
     return (keyed.join(ranked, on=list(PARAM_COLUMNS), how="inner")
             .select("seq", "id", "title", "created_at", "rank"))
 

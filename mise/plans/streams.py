@@ -121,13 +121,17 @@ def table_append(spark: SparkSession, data_dir: str,
 
 
 def stream_like_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store new likes and emit like events; return the likes table after the stream."""
     configure(spark)
     work = new_work_dir(spark, "like-ingest")
-    base = read_table(spark, data_dir, "recipe_likes")
     source = table_path(data_dir, "like_requests")
-    _twice(lambda: like_stream.start_like_ingest(
-        spark, source, base, f"{work}/out", f"{work}/checkpoint"))
-    return like_stream.stored_likes(spark, f"{work}/out")
+    _twice(lambda: like_stream.start_new_likes(
+        spark, source, table_path(data_dir, "recipe_likes"), f"{work}/out",
+        f"{work}/checkpoint-likes"))
+    _twice(lambda: like_stream.start_like_events(
+        spark, source, f"{work}/out", f"{work}/checkpoint-events"))
+    return like_stream.stored_likes(spark, read_table(spark, data_dir, "recipe_likes"),
+                                    f"{work}/out")
 
 
 def stream_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,25 +20,15 @@ def read_table(spark: SparkSession, root: str, name: str,
     return spark.read.schema(schema or TABLES[name]).parquet(table_path(root, name))
 
 
-# Inputs estimated below this size are decoded where they are read.
-SPREAD_MIN_BYTES = 1024 * 1024
-
-
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows over at least ``partitions`` tasks when the scan yields fewer.
 
     JSON decoding costs CPU per row. A large input already arrives in many
-    splits and is left as it is; a mid-sized one in a few files or row groups
-    would be decoded by one or two tasks, so it is dealt round-robin over the
-    cores first. A tiny one is not worth the extra shuffle.
+    splits and is left as it is; one in a few files or row groups would be
+    decoded by one or two tasks, so it is dealt round-robin over the cores.
     """
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(target)
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
 
 
 def read_path(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -1,45 +1,24 @@
-"""Like ingest as a stream: validate, store new pairs once, emit every event.
+"""Like ingest as two streams over the request log: new likes, and like events.
 
-Stored likes are laid out in hash buckets of (user_id, recipe_id), so that
-a micro-batch checks its pairs against the buckets they fall in and not the
-whole table. Layout under ``out_root``:
-
-- ``base/bucket=K``: the stored likes at stream start, written once;
-- ``likes/batch_id=B/bucket=K``: pairs first stored by micro-batch B;
-- ``events/batch_id=B``: like event messages emitted by micro-batch B.
-
-The stored likes after the stream are ``base`` plus every ``likes`` batch.
-A micro-batch anti-joins its pairs only against the base and the batches
-before it, so a replay decides exactly as the first run did.
+Which pairs are stored is kept as keyed state. The stored likes table is a
+second input of the stream: its first micro-batch reads the table once, and
+later ones look up only the pairs they hold. The likes table after the
+stream is the stored one plus every row under ``<out_root>/likes``; events
+go to ``<out_root>/events``.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mise import schemas
 from mise.operators import likes
-from mise.sources.tables import path_exists
-from mise.streaming.common import (BATCH_COLUMN, attempt_folder, configure_streaming,
-                                   read_batches, read_log_stream,
-                                   write_batch)
-
-BASE = "base"
-NEW_LIKES = "likes"
-EVENTS = "events"
-BUCKET = "bucket"
-# Hash buckets of the stored likes: a micro-batch reads at most the buckets
-# its own pairs fall in. A new output folder gets a power of two between the
-# bounds, about one bucket per BUCKET_BYTES of stored likes; the count is
-# recorded there and kept across restarts.
-NUM_BUCKETS = 64
-MAX_BUCKETS = 8192
-BUCKET_BYTES = 128 * 1024 * 1024
-LAYOUT = "_layout"
+from mise.sources.tables import read_path
+from mise.streaming.common import (BATCH_COLUMN, configure_streaming, read_batches,
+                                   read_log_stream, write_batch)
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -48,96 +27,62 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
     T.StructField("retry_count", T.IntegerType()),
 ])
-BUCKETED_LIKES = T.StructType(list(schemas.RECIPE_LIKES.fields)
-                              + [T.StructField(BUCKET, T.IntegerType())])
-
-
-def pair_bucket(user_id: Column, recipe_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(user_id, recipe_id), F.lit(buckets)).cast("int")
-
-
-def buckets_for(likes_table: DataFrame) -> int:
-    """Bucket count for a likes table of the optimizer's estimated size."""
-    size = int(str(likes_table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    count = NUM_BUCKETS
-    while count < MAX_BUCKETS and count * BUCKET_BYTES < size:
-        count *= 2
-    return count
-
-
-def bucket_count(spark: SparkSession, out_root: str, wanted: int | None) -> int:
-    """The bucket count of an output folder, recorded on first use."""
-    path = f"{out_root}/{LAYOUT}"
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return int(spark.read.schema("buckets int").json(path).first()["buckets"])
-    count = wanted or NUM_BUCKETS
-    spark.createDataFrame([(count,)], "buckets int").coalesce(1).write.json(path)
-    return count
-
 
-def write_base(base_likes: DataFrame, out_root: str, buckets: int) -> None:
-    """Lay the stored likes out in buckets, once per output folder."""
-    path = f"{out_root}/{BASE}"
-    if path_exists(base_likes.sparkSession, f"{path}/_SUCCESS"):
-        return
-    bucketed = base_likes.select(
-        *schemas.RECIPE_LIKES.fieldNames(),
-        pair_bucket(F.col("user_id"), F.col("recipe_id"), buckets).alias(BUCKET))
-    _write_buckets(bucketed, path)
 
+def liked_pairs(stored: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every (user_id, recipe_id) seen so far, and whether this micro-batch brought it.
+
+    ``stored`` and ``requests`` are streams. A pair is new when it isn't
+    stored and the first micro-batch that held it is also the last. All rows
+    of a micro-batch carry its one start time, which a replay repeats.
+    Re-delivered requests change nothing, as only the lowest seq counts.
+    """
+    known = stored.select("user_id", "recipe_id", F.lit(None).cast("bigint").alias("seq"),
+                          "created_at", F.lit(True).alias("stored"))
+    asked = likes.validate_like_requests(requests).where("valid").select(
+        "user_id", "recipe_id", "seq", "received_at", F.lit(False))
+    seen = known.union(asked).withColumn("batch_time", F.current_timestamp())
+    return seen.groupBy("user_id", "recipe_id").agg(
+        F.min_by("created_at", "seq").alias("created_at"),
+        (~F.bool_or("stored") & (F.min("batch_time") == F.max("batch_time"))).alias("new"))
+
+
+def start_new_likes(spark: SparkSession, requests_path: str, likes_path: str, out_root: str,
+                    checkpoint: str, available_now: bool = True,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Store each valid pair once, with the time of its first request."""
+    configure_streaming(spark)
+    pairs = liked_pairs(
+        read_log_stream(spark, likes_path, schemas.RECIPE_LIKES),
+        read_log_stream(spark, requests_path, schemas.REQUEST_LOG, max_files_per_trigger))
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    """Write rows split by bucket; each bucket's rows are written by one task."""
-    df.repartition(F.col(BUCKET)).write.mode("append").partitionBy(BUCKET).parquet(path)
-
-
-def _likes_in_buckets(spark: SparkSession, out_root: str, buckets: list[int],
-                      before: int) -> DataFrame:
-    base = spark.read.schema(BUCKETED_LIKES).parquet(f"{out_root}/{BASE}")
-    added = read_batches(spark, f"{out_root}/{NEW_LIKES}", BUCKETED_LIKES, before)
-    return (base.unionByName(added.drop(BATCH_COLUMN)).filter(F.col(BUCKET).isin(buckets))
-            .select(*schemas.RECIPE_LIKES.fieldNames()))
-
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where("new").select(*schemas.RECIPE_LIKES.names), f"{out_root}/likes",
+                    batch_id)
 
-def stored_likes(spark: SparkSession, out_root: str) -> DataFrame:
-    """The likes table after the stream: the base plus every new pair."""
-    base = spark.read.schema(BUCKETED_LIKES).parquet(f"{out_root}/{BASE}")
-    added = read_batches(spark, f"{out_root}/{NEW_LIKES}", BUCKETED_LIKES).drop(BATCH_COLUMN)
-    return base.unionByName(added).select(*schemas.RECIPE_LIKES.fieldNames())
+    writer = (pairs.writeStream.outputMode("update").foreachBatch(append)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
-def start_like_ingest(spark: SparkSession, requests_path: str, base_likes: DataFrame,
-                      out_root: str, checkpoint: str, available_now: bool = True,
-                      max_files_per_trigger: int | None = None,
-                      buckets: int | None = None) -> StreamingQuery:
-    """Start the like ingest stream; ``buckets`` applies to a new output folder."""
+def start_like_events(spark: SparkSession, requests_path: str, out_root: str, checkpoint: str,
+                      available_now: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Emit one like event for every valid request, however often it is delivered."""
     configure_streaming(spark)
-    buckets = bucket_count(spark, out_root, buckets or buckets_for(base_likes))
-    write_base(base_likes, out_root, buckets)
-    requests = read_log_stream(spark, requests_path, schemas.REQUEST_LOG,
-                               max_files_per_trigger).dropDuplicates(["seq"])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        valid = likes.valid_likes(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(likes.like_events(valid), f"{out_root}/{EVENTS}", batch_id)
-            target = f"{out_root}/{NEW_LIKES}"
-            pairs = likes.first_requests(valid).withColumn(
-                BUCKET, pair_bucket(F.col("user_id"), F.col("recipe_id"), buckets))
-            touched = [r[BUCKET] for r in pairs.select(BUCKET).distinct().collect()]
-            earlier = _likes_in_buckets(spark, out_root, touched, before=batch_id)
-            new = pairs.join(earlier.select("user_id", "recipe_id"),
-                             on=["user_id", "recipe_id"], how="left_anti")
-            _write_buckets(new.select(*BUCKETED_LIKES.fieldNames()),
-                           attempt_folder(target, batch_id))
-        finally:
-            valid.unpersist()
-
-    writer = requests.writeStream.foreachBatch(process).option("checkpointLocation",
-                                                               checkpoint)
+    requests = read_log_stream(spark, requests_path, schemas.REQUEST_LOG, max_files_per_trigger)
+    writer = (likes.like_events(likes.valid_likes(requests)).writeStream.format("parquet")
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return writer.start(f"{out_root}/events")
+
+
+def stored_likes(spark: SparkSession, stored: DataFrame, out_root: str) -> DataFrame:
+    """The likes table after the stream: the stored rows plus every new pair."""
+    added = read_batches(spark, f"{out_root}/likes", schemas.RECIPE_LIKES).drop(BATCH_COLUMN)
+    return stored.unionByName(added)
 
 
 def emitted_events(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_batches(spark, f"{out_root}/{EVENTS}", EVENT_SCHEMA).drop(BATCH_COLUMN)
+    return read_path(spark, f"{out_root}/events", EVENT_SCHEMA)

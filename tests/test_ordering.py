@@ -23,13 +23,14 @@ def test_positions_match_a_window_over_many_partitions(spark):
     try:
         df = _rows(spark, 2000)
         got = with_positions(df, newest_first_order())
+        assert "rangepartitioning" not in got._jdf.queryExecution().executedPlan().toString()
         rows = got.collect()
         assert [r["position"] for r in rows] == list(range(1, 2001))
         w = Window.orderBy(*newest_first_order())
         expected = {r["id"]: r["p"] for r in df.select("id", F.row_number().over(w).alias("p")).collect()}
         assert {r["id"]: r["position"] for r in rows} == expected
 
-        grouped = with_positions(df, newest_first_order(), group_cols=["g"], sort_output=False)
+        grouped = with_positions(df, newest_first_order(), group_cols=["g"])
         wg = Window.partitionBy("g").orderBy(*newest_first_order())
         expected = {r["id"]: r["p"] for r in df.select("id", F.row_number().over(wg).alias("p")).collect()}
         assert {r["id"]: r["position"] for r in grouped.collect()} == expected

@@ -77,16 +77,19 @@ def test_like_stream_equals_batch(spark, medium, work_dir):
                    repeat_first_row_last=True)
     base = read_table(spark, medium, "recipe_likes")
     out, chk = f"{work_dir}/out", f"{work_dir}/chk"
-    _release(paths, 1)
-    run_available(like_stream.start_like_ingest(spark, src, base, out, chk))
-    _release(paths, 3)
-    run_available(like_stream.start_like_ingest(spark, src, base, out, chk,
-                                                max_files_per_trigger=1))
+    for upto in (1, 3):
+        _release(paths, upto)
+        found = run_available(like_stream.start_new_likes(
+            spark, src, table_path(medium, "recipe_likes"), out, chk, max_files_per_trigger=1))
+        run_available(like_stream.start_like_events(spark, src, out, f"{chk}-events",
+                                                    max_files_per_trigger=1))
+    # The stored likes were read in the first micro-batch only.
+    read = {s["description"]: s["numInputRows"] for s in found.lastProgress["sources"]}
+    assert [n for name, n in read.items() if "ecipe_likes.parquet" in name] == [0]
     requests = read_table(spark, medium, "like_requests")
     valid = likes.valid_likes(requests)
     expected = base.unionByName(likes.likes_to_insert(valid, base))
-    assert sorted(like_stream.stored_likes(spark, out).collect()) == sorted(expected.collect())
-    assert like_stream.bucket_count(spark, out, 999) == like_stream.NUM_BUCKETS
+    assert sorted(like_stream.stored_likes(spark, base, out).collect()) == sorted(expected.collect())
     emitted = like_stream.emitted_events(spark, out)
     assert sorted(emitted.collect()) == sorted(likes.like_events(valid).collect())
 
@@ -164,19 +167,22 @@ def test_first_restart_after_a_crash_repeats_nothing(spark, medium_dir, work_dir
         return chk, {
             "counts": lambda: popularity_stream.start_popularity_counts(
                 spark, table_path(medium_dir, "like_messages"), out, chk),
-            "likes": lambda: like_stream.start_like_ingest(
-                spark, table_path(medium_dir, "like_requests"), base, out, chk),
+            "likes": lambda: like_stream.start_new_likes(
+                spark, table_path(medium_dir, "like_requests"),
+                table_path(medium_dir, "recipe_likes"), out, chk),
+            "events": lambda: like_stream.start_like_events(
+                spark, table_path(medium_dir, "like_requests"), out, chk),
             "recipes": lambda: recipe_stream.start_recipe_ingest(
                 spark, table_path(medium_dir, "recipe_requests"), catalog, out, chk)}[name]
 
     def results():
         return [sorted(df.collect()) for df in (
             popularity_stream.current_popularity(spark, stored, f"{work_dir}/counts"),
-            like_stream.stored_likes(spark, f"{work_dir}/likes"),
-            like_stream.emitted_events(spark, f"{work_dir}/likes"),
+            like_stream.stored_likes(spark, base, f"{work_dir}/likes"),
+            like_stream.emitted_events(spark, f"{work_dir}/events"),
             recipe_stream.ingest_outcomes(spark, f"{work_dir}/recipes"))]
 
-    runs = [start(name) for name in ("counts", "likes", "recipes")]
+    runs = [start(name) for name in ("counts", "likes", "events", "recipes")]
     for _, run in runs:
         run_available(run())
     before = results()
