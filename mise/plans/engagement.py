@@ -10,8 +10,8 @@ from mise.operators import events, likes, lookups, popularity
 from mise.functions.headers import retry_count
 from mise.plans import sql_text
 from mise.session import configure, target_dir
-from mise.sources.tables import (append_table, current_table, read_table, spread,
-                                 with_appended, write_next_version)
+from mise.sources.tables import (append_rows, current_table, read_table, spread,
+                                 write_next_version)
 
 
 # Inputs whose rows are JSON-decoded; they are spread over the cores.
@@ -40,9 +40,9 @@ def like_insert_if_absent(spark: SparkSession, data_dir: str,
     Likes that earlier runs appended there count as stored.
     """
     valid = likes.valid_likes(_read(spark, data_dir, "like_requests"))
-    stored = with_appended(spark, data_dir, "recipe_likes", target)
+    stored = current_table(spark, data_dir, "recipe_likes", target)
     rows = materialize(likes.likes_to_insert(valid, stored))
-    append_table(rows, f"{target_dir(spark, target, 'likes')}/recipe_likes")
+    append_rows(rows, target_dir(spark, target, "likes"), "recipe_likes")
     return rows
 
 

@@ -11,8 +11,10 @@ from mise.functions.fence import materialize
 from mise.functions.uuids import canonical_uuid
 from mise.operators import ingest, lookups, search
 from mise.session import configure, new_work_dir, target_dir
-from mise.sources.tables import (append_table, current_table, read_path, read_table, spread,
-                                 with_appended, write_next_version, write_table)
+from mise.sources.tables import (append_rows, current_table, read_path, read_table, spread,
+                                 write_next_version, write_table)
+
+LINK_KEY = ["recipe_id", "ingredient_id"]
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +70,17 @@ def ingest_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_defaults(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recipe rows of created requests, appended to the recipes table under ``target``."""
     rows = materialize(ingest.apply_defaults(_classified(spark, data_dir)))
-    append_table(rows.drop("seq"), f"{target_dir(spark, target, 'recipes')}/recipes")
+    _append_new(spark, data_dir, target_dir(spark, target, "recipes"), "recipes", rows, ["id"])
     return rows
 
 
+def _append_new(spark: SparkSession, data_dir: str, target: str, name: str, rows: DataFrame,
+                key: list[str]) -> None:
+    """Append the rows whose key the table doesn't hold yet, so that a rerun adds nothing."""
+    known = current_table(spark, data_dir, name, target).select(*key)
+    append_rows(rows.join(known, key, "left_anti"), target, name)
+
+
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.created_elements(_classified(spark, data_dir))
 
@@ -92,10 +101,8 @@ def link_ingredients(spark: SparkSession, data_dir: str, target: str | None = No
     elements = materialize(_elements(spark, data_dir))
     rows = materialize(ingest.link_ingredients(elements,
                                                ingest.upsert_ingredients(elements, stored)))
-    known = with_appended(spark, data_dir, "recipe_ingredients", target)
-    append_table(rows.select("recipe_id", "ingredient_id", "amount", "unit").join(
-        known, ["recipe_id", "ingredient_id"], "left_anti"),
-                 f"{target_dir(spark, target, 'links')}/recipe_ingredients")
+    _append_new(spark, data_dir, target_dir(spark, target, "links"), "recipe_ingredients", rows,
+                LINK_KEY)
     return rows
 
 
@@ -104,49 +111,33 @@ def ingredient_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingredient_lookup(_elements(spark, data_dir), stored)
 
 
-def write_ingest(spark: SparkSession, result: ingest.IngestResult, target: str) -> dict:
-    """Write one ingest batch under ``target`` and return the folder of each table.
-
-    Bridge rows and new ingredients go first and recipes last, so that a
-    visible recipe is complete. The full ingredients table is a new version
-    folder; the stored one is never overwritten.
-    """
-    paths = {name: f"{target}/{name}" for name in
-             ("recipe_ingredients", "ingredients", "recipes", "outcomes")}
-    write_table(result.links, paths["recipe_ingredients"])
-    write_table(result.ingredients, paths["ingredients"])
-    write_table(result.recipes, paths["recipes"])
-    write_table(result.outcomes, paths["outcomes"])
-    return paths
-
-
-def ingest_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the request log into new table versions; return each request's outcome.
+def ingest_recipes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the request log into the tables under ``target``; return each request's outcome.
 
-    The decided requests (without their raw bodies) are persisted while the
-    four outputs are written, so every body is parsed once; the written
-    outcomes are read back.
+    Re-delivered copies are removed and the decided requests (without their
+    raw bodies) kept while the outputs are written, so every body is parsed
+    once. New ingredients and links are appended first and recipes last, so
+    that a visible recipe is complete. A rerun makes the same ids and appends
+    what is missing only.
     """
     configure(spark)
+    target = target_dir(spark, target, "ingest")
     requests = spread(read_table(spark, data_dir, "recipe_requests"))
-    stored = read_table(spark, data_dir, "ingredients")
-    classified = ingest.classify_recipe_requests(requests).drop("body").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    classified = ingest.classify_recipe_requests(requests).drop("body").dropDuplicates(
+        ["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = new_work_dir(spark, "outcomes")
     try:
         elements = ingest.created_elements(classified)
-        fresh = ingest.new_ingredients(elements, stored)
-        ingredients = stored.unionByName(fresh)
-        result = ingest.IngestResult(
-            recipes=ingest.apply_defaults(classified).drop("seq"),
-            ingredients=ingredients,
-            new_ingredients=fresh,
-            links=ingest.link_ingredients(elements, ingredients).select(
-                "recipe_id", "ingredient_id", "amount", "unit"),
-            outcomes=ingest.outcomes(classified))
-        paths = write_ingest(spark, result, new_work_dir(spark, "ingest"))
+        append_rows(ingest.new_ingredients(
+            elements, current_table(spark, data_dir, "ingredients", target)), target, "ingredients")
+        links = ingest.link_ingredients(
+            elements, current_table(spark, data_dir, "ingredients", target))
+        _append_new(spark, data_dir, target, "recipe_ingredients", links, LINK_KEY)
+        _append_new(spark, data_dir, target, "recipes", ingest.apply_defaults(classified), ["id"])
+        write_table(ingest.outcomes(classified), outcomes)
     finally:
         classified.unpersist()
-    return read_path(spark, paths["outcomes"], schemas.T.StructType([
+    return read_path(spark, outcomes, schemas.T.StructType([
         schemas.T.StructField("seq", schemas.T.LongType()),
         schemas.T.StructField("outcome", schemas.T.StringType()),
         schemas.T.StructField("recipe_id", schemas.T.StringType())]))

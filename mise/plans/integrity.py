@@ -7,17 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise import schemas
 from mise.operators import integrity
-from mise.session import configure, new_work_dir
-from mise.sources.tables import read_path, read_table, write_table
+from mise.session import configure, target_dir
+from mise.sources.tables import current_table, write_next_version
 
 CASCADE_BEFORE = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 
 
-def _tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
+def _tables(spark: SparkSession, data_dir: str, names,
+            target: str | None = None) -> dict[str, DataFrame]:
     configure(spark)
-    return {n: read_table(spark, data_dir, n) for n in names}
+    return {n: current_table(spark, data_dir, n, target) for n in names}
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,31 +36,36 @@ def check_stored_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_recipes_cascade(spark: SparkSession, data_dir: str,
-                           before: dt.datetime = CASCADE_BEFORE) -> DataFrame:
+                           before: dt.datetime = CASCADE_BEFORE,
+                           target: str | None = None) -> DataFrame:
     """Delete recipes created before ``before``; their links go with them.
 
-    New versions of recipes and recipe_ingredients are written to a fresh
-    folder; the bridge table read back is the result.
+    New versions of recipe_ingredients and recipes are written under
+    ``target``; the bridge table read back is the result. Links go first: a
+    run that stops between the two is finished by the next one.
     """
-    t = _tables(spark, data_dir, ["recipes", "recipe_ingredients"])
+    t = _tables(spark, data_dir, ["recipes", "recipe_ingredients"], target)
     deleted = t["recipes"].filter(F.col("created_at") < F.lit(before)).select("id")
     recipes, links = integrity.delete_recipes_cascade(t["recipes"], t["recipe_ingredients"],
                                                       deleted)
-    target = new_work_dir(spark, "delete-recipes")
-    write_table(links, f"{target}/recipe_ingredients")
-    write_table(recipes, f"{target}/recipes")
-    return read_path(spark, f"{target}/recipe_ingredients", schemas.RECIPE_INGREDIENTS)
+    target = target_dir(spark, target, "delete-recipes")
+    remaining = write_next_version(links, target, "recipe_ingredients")
+    write_next_version(recipes, target, "recipes")
+    return remaining
 
 
-def delete_ingredients_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete ingredients without a category unless a bridge row still uses them."""
-    t = _tables(spark, data_dir, ["ingredients", "recipe_ingredients"])
+def delete_ingredients_restrict(spark: SparkSession, data_dir: str,
+                                target: str | None = None) -> DataFrame:
+    """Delete ingredients without a category unless a bridge row still uses them.
+
+    The remaining ingredients become a new version under ``target``.
+    """
+    t = _tables(spark, data_dir, ["ingredients", "recipe_ingredients"], target)
     requested = t["ingredients"].filter(
         F.col("category").isNull() | (F.col("category") == "")).select("id")
     verdicts, remaining = integrity.delete_ingredients_restrict(
         t["ingredients"], t["recipe_ingredients"], requested)
-    target = new_work_dir(spark, "delete-ingredients")
-    write_table(remaining, f"{target}/ingredients")
+    write_next_version(remaining, target_dir(spark, target, "delete-ingredients"), "ingredients")
     return verdicts
 
 

@@ -70,11 +70,28 @@ def _versions(spark: SparkSession, target: str, name: str) -> list[tuple[int, st
     return sorted((int(re.search(r"version=(\d+)$", f)[1]), f) for f in folders)
 
 
+def _additions(spark: SparkSession, target: str, name: str) -> str:
+    """The folder of rows appended to a table's newest version (0: the stored table)."""
+    return f"{target}/{name}/added-to={max(finished_versions(spark, target, name), default=0)}"
+
+
 def current_table(spark: SparkSession, root: str, name: str, target: str | None) -> DataFrame:
-    """The newest version of a table under ``target``, or the stored one under ``root``."""
+    """A table as earlier runs left it under ``target``.
+
+    That is its newest version there, or else the stored table under
+    ``root``, with the rows appended to it since.
+    """
     versions = _versions(spark, target, name) if target else []
-    return (read_path(spark, versions[-1][1], TABLES[name]) if versions
-            else read_table(spark, root, name))
+    table = (read_path(spark, versions[-1][1], TABLES[name]) if versions
+             else read_table(spark, root, name))
+    if target and path_exists(spark, _additions(spark, target, name)):
+        table = table.unionByName(read_path(spark, _additions(spark, target, name), TABLES[name]))
+    return table
+
+
+def append_rows(df: DataFrame, target: str, name: str) -> None:
+    """Append rows to the newest version of a table under ``target``."""
+    append_table(df.select(*TABLES[name].names), _additions(df.sparkSession, target, name))
 
 
 def reserve_version(spark: SparkSession, target: str, name: str) -> int:
@@ -105,14 +122,6 @@ def finished_versions(spark: SparkSession, target: str, name: str) -> list[int]:
     return [number for number, _ in _versions(spark, target, name)]
 
 
-def with_appended(spark: SparkSession, root: str, name: str, target: str | None) -> DataFrame:
-    """The stored table and the rows that earlier runs appended under ``target``."""
-    stored = read_table(spark, root, name)
-    if target and path_exists(spark, f"{target}/{name}"):
-        stored = stored.unionByName(read_path(spark, f"{target}/{name}", TABLES[name]))
-    return stored
-
-
 def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """(path to load, base path) for a file stream over a folder or one file.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mise import schemas
 from mise.operators import events, recommend
-from mise.plans import delivery, engagement, ingest, live, streams
+from mise.plans import delivery, engagement, ingest, integrity, live, streams
 from mise.sources.tables import current_table, read_table
 
 
@@ -38,6 +38,32 @@ def test_popularity_and_ingredients_continue_from_the_last_version(spark, small_
     assert current_table(spark, small_dir, "ingredients", work_dir).count() == ingredients.count()
 
 
+def test_ingest_and_deletes_share_live_tables(spark, small_dir, work_dir):
+    def table(name):
+        return current_table(spark, small_dir, name, work_dir)
+
+    names = ("recipes", "ingredients", "recipe_ingredients")
+    stored = {n: table(n).count() for n in names}
+    outcomes = ingest.ingest_recipes(spark, small_dir, work_dir)
+    created = outcomes.where("outcome = 'created'").select(F.col("recipe_id").alias("id"))
+    sizes = {n: table(n).count() for n in names}
+    assert sizes["recipes"] == stored["recipes"] + created.count()
+    assert sizes["recipe_ingredients"] > stored["recipe_ingredients"]
+    again = ingest.ingest_recipes(spark, small_dir, work_dir)
+    assert sorted(again.collect()) == sorted(outcomes.collect())
+    assert {n: table(n).count() for n in names} == sizes
+
+    end = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    left = integrity.delete_recipes_cascade(spark, small_dir, end, work_dir)
+    assert table("recipes").where("created_at IS NOT NULL").count() == 0
+    assert left.join(created, left.recipe_id == created.id).count() == 0
+    assert table("recipe_ingredients").count() == left.count()
+    gone = integrity.delete_ingredients_restrict(spark, small_dir, work_dir).where("deleted")
+    assert table("ingredients").count() == sizes["ingredients"] - gone.count()
+    ingest.ingest_recipes(spark, small_dir, work_dir)
+    assert table("recipes").join(created, "id").count() == created.count()
+
+
 @pytest.mark.parametrize("tail", ["]", "] x", "],[1", ",0] x", " x", "{}"])
 def test_text_after_an_event_is_an_error(spark, tail):
     # Made-up payloads with deliberate trailing text.
