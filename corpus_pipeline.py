@@ -46,14 +46,24 @@ def keep_clean_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep the document with the smallest id of each near-duplicate group, once.
 
-    Rows without an id can't be named as a copy and stay.
+    Rows are told apart by id and text, so a copy never takes along another
+    document that has its id. Rows without an id can't be named and stay.
     """
     prepare_workers(spark)
-    copies = (near_duplicates(docs.select("doc_id", "text"))
-              .where("doc_id <> component_id").select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    found = near_duplicates(docs.select("doc_id", "text", F.xxhash64("text").alias("digest")))
+    marked = written(found.groupBy("doc_id", "digest").agg(
+        F.bool_or(F.col("doc_id") != F.col("component_id")).alias("copy"),
+        F.count("*").alias("times"))
+        .where("copy OR times > 1"), "copies")
+
+    def same(marks: DataFrame) -> Column:
+        return (docs["doc_id"] == marks["doc_id"]) & (F.xxhash64(docs["text"]) == marks["digest"])
+
+    repeated = marked.where("NOT copy")
+    once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marked, same(marked), "left_anti").union(once)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

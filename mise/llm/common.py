@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import zipfile
 from collections.abc import Iterator
 from pathlib import Path
@@ -54,8 +53,8 @@ def prepare_workers(spark: SparkSession) -> None:
     """Keep the batches of Python workers small and send them this package.
 
     Batches of long texts would otherwise fill an executor's memory. The
-    package is sent once per application, as workers may not find it
-    installed or on their path.
+    package is put in the shared checkpoint folder once per application, as
+    workers may not find it installed or on their path.
     """
     for key, value in BATCH_LIMITS.items():
         spark.conf.set(key, value)
@@ -63,9 +62,9 @@ def prepare_workers(spark: SparkSession) -> None:
     if getattr(context, "_mise_shipped", False):
         return
     package = Path(mise.__file__).parent
-    archive = Path(tempfile.mkdtemp(prefix="mise-package-")) / "mise_package.zip"
-    with zipfile.ZipFile(archive, "w") as out:
+    archive = f"{new_work_dir(spark, 'package')}/mise_package.zip"
+    with open_shared(archive, write=True) as shared, zipfile.ZipFile(shared, "w") as out:
         for source in sorted(package.rglob("*.py")):
             out.write(source, source.relative_to(package.parent))
-    context.addPyFile(str(archive))
+    context.addPyFile(archive)
     context._mise_shipped = True

@@ -100,18 +100,18 @@ def near_links(prints: DataFrame, max_bits: int = 2, crowd: int = 64) -> DataFra
 
 
 def near_duplicates(docs: DataFrame, max_bits: int = 2, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, print, component_id) for every row of ``docs`` (doc_id, text).
+    """``docs`` (doc_id, text, others) with ``print`` and ``component_id`` for ``text``.
 
     The component is the smallest doc_id reachable over links between
     fingerprints at most ``max_bits`` apart. Texts without words share
     fingerprint 0. Repeated rows each stay; null ids never name a component.
     """
-    marked = written(docs.select("doc_id", simhash(F.col("text"), shingle_words)
-                                 .alias("print")), "fingerprints")
+    marked = written(docs.withColumn("print", simhash(F.col("text"), shingle_words)).drop("text"),
+                     "fingerprints")
     first = marked.groupBy("print").agg(F.min("doc_id").alias("first"))
     linked = connected_components(near_links(first, max_bits))
     rooted = first.join(linked.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "first", F.coalesce("component", "print").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(least, "root").select("print", "component_id")
-    return marked.join(named, "print").select("doc_id", "print", "component_id")
+    return marked.join(named, "print").select(*marked.columns, "component_id")

@@ -12,9 +12,9 @@ from __future__ import annotations
 import json
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mise.llm.common import open_shared, values, written
-from mise.llm.pieces import Pieces
 from mise.llm.vocabulary import pack, unpack
 from mise.session import new_work_dir
 
@@ -34,7 +33,8 @@ LOW = np.uint64(1 << 31)     # states stay in [2^31, 2^63)
 STATES = 1024
 BLOCK_TOKENS = 1 << 19
 FILE_TOKENS = 1 << 25
-KNOWN_PIECES = 1_000_000    # about 400 MB in a worker process, with their words
+KNOWN_PIECES = 1_000_000    # about 200 MB in a worker process
+SPACE = "\u0120"            # how byte-level vocabularies write a space
 _WORD = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
@@ -135,31 +135,50 @@ def read_table(file: pa.NativeFile, footer: dict) -> tuple[Table, np.ndarray]:
     return table, np.repeat(np.arange(len(table.tokens)), table.shares.astype(np.int64))
 
 
-class _Words(dict):
-    """Ids of pre-tokens as bytes, computed once while they are few enough."""
+class PieceCoder:
+    """Encodes texts by the pieces between their spaces, each piece once.
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenize = tokenizer.model.tokenize
+    Byte-level BPE never merges a visible character with a space after it, so
+    a piece that ends in one is encoded alike in every text. New pieces go
+    through the tokenizer together and are told apart by the tokens that open
+    with a space. At most ``KNOWN_PIECES`` and those of one text are kept.
+    """
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_PIECES:
-            self.clear()
-        self[word] = found = array("I", [t.id for t in self.tokenize(word)]).tobytes()
-        return found
+    def __init__(self, path: str):
+        self.known: dict[str, bytes] = {}
+        self.tokenizer = Tokenizer.from_file(path)
+        if self.tokenizer.normalizer is not None:
+            raise ValueError("tokenizers that change the text first can't be used piece by piece")
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith(SPACE)]] = True
+
+    def encode(self, text: str) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found[0].ids, np.uint32)
+
+    def learn(self, pieces: set[str]) -> None:
+        for some in batched(pieces, 100):
+            ids = self.encode(" " + " ".join(some))
+            data, starts = ids.tobytes(), (4 * np.flatnonzero(self.opens[ids])).tolist()
+            for piece, start, end in zip(some, starts, [*starts[1:], len(data)], strict=True):
+                self.known[piece] = data[start:end]
+
+    def read(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        first, *pieces = text.split(" ")
+        if len(self.known) >= KNOWN_PIECES:
+            self.known.clear()
+        new = set(pieces).difference(self.known)
+        if not first or first[-1].isspace() or any(not p or p[-1].isspace() for p in new):
+            return self.encode(text).tobytes()
+        self.learn(new)
+        return self.encode(first).tobytes() + b"".join(map(self.known.__getitem__, pieces))
 
 
 @cache
-def _pieces(path: str) -> Pieces:
-    """The byte-level BPE tokenizer of a file with what it knows, once per worker process.
-
-    Special tokens in a text are ordinary text.
-    """
-    tokenizer = Tokenizer.from_file(path)
-    if tokenizer.normalizer is not None:
-        raise ValueError("tokenizers that change the text first can't be used piece by piece")
-    split, known = tokenizer.pre_tokenizer.pre_tokenize_str, _Words(tokenizer)
-    return Pieces(lambda text: b"".join([known[word] for word, _ in split(text)]), KNOWN_PIECES)
+def coder(path: str) -> PieceCoder:
+    """The byte-level BPE tokenizer of a file with what it knows, once per worker process."""
+    return PieceCoder(path)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int,
@@ -167,6 +186,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int,
     """Tokenize ``docs`` (doc_id, text) into files; returns (part, piece, path, tokens, blocks).
 
     ``end_id`` closes every document, so null and empty texts have one token.
+    A special token's name in a text becomes that token, as in the tokenizer.
     Files ascend by doc_id in the order of part and piece; null ids come
     first, equal ids follow each other in any order. Only files in the
     returned table are complete.
@@ -174,7 +194,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int,
     folder = folder or new_work_dir(docs.sparkSession, "tokens")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = _pieces(tokenizer_path).read
+        read = coder(tokenizer_path).read
         end = np.array([end_id], np.uint32)
         part, piece = TaskContext.get().partitionId(), 0
         ids, texts, held = [], [], 0

@@ -16,7 +16,7 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mise.llm.common import open_shared, written
@@ -49,14 +49,17 @@ def record(page_id: int | None, url: str | None, payload: bytes, date: str,
     return packer.compress(text) + packer.flush()
 
 
+def _digest() -> Column:
+    return F.sha1(F.col("html").cast("binary")).alias("digest")
+
+
 def revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
-    """(page_id, refers_to) for pages whose payload a page with a larger id has too."""
-    payload = F.col("html").cast("binary")
-    long = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload)
-                        .alias("size")).where(F.col("size") >= min_bytes)
+    """(page_id, digest, refers_to) for payloads that a page with a larger id has too."""
+    long = pages.where(F.octet_length(F.col("html").cast("binary")) >= min_bytes).select(
+        "page_id", _digest())
     last = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     return (long.join(last.where("n > 1"), "digest").where("page_id < refers_to")
-            .select("page_id", "refers_to").distinct())
+            .select("page_id", "digest", "refers_to").distinct())
 
 
 def write_warc(pages: DataFrame, folder: str | None = None) -> DataFrame:
@@ -64,13 +67,15 @@ def write_warc(pages: DataFrame, folder: str | None = None) -> DataFrame:
 
     Of pages with equal payloads of 1000 bytes or more the one with the
     largest id is stored, the others refer to it. A null html is an empty
-    payload; pages without an id are always stored. Only files that the
+    payload; pages without an id are always stored, and of rows that repeat
+    an id each payload is judged on its own. Only files that the
     returned table names are complete: tasks that were lost or repeated may
     leave others.
     """
     folder = folder or new_work_dir(pages.sparkSession, "warc")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pages = pages.select("page_id", "url", "html").join(revisits(pages), "page_id", "left")
+    pages = pages.select("page_id", "url", "html", _digest()).join(
+        revisits(pages), ["page_id", "digest"], "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = f"{folder}/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz"

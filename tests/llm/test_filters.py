@@ -88,4 +88,9 @@ def test_stages_keep_columns_of_odd_and_empty_tables(spark, medium_dir, odd_docs
             stage(spark, table, medium_dir).collect()
     kept = corpus_pipeline.keep_one_of_each(spark, docs, medium_dir)
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 4, 7]
+    # Made-up rows: a repeated one, and another document that shares a copy's id.
+    more = docs.union(docs.where("doc_id IN (1, 4, 5)")).union(docs.where("doc_id = 7").withColumn(
+        "doc_id", F.lit(5).cast("bigint")))
+    kept = corpus_pipeline.keep_one_of_each(spark, more, medium_dir).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 1, 2, 4, 5] and len(set(kept)) == 5
     assert corpus_pipeline.encode_tokens(spark, docs.limit(0), medium_dir).count() == 0

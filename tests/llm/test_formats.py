@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from mise.llm import hmm, token_files, warc
 from mise.llm.bpe import PATTERN, decode, default_ranks, encode, read_ranks
@@ -55,6 +56,17 @@ def test_token_files_round_trip_and_notice_damage(spark, odd_docs, tmp_path):
     assert token_files.read_token_files(files.limit(0)).count() == 0
 
 
+def test_pieces_give_the_ids_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole, coder = Tokenizer.from_file(path), token_files.PieceCoder(path)
+    draw = random.Random(6)
+    parts = [" ", " ", " ", "\n", "\t", "\u00a0", "word", "it's", "12", "é", "?!", "<|endoftext|>", "\u0120"]
+    for size in (0, 1, 2, 5, 9, 30, 2000) * 40:
+        text = "".join(draw.choice(parts) for _ in range(size))
+        ids = np.frombuffer(coder.read(text), np.uint32).tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_range_coder_on_skewed_and_single_tokens():
     draw = np.random.default_rng(3)
     for ids in (np.array([7]), np.full(5000, 3), draw.geometric(0.01, 70_001) % 50_000):
@@ -69,7 +81,7 @@ def test_archives_read_alike_in_ranges_of_any_size(spark, tmp_path):
     pages = spark.createDataFrame(
         [(i, f"http://site/{i} x", "".join(chr(65 + (i * k) % 50) for k in range(50 * i)))
          for i in range(40)] + [(50, None, None), (51, "u", "same " * 300), (52, "v", "same " * 300),
-                                (53, "w", inner)], "page_id bigint, url string, html string")
+                                (53, "w", inner), (51, "x", "short")], "page_id bigint, url string, html string")
     files = warc.write_warc(pages, f"{tmp_path}/archive")
     key, found = "spark.sql.files.maxPartitionBytes", []
     for size in ("300b", "7000b", "128m"):
@@ -78,8 +90,9 @@ def test_archives_read_alike_in_ranges_of_any_size(spark, tmp_path):
         found.append(sorted((r.record_id, r.record_type, r.payload_bytes, r.payload_digest)
                             for r in warc.read_warc(files).collect()))
         spark.conf.set(key, before)
-    assert found[0] == found[1] == found[2] and len(found[0]) == 44
-    kinds = {r[0]: r[1:] for r in found[0]}
+    assert found[0] == found[1] == found[2] and len(found[0]) == 45
+    kinds = {r[0]: r[1:] for r in found[0] if r[2] != 5}
+    assert [r[1] for r in found[0] if r[2] == 5] == ["response"]  # shares the id of a revisit
     old, new = kinds[f"<{warc.PAGE_ID}51>"], kinds[f"<{warc.PAGE_ID}52>"]
     assert (old[0], new[0]) == ("revisit", "response") and old[1:] == new[1:]
     with open_shared(files.first().path) as file:
