@@ -9,7 +9,7 @@ import corpus_pipeline
 from mise.llm import queries
 from mise.llm.decontaminate import benchmark_overlaps
 from mise.llm.language import fit_languages, identify_language
-from mise.llm.licenses import LicenseScanner
+from mise.llm.licenses import NAMES, TEMPLATES, LicenseScanner
 from mise.llm.quality import line_fails, quality_report, repeated_words
 
 
@@ -60,6 +60,54 @@ def test_license_wordings_are_confirmed_word_by_word():
     assert scan("He lost his driving license in May.") == scan(None) == scan("") == []
 
 
+def test_public_notices_headers_and_tags_are_found():
+    scan = LicenseScanner().scan
+    bsd = """Copyright (c) 2015, The Authors. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer.
+
+* Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution.
+"""
+    third = """
+3. Neither the name of the University nor the names of its contributors may be
+   used to endorse or promote products derived from this software without
+   specific prior written permission.
+"""
+    disclaimer = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+    gnu = """# This {0} is free software; you can redistribute it and/or
+# modify it under the terms of the GNU {1}General Public License as
+# published by the Free Software Foundation; either version {2}
+# of the License, or (at your option) any later version."""
+    isc = """Permission to use, copy, modify, and distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    texts = {
+        bsd + disclaimer: ["BSD-2-Clause"], bsd + third + disclaimer: ["BSD-3-Clause"],
+        (bsd + third).replace("* Redis", "1. Redis").replace("\n", " "): ["BSD-3-Clause"],
+        gnu.format("program", "", 2): ["GPL-2.0"], gnu.format("program", "", 3): ["GPL-3.0"],
+        gnu.format("library", "Lesser ", 3): ["LGPL-3.0"],
+        gnu.format("library", "Lesser ", 2.1): [], gnu.format("program", "Affero ", 3): ["AGPL-3.0"],
+        isc: ["ISC"], "Licensed under the GNU GPL.": [],
+        "To the extent possible under law, the author has waived all copyright and related or "
+        "neighboring rights to this work.": ["CC0-1.0"],
+        "// SPDX-License-Identifier: (GPL-2.0-or-later WITH Some-exception) OR MIT": ["GPL-2.0", "MIT"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.":
+            ["CC-BY-4.0"],
+    }
+    for text, licenses in texts.items():
+        assert [x["license"] for x in scan("Some text.\n" + text)] == licenses, text
+    for spdx, wording in TEMPLATES + tuple((x, f"SPDX-License-Identifier: {x}") for x in NAMES):
+        assert [x["license"] for x in scan(f"Read this. {wording}\nMore text.")] == [spdx], wording
+
+
 def test_leaks_survive_changed_words_and_clean_texts_stay_clean(spark):
     draw = random.Random(2)
 
