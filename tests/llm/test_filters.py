@@ -108,6 +108,15 @@ copyright notice and this permission notice appear in all copies."""
         assert [x["license"] for x in scan(f"Read this. {wording}\nMore text.")] == [spdx], wording
 
 
+def test_every_statement_of_a_line_has_its_own_offset():
+    scan = LicenseScanner().scan
+    line = "Licensed under CC BY 4.0. Released under the MIT License. Released under the MIT License."
+    for around in ("", "many words of plain text without any line break. " * 500):
+        found = scan(f"{around}{line} {around}")
+        assert [(x["license"], x["offset"] - len(around)) for x in found] == [
+            ("CC-BY-4.0", 0), ("MIT", 26), ("MIT", 58)]
+
+
 def test_leaks_survive_changed_words_and_clean_texts_stay_clean(spark):
     draw = random.Random(2)
 
