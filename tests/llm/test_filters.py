@@ -117,6 +117,15 @@ def test_every_statement_of_a_line_has_its_own_offset():
             ("CC-BY-4.0", 0), ("MIT", 26), ("MIT", 58)]
 
 
+def test_wrapped_statements_are_found_wherever_the_line_breaks():
+    scan = LicenseScanner().scan
+    words = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.".split()
+    for i in range(1, len(words)):
+        text = f"/*\n * {' '.join(words[:i])}\n * {' '.join(words[i:])}\n */"
+        assert [(x["license"], x["offset"]) for x in scan(text)] == [("MPL-2.0", 6)]
+    assert [x["license"] for x in scan("Released under the MIT\nLicense.")] == ["MIT"]
+
+
 def test_leaks_survive_changed_words_and_clean_texts_stay_clean(spark):
     draw = random.Random(2)
 
