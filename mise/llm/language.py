@@ -2,8 +2,9 @@
 
 For each language a raw-content zstandard dictionary is made from excerpts
 of labelled texts. A text is compressed with every dictionary; the language
-whose dictionary makes it smallest wins, and a text that two languages
-compress alike, by less than a margin, is rejected.
+whose dictionary makes it smallest wins. A text that two languages compress
+alike, within a share of its compressed size, is rejected: it is in neither
+language, or in no language at all.
 """
 
 from __future__ import annotations
@@ -77,23 +78,26 @@ def _compressors(model: LanguageModel) -> list[zstandard.ZstdCompressor]:
 
 
 def classify(text: str | None, languages: tuple[str, ...], compressors: list,
-             min_margin: int) -> tuple[str, float, bool]:
+             min_margin: float) -> tuple[str, float, bool]:
     if not text or not languages or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, True
     data = text.encode("utf-8", "surrogatepass")
     sizes = [len(c.compress(data)) for c in compressors]
     best = min(sizes)
     score = 1 / sum(2.0 ** max(best - size, -1000) for size in sizes)
-    narrow = sorted(sizes)[1] - best < min_margin if len(sizes) > 1 else False
+    narrow = sorted(sizes)[1] - best < min_margin * best if len(sizes) > 1 else False
     return languages[sizes.index(best)], score, narrow
 
 
-def identify_language(text: Column, model: LanguageModel, min_margin: int = 1) -> Column:
+def identify_language(text: Column, model: LanguageModel,
+                      min_margin: float = 0.02) -> Column:
     """A struct per text: ``language``, ``score`` (0 to 1) and ``rejected``.
 
     The score is the winner's share when each language weighs 2^-bytes.
-    ``rejected`` marks texts whose two smallest sizes are less than
-    ``min_margin`` bytes apart. Null, empty and letterless texts are
+    ``rejected`` marks texts whose two smallest sizes differ by less than
+    the share ``min_margin`` of the smallest. Clean texts of a learned
+    language differ by more, even short ones; most texts of other languages
+    don't, but some of a few words do. Null, empty and letterless texts are
     ``und`` with score 0 and are rejected. Ties go to the first language in
     alphabetical order.
     """

@@ -51,6 +51,28 @@ def test_languages_are_told_apart_on_held_out_documents(spark, medium_dir, odd_d
     assert [tuple(r) for r in odd.collect()] == [("und", 0.0, True)]
 
 
+def test_texts_in_no_learned_language_are_rejected(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").where("length(text) > 400")
+    rejected = F.avg(F.col("r.rejected").cast("int"))
+
+    def judged(rows, model):
+        return rows.select("lang", identify_language(F.col("text"), model).alias("r"))
+
+    for left_out in ("de", "fr"):
+        model = fit_languages(docs.where(F.col("lang") != left_out).select("text", "lang"))
+        unknown = judged(docs.where(F.col("lang") == left_out), model)
+        assert unknown.agg(rejected).first()[0] > 0.8
+    even = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    model = fit_languages(docs.where(even).select("text", "lang"))
+    assert judged(docs.where(~even), model).agg(rejected).first()[0] < 0.03
+    draw = random.Random(3)
+    # Made-up letter junk.
+    junk = [(" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(2000)),
+             "xx") for _ in range(20)]
+    assert judged(spark.createDataFrame(junk, "text string, lang string"), model).agg(
+        rejected).first()[0] == 1
+
+
 def test_license_wordings_are_confirmed_word_by_word():
     scan = LicenseScanner().scan
     found = scan("Some text.\nReleased under the MIT License.\nMore.\n"
