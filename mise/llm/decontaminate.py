@@ -4,11 +4,16 @@ Spaced seeds are fixed masks over a window of words: the words at a mask's
 open places are hashed, those at its gaps are ignored. A passage with single
 words replaced still agrees with the benchmark under some mask near every
 change. Windows of both sides are joined on their hashes; around every hit
-the two texts are then compared word by word.
+the two texts are then compared word by word. Items shorter than a mask are
+joined on a hash of all their words and must stand in the text unchanged.
+
+With 12 words or more, a single changed word never hides an item; with 15 or
+more, two never do.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,6 +28,9 @@ from mise.llm.common import values
 # Places marked 1 are hashed, places marked 0 are ignored.
 MASKS = ("11101100101", "11001011101", "10110111001")
 SPAN = len(MASKS[0])
+# Characters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf"
+                       "\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _MIX = 0x9E3779B97F4A7C15
 _WORD_CACHE = 1 << 19
 
@@ -50,13 +58,17 @@ class _Words(dict):
 
 
 def word_hashes(text: str | None, cache: dict) -> np.ndarray:
-    words = (text or "").lower().encode("utf-8", "surrogatepass").translate(_PLAIN).split()
+    """A hash for each word; characters of scripts without spaces are words of their own."""
+    text = text or ""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
+    words = text.lower().encode("utf-8", "surrogatepass").translate(_PLAIN).split()
     return np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
 
 
 def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
-    """One hash for each window of ``SPAN`` words, over the mask's open places."""
-    n = len(words) - SPAN + 1
+    """One hash for each window as long as the mask, over the mask's open places."""
+    n = len(words) - len(mask) + 1
     rolled = np.full(max(n, 0), int(mask, 2), np.uint64)
     if n > 0:
         for place, mark in enumerate(mask):
@@ -76,8 +88,10 @@ class SeedIndex:
         self.ids = [item_id for item_id, _ in items]
         self.words = [word_hashes(text, cache) for _, text in items]
         hashes, rows, places = [], [], []
+        whole = {n: "1" * n for n in sorted({len(w) for w in self.words}) if 0 < n < SPAN}
+        self.masks = (*MASKS, *whole.values())
         for row, words in enumerate(self.words):
-            for mask in MASKS:
+            for mask in (whole[len(words)],) if len(words) in whole else MASKS:
                 found = seed_hashes(words, mask)
                 hashes.append(found)
                 rows.append(np.full(len(found), row, np.int32))
@@ -95,7 +109,7 @@ class SeedIndex:
     def hits(self, words: np.ndarray) -> set[tuple[int, int]]:
         """(row, start of the item in the text) for every pair of equal hashes."""
         found = set()
-        for mask in MASKS:
+        for mask in self.masks:
             hashes = seed_hashes(words, mask)
             at = np.flatnonzero(self.present[hashes >> self.shift])
             first = np.searchsorted(self.hashes, hashes[at], "left")
@@ -122,7 +136,8 @@ def overlap(text: np.ndarray, item: np.ndarray, shift: int,
     end = int(np.argmax(gains))
     start = int(np.argmin(scores[:end + 1]))
     same = int(equal[start:end].sum())
-    if same < min(rules.min_words, max(SPAN * 0.6, rules.min_share * len(item))):
+    if same < (len(item) if len(item) < SPAN else
+               min(rules.min_words, max(SPAN * 0.6, rules.min_share * len(item)))):
         return None
     return low + start, low + end, same
 
@@ -153,8 +168,9 @@ def benchmark_overlaps(text: Column, benchmark: DataFrame, block_words: int = 25
     ``benchmark`` (item_id, text) is read in blocks of about ``block_words``
     words, whose indexes are broadcast one by one; every text is compared
     with every block in one scan. Word places count the text's words of
-    letters and digits. Items shorter than ``SPAN`` words, null and empty
-    texts match nothing; repeated items are each reported.
+    letters and digits, and each character of scripts without spaces. Items
+    shorter than ``SPAN`` words match exact copies only, however short they
+    are; null and empty texts match nothing; repeated items are each reported.
     """
     context = benchmark.sparkSession.sparkContext
 

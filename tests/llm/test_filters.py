@@ -168,6 +168,20 @@ def test_leaks_survive_changed_words_and_clean_texts_stay_clean(spark):
     assert none.where("size(x) > 0").count() == 0
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    # Made-up questions.
+    items = [(1, "What is the capital of Peru?"), (2, "水の沸点は何度ですか"), (3, "..."),
+             (4, "长江是中国最长的河流它流入哪一个海"), (5, "Name ten rivers of the north in order of length")]
+    texts = [(1, "He asked: what is the capital of Peru, and left."), (2, "問題。水の沸点は何度ですか。答え"),
+             (3, "What is the capital of Chile?"), (4, "请问长江是中国最长的河流它流入哪一个海呢"),
+             (5, "name ten rivers of the north in order of length"), (6, "水の沸点は何度でしょう"), (7, "of")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    found = docs.select("doc_id", F.inline(benchmark_overlaps(F.col("text"), benchmark))).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (4, 4), (5, 5)]
+    assert all(r.same_words == r.item_words for r in found)
+
+
 def test_stages_keep_columns_of_odd_and_empty_tables(spark, medium_dir, odd_docs):
     docs = odd_docs.withColumn("lang", F.lit("en"))
     for table in (docs, docs.limit(0)):
