@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mise.functions.fence import fence
 from mise.llm.bpe import decode, encode
+from mise.llm.collocations import collocations
 from mise.llm.common import prepare_workers
 from mise.llm.decontaminate import benchmark_overlaps
 from mise.llm.hmm import score_texts
 from mise.llm.language import fit_languages, identify_language
 from mise.llm.licenses import license_statements
 from mise.llm.quality import quality_report
+from mise.llm.rank_bpe import decode_ids, encode_text
 from mise.llm.shards import number_slots, place, tree
 from mise.llm.simhash import near_duplicates
 from mise.llm.token_files import read_token_files, write_token_files
@@ -113,3 +116,17 @@ def modelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(docs).select(
         "doc_id", (~F.col("marked")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
+def merged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of every document's ids and of the text they decode to."""
+    docs = _table(spark, data_dir, "documents")
+    coded = fence(docs.select("doc_id", encode_text(F.col("text")).alias("ids")))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(decode_ids(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
