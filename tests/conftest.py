@@ -38,9 +38,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="mise-test-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mise-test-checkpoints-"))
     from mise.session import configure
     configure(session)
     yield session
