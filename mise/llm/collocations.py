@@ -33,7 +33,7 @@ from mise.llm.vocabulary import pack_words, unpack_words
 UNKNOWN = "und"
 LONGEST = 5                # words of a phrase; a window's numbers must fit two 64-bit keys
 BLOCK_WORDS = 1_500_000    # read together by a task, below 2^21
-GROUP_WORDS = 2_000_000    # counted together, copies of windows included
+GROUP_WORDS = 4_000_000    # counted together, copies of windows included
 SAMPLES = 32               # windows that each block offers as cuts
 MOST_SAMPLES = 100_000     # cuts are chosen from so many, about
 BUCKETS = 1 << 22          # hashed word counts, to leave out words that are rare for certain
@@ -43,13 +43,15 @@ FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r",
                          b"abcdefghijklmnopqrstuvwxyz " + 10 * BREAK)
 
 
-def _pack(columns: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(columns.astype("<i4").tobytes())
+def _pack(rows: np.ndarray) -> bytes:
+    """Rows of numbers, the low bytes of each row first: those of like rank compress best together."""
+    parts = np.ascontiguousarray(rows, "<i4").view(np.uint8).reshape(len(rows), -1, 4)
+    return zstandard.ZstdCompressor(level=1).compress(parts.transpose(0, 2, 1).tobytes())
 
 
 def _unpack(data: bytes, rows: int) -> np.ndarray:
-    numbers = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), "<i4")
-    return numbers.reshape(rows, -1)
+    parts = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(parts.reshape(rows, 4, -1).transpose(0, 2, 1)).view("<i4")[:, :, 0]
 
 
 def _windows(stream: np.ndarray) -> np.ndarray:
@@ -91,7 +93,7 @@ def read_blocks(docs: DataFrame) -> DataFrame:
             stream = place[stream]
             bucket = np.fromiter((zlib.crc32(w, seed) % BUCKETS for w in words), np.int64, len(own))
             yield pa.RecordBatch.from_pylist([{
-                "lang": lang, "total": total, "words": pack_words(words), "stream": _pack(stream),
+                "lang": lang, "total": total, "words": pack_words(words), "stream": _pack(stream[None]),
                 "buckets": (bucket << 32 | used[own]).tolist(),
                 "samples": [b" ".join(words[w - 1] for w in takewhile(bool, stream[i:i + LONGEST]))
                             for i in np.flatnonzero(stream)[::max(1, total // SAMPLES)]]}],
