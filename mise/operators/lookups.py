@@ -9,6 +9,10 @@ handling otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +20,18 @@ from pyspark.sql import functions as F
 def key_lookup(table: DataFrame, keys: DataFrame, table_key: str, key: str) -> DataFrame:
     """Rows of ``table`` whose ``table_key`` equals some ``keys.key``."""
     k = keys.select(F.col(key).alias(table_key)).filter(F.col(table_key).isNotNull())
-    return table.join(k, on=table_key, how="left_semi")
+    return table.join(k, on=table_key, how="left_semi").select(*table.columns)
+
+
+def find_rows(table: DataFrame, column: str, values: Collection) -> DataFrame:
+    """Rows of a stored table whose ``column`` equals one of a few ``values``.
+
+    The comparisons go to the parquet scan. Where the table was written with
+    ``write_lookup_table``, its Bloom filters let the scan pass over row
+    groups that hold none of the values. For tables of keys see ``key_lookup``.
+    """
+    known = [F.col(column) == F.lit(v) for v in dict.fromkeys(values) if v is not None]
+    return table.where(reduce(or_, known, F.lit(False)))
 
 
 def likes_by_recipe(likes: DataFrame, recipe_keys: DataFrame, key: str = "id") -> DataFrame:

@@ -109,6 +109,12 @@ FAILED_DELIVERIES = T.StructType([
     T.StructField("released_at", T.TimestampType()),
 ])
 
+LOGINS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("external_id", T.StringType()),
+])
+
 # An outgoing message: the topic it goes to, key, value and headers.
 ENVELOPE = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -137,4 +143,5 @@ TABLES = {
     "search_requests": SEARCH_REQUESTS,
     "like_messages": TOPIC_RECORD,
     "failed_deliveries": FAILED_DELIVERIES,
+    "logins": LOGINS,
 }

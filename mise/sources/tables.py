@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -49,6 +50,20 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def write_lookup_table(df: DataFrame, path: str, keys: Sequence[str],
+                       rows_per_group: int = 1_000_000) -> None:
+    """Write a new table version that is read by a few values of ``keys`` at a time.
+
+    Rows are laid out by the first key; each row group has a Bloom filter of
+    every key, so that a lookup by any of them reads few groups.
+    """
+    writer = df.repartitionByRange(keys[0]).sortWithinPartitions(keys[0]).write
+    for key in keys:
+        writer = (writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
+                  .option(f"parquet.bloom.filter.expected.ndv#{key}", str(rows_per_group)))
+    writer.option("parquet.block.row.count.limit", str(rows_per_group)).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can reach."""
     jvm = spark.sparkContext._jvm

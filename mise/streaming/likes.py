@@ -2,9 +2,11 @@
 
 Which pairs are stored is kept as keyed state. The stored likes table is a
 second input of the stream: its first micro-batch reads the table once, and
-later ones look up only the pairs they hold. The likes table after the
-stream is the stored one plus every row under ``<out_root>/likes``; events
-go to ``<out_root>/events``.
+later ones look up only the pairs they hold. Requests may arrive late: a
+micro-batch that brings an earlier request of a pair writes the pair again,
+and its last row counts. The likes table after the stream is the stored one
+plus the last row of each pair under ``<out_root>/likes``; events go to
+``<out_root>/events``.
 """
 
 from __future__ import annotations
@@ -30,12 +32,12 @@ EVENT_SCHEMA = T.StructType([
 
 
 def liked_pairs(stored: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every (user_id, recipe_id) seen so far, and whether this micro-batch brought it.
+    """Every (user_id, recipe_id) seen so far, and whether this micro-batch sets its time.
 
-    ``stored`` and ``requests`` are streams. A pair is new when it isn't
-    stored and the first micro-batch that held it is also the last. All rows
-    of a micro-batch carry its one start time, which a replay repeats.
-    Re-delivered requests change nothing, as only the lowest seq counts.
+    ``stored`` and ``requests`` are streams. The request with the lowest seq
+    gives a pair its time, so a micro-batch sets it when the pair isn't stored
+    and that request came with the micro-batch. All rows of a micro-batch
+    carry its one start time, which a replay repeats.
     """
     known = stored.select("user_id", "recipe_id", F.lit(None).cast("bigint").alias("seq"),
                           "created_at", F.lit(True).alias("stored"))
@@ -44,7 +46,8 @@ def liked_pairs(stored: DataFrame, requests: DataFrame) -> DataFrame:
     seen = known.union(asked).withColumn("batch_time", F.current_timestamp())
     return seen.groupBy("user_id", "recipe_id").agg(
         F.min_by("created_at", "seq").alias("created_at"),
-        (~F.bool_or("stored") & (F.min("batch_time") == F.max("batch_time"))).alias("new"))
+        (~F.bool_or("stored") & (F.min_by("batch_time", "seq") == F.max("batch_time"))
+         ).alias("set"))
 
 
 def start_new_likes(spark: SparkSession, requests_path: str, likes_path: str, out_root: str,
@@ -57,7 +60,7 @@ def start_new_likes(spark: SparkSession, requests_path: str, likes_path: str, ou
         read_log_stream(spark, requests_path, schemas.REQUEST_LOG, max_files_per_trigger))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where("new").select(*schemas.RECIPE_LIKES.names), f"{out_root}/likes",
+        write_batch(batch.where("set").select(*schemas.RECIPE_LIKES.names), f"{out_root}/likes",
                     batch_id)
 
     writer = (pairs.writeStream.outputMode("update").foreachBatch(append)
@@ -80,8 +83,9 @@ def start_like_events(spark: SparkSession, requests_path: str, out_root: str, ch
 
 def stored_likes(spark: SparkSession, stored: DataFrame, out_root: str) -> DataFrame:
     """The likes table after the stream: the stored rows plus every new pair."""
-    added = read_batches(spark, f"{out_root}/likes", schemas.RECIPE_LIKES).drop(BATCH_COLUMN)
-    return stored.unionByName(added)
+    added = read_batches(spark, f"{out_root}/likes", schemas.RECIPE_LIKES)
+    return stored.unionByName(added.groupBy("user_id", "recipe_id").agg(
+        F.max_by("created_at", BATCH_COLUMN).alias("created_at")))
 
 
 def emitted_events(spark: SparkSession, out_root: str) -> DataFrame:

@@ -16,9 +16,11 @@ Two queries read the like topic:
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mise import schemas
@@ -27,7 +29,7 @@ from mise.operators.delivery import route
 from mise.operators.events import LIKE_TOPIC, handle_like_events
 from mise.operators.popularity import merge_popularity
 from mise.sources.topics import read_topic_stream
-from mise.sources.tables import path_exists
+from mise.sources.tables import complete_folders, read_path, write_table
 from mise.streaming.common import BATCH_COLUMN, configure_streaming, read_batches, write_batch
 
 COUNTS = "counts"
@@ -36,8 +38,6 @@ SNAPSHOTS = "snapshots"
 SNAPSHOT_EVERY = 100
 SNAPSHOT_COLUMN = "upto"
 COUNT_SCHEMA = schemas.RECIPE_POPULARITY
-SNAPSHOT_SCHEMA = T.StructType(list(COUNT_SCHEMA.fields)
-                               + [T.StructField(SNAPSHOT_COLUMN, T.LongType())])
 
 
 def start_popularity_counts(spark: SparkSession, source: str, out_root: str,
@@ -62,12 +62,11 @@ def start_popularity_counts(spark: SparkSession, source: str, out_root: str,
     return writer.start()
 
 
-def _newest_snapshot(spark: SparkSession, out_root: str) -> int | None:
-    path = f"{out_root}/{SNAPSHOTS}"
-    if not path_exists(spark, path):
-        return None
-    snaps = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
-    return snaps.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+def _newest_snapshot(spark: SparkSession, out_root: str) -> tuple[int, str] | None:
+    """The last batch id and the folder of the newest snapshot that was written in full."""
+    folders = complete_folders(spark, f"{out_root}/{SNAPSHOTS}/{SNAPSHOT_COLUMN}=*/attempt=*")
+    return max(((int(re.search(rf"{SNAPSHOT_COLUMN}=(\d+)/", f)[1]), f) for f in folders),
+               default=None)
 
 
 def latest_running_counts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -75,12 +74,12 @@ def latest_running_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
     Reads the newest snapshot and only the micro-batches committed after it.
     """
-    upto = _newest_snapshot(spark, out_root)
+    newest = _newest_snapshot(spark, out_root)
     running = read_batches(spark, f"{out_root}/{COUNTS}", COUNT_SCHEMA)
-    if upto is not None:
-        snap = (spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{out_root}/{SNAPSHOTS}")
-                .filter(F.col(SNAPSHOT_COLUMN) == upto)
-                .select("recipe_id", "like_count", F.col(SNAPSHOT_COLUMN).alias(BATCH_COLUMN)))
+    if newest is not None:
+        upto, folder = newest
+        snap = read_path(spark, folder, COUNT_SCHEMA).withColumn(
+            BATCH_COLUMN, F.lit(upto).cast("bigint"))
         running = snap.unionByName(running.filter(F.col(BATCH_COLUMN) > upto))
     return running.groupBy("recipe_id").agg(
         F.max_by("like_count", BATCH_COLUMN).alias("like_count"),
@@ -88,14 +87,18 @@ def latest_running_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def snapshot_running_counts(spark: SparkSession, out_root: str) -> int | None:
-    """Fold every committed micro-batch into a snapshot; return its last batch id."""
+    """Fold every committed micro-batch into a snapshot; return its last batch id.
+
+    Each attempt writes a folder of its own, and readers take finished ones
+    only. A crash on the way leaves the micro-batches and the earlier
+    snapshots to count with.
+    """
     latest = latest_running_counts(spark, out_root)
     upto = latest.agg(F.max(BATCH_COLUMN)).first()[0]
-    if upto is None:
-        return None
-    path = f"{out_root}/{SNAPSHOTS}/{SNAPSHOT_COLUMN}={upto}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        latest.select("recipe_id", "like_count").write.mode("append").parquet(path)
+    newest = _newest_snapshot(spark, out_root)
+    if upto is not None and (newest is None or newest[0] < upto):
+        write_table(latest.select("recipe_id", "like_count"),
+                    f"{out_root}/{SNAPSHOTS}/{SNAPSHOT_COLUMN}={upto}/attempt={uuid.uuid4().hex}")
     return upto
 
 
