@@ -34,6 +34,7 @@ STATES = 1024
 BLOCK_TOKENS = 1 << 19
 FILE_TOKENS = 1 << 25
 KNOWN_PIECES = 1_000_000    # about 200 MB in a worker process
+MARKS = ".,;:!?"
 SPACE = "\u0120"            # how byte-level vocabularies write a space
 _WORD = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
@@ -149,6 +150,7 @@ class PieceCoder:
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.normalizer is not None:
             raise ValueError("tokenizers that change the text first can't be used piece by piece")
+        self.marks = {mark: self.encode(mark).tobytes() for mark in MARKS}
         self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.opens[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith(SPACE)]] = True
 
@@ -157,22 +159,34 @@ class PieceCoder:
         return np.array(found[0].ids, np.uint32)
 
     def learn(self, pieces: set[str]) -> None:
-        for some in batched(pieces, 100):
+        """Encode new pieces; a mark after a letter or digit is a word of its own."""
+        marked = {p: p[:-1] for p in pieces if p[-1] in self.marks and p[-2:-1].isalnum()}
+        for some in batched(pieces.difference(marked).union(marked.values()).difference(self.known),
+                            100):
             ids = self.encode(" " + " ".join(some))
             data, starts = ids.tobytes(), (4 * np.flatnonzero(self.opens[ids])).tolist()
             for piece, start, end in zip(some, starts, [*starts[1:], len(data)], strict=True):
                 self.known[piece] = data[start:end]
+        for piece, word in marked.items():
+            self.known[piece] = self.known[word] + self.marks[piece[-1]]
 
     def read(self, text: str) -> bytes:
         """The ids of a whole text."""
         first, *pieces = text.split(" ")
         if len(self.known) >= KNOWN_PIECES:
             self.known.clear()
-        new = set(pieces).difference(self.known)
-        if not first or first[-1].isspace() or any(not p or p[-1].isspace() for p in new):
+        ids = list(map(self.known.get, pieces))
+        if None in ids:
+            missing = [i for i, found in enumerate(ids) if found is None]
+            new = {pieces[i] for i in missing}
+            if any(not p or p[-1].isspace() for p in new):
+                return self.encode(text).tobytes()
+            self.learn(new)
+            for i in missing:
+                ids[i] = self.known[pieces[i]]
+        if not first or first[-1].isspace():
             return self.encode(text).tobytes()
-        self.learn(new)
-        return self.encode(first).tobytes() + b"".join(map(self.known.__getitem__, pieces))
+        return self.encode(first).tobytes() + b"".join(ids)
 
 
 @cache
