@@ -2,7 +2,9 @@
 
 For each language a raw-content zstandard dictionary is made from excerpts
 of labelled texts. A text is compressed with every dictionary; the language
-whose dictionary makes it smallest wins. A text that two languages compress
+whose dictionary makes it smallest wins. Long texts are compressed piece by
+piece, as a dictionary helps most at the start: so the verdict doesn't depend
+on length. A text that two languages compress
 alike, within a share of its compressed size, is rejected: it is in neither
 language, or in no language at all.
 """
@@ -22,6 +24,7 @@ from mise.llm.common import values
 
 UNKNOWN = "und"
 LEVEL = 6
+PIECE_BYTES = 8192    # texts are compressed in pieces, each helped by the dictionary anew
 
 
 class LanguageModel(NamedTuple):
@@ -82,7 +85,8 @@ def classify(text: str | None, languages: tuple[str, ...], compressors: list,
     if not text or not languages or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, True
     data = text.encode("utf-8", "surrogatepass")
-    sizes = [len(c.compress(data)) for c in compressors]
+    pieces = [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
+    sizes = [sum(len(c.compress(piece)) for piece in pieces) for c in compressors]
     best = min(sizes)
     score = 1 / sum(2.0 ** max(best - size, -1000) for size in sizes)
     narrow = sorted(sizes)[1] - best < min_margin * best if len(sizes) > 1 else False

@@ -73,6 +73,22 @@ def test_texts_in_no_learned_language_are_rejected(spark, medium_dir):
         rejected).first()[0] == 1
 
 
+def test_language_verdicts_do_not_depend_on_length(spark, medium_dir):
+    """Each language's texts, once alone and once repeated a hundred times."""
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    model = fit_languages(docs.select("text", "lang"))
+    some = docs.where("length(text) BETWEEN 600 AND 3000").where(F.col("doc_id") % 7 == 0)
+
+    def verdict(text):
+        return identify_language(text, model)
+
+    rows = some.select("lang", verdict(F.col("text")).alias("once"),
+                       verdict(F.repeat(F.concat("text", F.lit("\n")), F.lit(100))).alias("often"))
+    rows = rows.collect()
+    same = [r for r in rows if r.once[0] == r.often[0] and r.once[2] == r.often[2]]
+    assert {r.lang for r in rows} == {"de", "en", "es", "fr"} and len(same) > 0.98 * len(rows)
+
+
 def test_license_wordings_are_confirmed_word_by_word():
     scan = LicenseScanner().scan
     found = scan("Some text.\nReleased under the MIT License.\nMore.\n"
