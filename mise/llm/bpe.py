@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from mise.functions.fence import fence
 from mise.llm.pieces import Pieces
-from mise.llm.vocabulary import block_answers, index_words, pack, unpack, unpack_words
+from mise.llm.vocabulary import block_answers, index_words, pack, unpack, unpack_words, word_groups
 
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"
            r"\s+(?!\S)|\s+")
@@ -48,7 +48,7 @@ class PreTokens:
     def __init__(self, pattern: str = PATTERN):
         self.words: dict[str, int] = {}
         self.split = regex.compile(pattern).findall
-        self.pieces = Pieces(self.number)
+        self.pieces = Pieces(self.number, 200_000)
 
     def number(self, text: str) -> bytes:
         words = self.words
@@ -68,13 +68,12 @@ def coder(path: str) -> tiktoken.Encoding:
 def encode(docs: DataFrame, ranks_path: str | None = None, groups: int | None = None) -> DataFrame:
     """(doc_id, ids) for every row of ``docs`` (doc_id, text), as the tokenizer would encode it.
 
-    Words are shared out to ``groups`` groups; by default four for each
-    shuffle partition, so that groups stay small where partitions do. Null
-    and empty texts have no ids. Repeated rows and null ids are kept.
+    Words are shared out to ``groups`` groups, by default as many as the size
+    of the texts asks for. Null and empty texts have no ids. Repeated rows and null ids are kept.
     """
     path = ranks_path or default_ranks()
     if groups is None:
-        groups = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        groups = word_groups(docs)
     kind = dict(docs.dtypes)["doc_id"]
     index = index_words(docs.select("doc_id", "text", F.lit(False).alias("marked")),
                         PreTokens, groups).repartition("block")

@@ -32,7 +32,7 @@ SPAN = len(MASKS[0])
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf"
                        "\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _MIX = 0x9E3779B97F4A7C15
-_WORD_CACHE = 1 << 19
+_WORD_CACHE = 1 << 17
 
 # Upper case letters become lower case, other ASCII than letters and digits a space.
 _PLAIN = bytes(ord(chr(c).lower()) if c < 128 and chr(c).isalnum() else c if c > 127 else 32

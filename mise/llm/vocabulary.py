@@ -23,14 +23,20 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # A block ends when its list or its documents reach one of these sizes.
-MAX_WORDS = 400_000
-MAX_PLACES = 6_000_000
+MAX_WORDS = 250_000
+MAX_PLACES = 2_000_000
+PACKED_TOGETHER = 1 << 18    # numbers, as packing takes some 80 bytes for each
+GROUP_BYTES = 1 << 22        # of text, whose words are worked on in one call
 
 
 def pack(numbers: np.ndarray) -> bytes:
     """Unsigned numbers below 2^32 in 7-bit groups, low ones first."""
+    if len(numbers) > PACKED_TOGETHER:
+        return b"".join(pack(numbers[i:i + PACKED_TOGETHER])
+                        for i in range(0, len(numbers), PACKED_TOGETHER))
     n = numbers.astype(np.uint64)
     need = np.stack([np.ones(len(n), bool)] + [n >= (1 << 7 * i) for i in range(1, 5)], axis=1)
     parts = np.stack([(n >> np.uint64(7 * i)) & np.uint64(127) for i in range(5)], axis=1)
@@ -61,6 +67,11 @@ def unpack_words(data: bytes) -> list[bytes]:
     return [blob[a:b] for a, b in zip([at, *ends.tolist()], ends.tolist())]
 
 
+def word_groups(docs: DataFrame) -> int:
+    """Groups to share the words of ``docs`` (text) out to, so that each stays small."""
+    return 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
+
+
 def index_words(docs: DataFrame, reader: Callable, groups: int) -> DataFrame:
     """The index table of ``docs`` (doc_id, text, marked).
 
