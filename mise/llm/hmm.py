@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mise.llm.common import words_of, written
-from mise.llm.vocabulary import block_answers, index_words, pack, unpack, unpack_words
+from mise.llm.vocabulary import block_answers, index_words, pack, unpack, unpack_words, word_groups
 
 CLASSES = 256
 STATES = 6
+STAYING = 10    # times likelier at first to stay in a state than to move
 # Training cuts texts into stretches of this many words, each from the start state.
 STRETCH = 256
+ROUNDS = 10
 _LANES = 4096
 END = b"\n"  # no word holds white space
 
@@ -62,10 +64,11 @@ class Hmm(NamedTuple):
 
     @classmethod
     def first(cls, states: int = STATES) -> Hmm:
-        """A nearly even model; small fixed differences let states drift apart."""
+        """A fixed uneven model whose states tend to stay, so that training tells them apart."""
         draws = np.random.default_rng(0)
-        return cls.of(1 + draws.random(states), 1 + draws.random((states, states)),
-                      1 + draws.random((states, CLASSES)))
+        return cls.of(1 + draws.random(states),
+                      1 + draws.random((states, states)) + STAYING * states * np.eye(states),
+                      draws.random((states, CLASSES)) ** 2)
 
     @classmethod
     def of(cls, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Hmm:
@@ -107,12 +110,19 @@ def log_likelihoods(model: Hmm, texts: list[np.ndarray]) -> np.ndarray:
 
 def expected_counts(model: Hmm, texts: list[np.ndarray]) -> np.ndarray:
     """Expected starts, moves and emissions of the texts under the model, in one row."""
+    return counts_and_likelihood(model, texts)[:-1]
+
+
+def counts_and_likelihood(model: Hmm, texts: list[np.ndarray]) -> np.ndarray:
+    """The expected counts, followed by the log10 probability of all texts."""
     _, steps = _steps(texts)
     steps = list(steps)
-    emits, ahead = np.ascontiguousarray(model.emits.T), []
+    emits, ahead, likelihood = np.ascontiguousarray(model.emits.T), [], 0.0
     for _, seen in steps:
         state = (ahead[-1][:len(seen)] @ model.moves if ahead else model.start) * emits[seen]
-        ahead.append(state / state.sum(1, keepdims=True))
+        scale = state.sum(1, keepdims=True)
+        ahead.append(state / scale)
+        likelihood += np.log10(scale).sum()
     moves, weights, back = np.zeros_like(model.moves), [None] * len(steps), None
     for t in range(len(steps) - 1, -1, -1):
         running, seen = steps[t]
@@ -129,13 +139,19 @@ def expected_counts(model: Hmm, texts: list[np.ndarray]) -> np.ndarray:
         back = after, seen
     seen, weight = np.concatenate([s for _, s in steps]), np.concatenate(weights)
     counts = [np.bincount(seen, w, CLASSES) for w in weight.T]
-    return np.concatenate([weights[0].sum(0), (moves * model.moves).ravel(), *counts])
+    return np.concatenate([weights[0].sum(0), (moves * model.moves).ravel(), *counts, [likelihood]])
 
 
-def train(texts: DataFrame, rounds: int = 4, states: int = STATES) -> Hmm:
-    """Fit states to ``texts`` (classes: one byte per word) by Baum-Welch rounds."""
-    model = Hmm.first(states)
-    for _ in range(rounds):
+def train(texts: DataFrame, rounds: int = ROUNDS, states: int = STATES,
+          least_gain: float = 0.001) -> Hmm:
+    """Fit states to ``texts`` (classes: one byte per word) by Baum-Welch rounds.
+
+    Training ends after ``rounds``, or when a round adds less than
+    ``least_gain`` to the log10 probability of a token. The first rounds are
+    not judged, as states part slowly at first.
+    """
+    model, before = Hmm.first(states), None
+    for done in range(rounds):
         def count(batches: Iterator[pa.RecordBatch], model: Hmm = model
                   ) -> Iterator[pa.RecordBatch]:
             total, held = 0, []
@@ -144,10 +160,10 @@ def train(texts: DataFrame, rounds: int = 4, states: int = STATES) -> Hmm:
                     seen = np.frombuffer(text.as_py(), np.uint8)
                     held += [seen[i:i + STRETCH] for i in range(0, len(seen), STRETCH)]
                     while len(held) >= _LANES:
-                        total = total + expected_counts(model, held[:_LANES])
+                        total = total + counts_and_likelihood(model, held[:_LANES])
                         held = held[_LANES:]
             if held:
-                total = total + expected_counts(model, held)
+                total = total + counts_and_likelihood(model, held)
             if isinstance(total, np.ndarray):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(len(total))), pa.array(total)], names=["cell", "n"])
@@ -156,10 +172,13 @@ def train(texts: DataFrame, rounds: int = 4, states: int = STATES) -> Hmm:
                 .groupBy("cell").agg(F.sum("n").alias("n")).collect())
         if not rows:
             break
-        sums = np.zeros(states * (1 + states + CLASSES))
-        sums[[r.cell for r in rows]] = [r.n for r in rows]
+        *sums, likelihood = [r.n for r in sorted(rows)]
         start, moves, emits = np.split(sums, [states, states * (states + 1)])
         model = Hmm.of(start, moves.reshape(states, states), emits.reshape(states, CLASSES))
+        likelihood /= emits.sum()
+        if before is not None and done > 4 and likelihood - before < least_gain:
+            break
+        before = likelihood
     return model
 
 
@@ -193,7 +212,7 @@ def _word_counts(lists: DataFrame) -> DataFrame:
         count, "block bigint, group bigint, check bigint, class int, counts binary")
 
 
-def score_texts(docs: DataFrame, rounds: int = 4, groups: int | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, rounds: int = ROUNDS, groups: int | None = None) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, marked) by a model of the marked ones.
 
     Returns doc_id, marked, n_tokens (words and one end), n_known (tokens
@@ -203,7 +222,7 @@ def score_texts(docs: DataFrame, rounds: int = 4, groups: int | None = None) ->
     """
     kind = dict(docs.dtypes)["doc_id"]
     if groups is None:
-        groups = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        groups = word_groups(docs)
     index = written(index_words(docs, LowerWords, groups), "words")
     texts = index.where("group = -1")
     model = train(texts.where("marked").select(F.col("extra").alias("classes")), rounds)

@@ -17,7 +17,7 @@ from mise.llm.language import fit_languages, identify_language
 from mise.llm.licenses import license_statements
 from mise.llm.quality import quality_report
 from mise.llm.rank_bpe import decode_ids, encode_text
-from mise.llm.shards import number_slots, place, tree
+from mise.llm.shards import BASE_SHARDS, number_slots, place, tree
 from mise.llm.simhash import near_duplicates
 from mise.llm.token_files import read_token_files, write_token_files
 from mise.llm.warc import PAGE_ID, read_warc, write_warc
@@ -51,7 +51,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
-    """A shard and a slot for every document, and its shard if there were one more."""
+    """A shard and a slot for every document, and its shard if there were one more.
+
+    Fewer shards than the tree has from the start are refused: there, one more
+    would also move rows between old ones.
+    """
+    if shards < BASE_SHARDS:
+        raise ValueError(f"at least {BASE_SHARDS} shards are needed")
     docs = _table(spark, data_dir, "documents").select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("bigint").alias("size"),
         F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).alias("text_crc32"))

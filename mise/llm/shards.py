@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+BASE_SHARDS = 40
+
+
 class Shard(NamedTuple):
     region: int
     rack: int
@@ -21,7 +24,7 @@ class Shard(NamedTuple):
     weight: float = 1.0
 
 
-def tree(shards: int, base: int = 40, racks: int = 2, per_rack: int = 5) -> list[Shard]:
+def tree(shards: int, base: int = BASE_SHARDS, racks: int = 2, per_rack: int = 5) -> list[Shard]:
     """A tree for ``shards`` equal shards.
 
     The first ``base`` fill regions of ``racks`` racks with ``per_rack``

@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mise.llm import hmm, token_files, warc
+from mise.llm import hmm, queries, token_files, warc
 from mise.llm.bpe import PATTERN, decode, default_ranks, encode, read_ranks
 from mise.llm.common import open_shared
 from mise.llm.shards import Shard, number_slots, place, tree
@@ -174,3 +174,15 @@ def test_scores_match_plain_word_counts(odd_docs):
         assert r.base_score == pytest.approx(sum(log10((seen[w] + 1) / room) for w in words))
         assert r.score < 0
     assert hmm.score_texts(docs.limit(0), rounds=1).count() == 0
+
+
+def test_the_markov_model_beats_word_counts_on_held_out_texts(spark, medium_dir):
+    rows = queries.modelled_documents(spark, medium_dir).where("held_out")
+    r = rows.agg(F.sum("score").alias("score"), F.sum("base_score").alias("base"),
+                 F.sum("n_tokens").alias("n")).first()
+    assert r.score - r.base > 0.1 * r.n
+
+
+def test_fewer_shards_than_the_tree_starts_with_are_refused(spark, small_dir):
+    with pytest.raises(ValueError, match="at least 40"):
+        queries.document_shards(spark, small_dir, 12)
