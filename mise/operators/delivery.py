@@ -109,11 +109,6 @@ def release_due_retries(failed: DataFrame, as_of: dt.datetime,
                       "retry_count", "due_at")
 
 
-def release_records(released: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Rows to append to the release log for retries just published."""
-    return released.select(*SOURCE_KEY, F.lit(as_of).alias("released_at"))
-
-
 def recover_likes(failed: DataFrame) -> DataFrame:
     """Retry every like message still waiting with the like handler.
 

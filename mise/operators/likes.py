@@ -8,12 +8,14 @@ recipe or user exists elsewhere does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mise.functions import json as J
 from mise.functions.fence import fence, materialize
-from mise.functions.uuids import is_lower_uuid
+from mise.functions.uuids import canonical_uuid, is_lower_uuid
+from mise.operators.events import decode_like_events, like_topic
+from mise.operators.trends import YEAR_10000
 
 LIKE_TOPIC = "recipe-likes"
 LIKE_ACTION = "like"
@@ -107,3 +109,29 @@ def likes_per_recipe(valid: DataFrame) -> DataFrame:
     return valid.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("like_count"))
 
 
+
+
+def apply_unlikes(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """Stored likes brought up to date with the like and unlike events of the topic.
+
+    A pair stays liked if it has a like after its last unlike, or no unlike; at
+    equal times the unlike wins. A stored like that still holds keeps its
+    time, an unknown one being earlier than every event; otherwise the first
+    like since counts. Events without two UUIDs or a plausible time are
+    ignored. Order and repetition of events make no difference.
+    """
+    event = decode_like_events(like_topic(messages).select("value")).where("NOT error").select(
+        canonical_uuid(F.col("user_id")).alias("user_id"),
+        canonical_uuid(F.col("recipe_id")).alias("recipe_id"),
+        F.when(F.col("event_timestamp").between(1, YEAR_10000 - 1),
+               F.timestamp_seconds("event_timestamp")).alias("at"),
+        F.when(F.col("action") == "unlike", "unlike").otherwise("like").alias("kind"))
+    seen = event.dropna().distinct().unionByName(stored.select(
+        "user_id", "recipe_id", F.col("created_at").alias("at"), F.lit("stored").alias("kind")))
+    pair = Window.partitionBy("user_id", "recipe_id")
+    taken_back = F.max(F.when(F.col("kind") == "unlike", F.col("at"))).over(pair)
+    since = seen.withColumn("taken_back", taken_back).where(
+        (F.col("kind") != "unlike") & (F.col("taken_back").isNull() | (F.col("at") > F.col("taken_back"))))
+    first = F.min(F.struct((F.col("kind") != "stored").alias("later"), "at"))
+    return since.groupBy("user_id", "recipe_id").agg(first.alias("first")).select(
+        "user_id", "recipe_id", F.col("first.at").alias("created_at"))

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mise import schemas
 from mise.functions.fence import materialize
 from mise.functions.headers import retry_headers
 from mise.operators import delivery
 from mise.operators.popularity import merge_popularity, recipe_popularity
 from mise.plans.sql_text import retry_count
 from mise.session import configure, target_dir
+from mise.sources.commits import commit_run, committed_runs
 from mise.sources.tables import (current_table, finished_versions, path_exists, read_path,
                                  read_table, reserve_version, write_next_version, write_table)
 from mise.sources.topics import write_topics
@@ -42,13 +45,6 @@ def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.route_dead_letters(_failed(spark, data_dir))
 
 
-RELEASE_LOG_SCHEMA = T.StructType([
-    T.StructField("source_topic", T.StringType()),
-    T.StructField("source_partition", T.IntegerType()),
-    T.StructField("source_offset", T.LongType()),
-    T.StructField("released_at", T.TimestampType()),
-])
-
 RELEASED_SCHEMA = T.StructType([
     T.StructField("source_topic", T.StringType()),
     T.StructField("source_partition", T.IntegerType()),
@@ -61,21 +57,37 @@ RELEASED_SCHEMA = T.StructType([
 ])
 
 
-def publish_due_retries(spark: SparkSession, failed: DataFrame, as_of: dt.datetime,
-                        topics: str, release_log: str, run_dir: str) -> DataFrame:
-    """Publish the retries due at ``as_of`` and append them to the release log.
+def releases(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """What committed runs under ``target`` have published."""
+    folders = [f"{target}/released/{run.folder.rpartition('/')[2]}"
+               for run in committed_runs(spark, target)]
+    return (spark.read.schema(schema).parquet(*folders) if folders
+            else spark.createDataFrame([], schema))
+
+
+def published_messages(spark: SparkSession, target: str) -> DataFrame:
+    """The messages of committed runs under ``target``, with the topic each went to."""
+    folders = [run.folder for run in committed_runs(spark, target)]
+    parts = [read_path(spark, folder, schemas.ENVELOPE) for folder in folders]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schemas.ENVELOPE))
+
+
+def publish_once(spark: SparkSession, due: DataFrame, target: str) -> DataFrame:
+    """Publish retries and record their release in one step; returns them.
 
-    The due rows are written once to ``run_dir`` (a new folder), published
-    from there to their topics, and then recorded in ``release_log``;
-    retries already recorded are skipped, so a rerun publishes nothing twice.
+    Messages and record go to folders of this attempt and count from the
+    moment it is committed. An attempt that stops before leaves nothing that
+    ``releases`` or ``published_messages`` would read, so the next one
+    publishes the same retries, once.
     """
-    logged = (read_path(spark, release_log, RELEASE_LOG_SCHEMA)
-              if path_exists(spark, release_log) else None)
-    write_table(delivery.release_due_retries(failed, as_of, logged), run_dir)
-    released = read_path(spark, run_dir, RELEASED_SCHEMA)
+    number = len(committed_runs(spark, target)) + 1
+    attempt = f"attempt={uuid.uuid4().hex}"
+    write_table(due, f"{target}/released/{attempt}")
+    released = read_path(spark, f"{target}/released/{attempt}", due.schema)
     write_topics(released.select(
-        "topic", "key", "value", retry_headers(F.col("retry_count")).alias("headers")), topics)
-    delivery.release_records(released, as_of).write.mode("append").parquet(release_log)
+        "topic", "key", "value", retry_headers(F.col("retry_count")).alias("headers")),
+        f"{target}/topics/{attempt}")
+    commit_run(spark, target, number, f"{target}/topics/{attempt}")
     return released
 
 
@@ -84,17 +96,17 @@ def release_due_retries(spark: SparkSession, data_dir: str,
                         target: str | None = None) -> DataFrame:
     """Publish the retries due at ``as_of`` and return them.
 
-    Topics and the release log live under ``target``, or in a new folder
-    under the checkpoint root; a second run on one target returns no rows.
+    Topics and the record of releases live under ``target``, or in a new
+    folder under the checkpoint root; a second run on one target returns no rows.
     """
     failed = _failed(spark, data_dir)
-    work = target_dir(spark, target, "release-retries")
-    return publish_due_retries(spark, failed, as_of, f"{work}/topics",
-                               f"{work}/release_log", f"{work}/runs/{uuid.uuid4().hex}")
+    target = target_dir(spark, target, "release-retries")
+    return publish_once(spark, delivery.release_due_retries(
+        failed, as_of, releases(spark, target, RELEASED_SCHEMA)), target)
 
 
 RECOVERED_SCHEMA = T.StructType([
-    *RELEASE_LOG_SCHEMA.fields[:3],
+    *RELEASED_SCHEMA.fields[:3],
     T.StructField("outcome", T.StringType()),
     T.StructField("retry_count", T.LongType()),
     T.StructField("recipe_id", T.StringType()),

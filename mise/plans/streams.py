@@ -10,22 +10,19 @@ checkpoint root.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mise import schemas
-from mise.functions.fence import materialize
-from mise.functions.headers import retry_headers
 from mise.operators import delivery, search
 from mise.operators.events import LIKE_TOPIC
 from mise.plans.catalog import SOUP_SEARCH_SQL
-from mise.plans.delivery import FAILURE_ROUTES_SQL
+from mise.plans.delivery import FAILURE_ROUTES_SQL, publish_once, releases
 from mise.plans.sql_text import retry_count
 from mise.session import configure, new_work_dir, target_dir
-from mise.sources.tables import (append_table, complete_folders, read_path, read_table, table_path,
+from mise.sources.tables import (append_table, read_path, read_table, table_path,
                                  write_table)
 from mise.sources.topics import write_topics
 from mise.streaming import likes as like_stream
@@ -170,29 +167,21 @@ def stream_release_retries(spark: SparkSession, data_dir: str, until: dt.datetim
 
     The outbox is filled by a stream and, like its checkpoint and the record
     of releases, lives under ``target``: a later call takes in new messages
-    and publishes what fell due since. A release is recorded after it is
-    published, so a crash between the two can repeat one call's messages but
-    loses none. Returns every retry released so far.
+    and publishes what fell due since. Messages and record are committed
+    together, so a crash neither repeats nor loses any. Returns every retry
+    released so far.
     """
     configure(spark)
     work = target_dir(spark, target, "release-stream")
     _twice(lambda: popularity_stream.start_route_failures(
         spark, table_path(data_dir, "like_messages"), f"{work}/outbox", f"{work}/checkpoint"))
 
-    def released() -> DataFrame:
-        runs = complete_folders(spark, f"{work}/released/run=*")
-        return (spark.read.schema(RELEASED_SCHEMA).parquet(*runs) if runs
-                else spark.createDataFrame([], RELEASED_SCHEMA))
-
-    due = materialize(
-        read_path(spark, f"{work}/outbox", OUTBOX_SCHEMA)
-        .where((F.col("topic") == LIKE_TOPIC) & (F.col("due_at") <= F.lit(until)))
-        .join(released(), ["source_partition", "source_offset"], "left_anti")
-        .select(*RELEASED_SCHEMA.names))
-    write_topics(due.select("topic", "key", "value",
-                            retry_headers(F.col("retry_count")).alias("headers")), f"{work}/topics")
-    write_table(due, f"{work}/released/run={uuid.uuid4().hex}")
-    return released()
+    publish_once(spark, read_path(spark, f"{work}/outbox", OUTBOX_SCHEMA)
+                 .where((F.col("topic") == LIKE_TOPIC) & (F.col("due_at") <= F.lit(until)))
+                 .join(releases(spark, work, RELEASED_SCHEMA),
+                       ["source_partition", "source_offset"], "left_anti")
+                 .select(*RELEASED_SCHEMA.names), work)
+    return releases(spark, work, RELEASED_SCHEMA)
 
 
 def stream_recipe_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

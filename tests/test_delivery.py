@@ -85,15 +85,22 @@ def test_envelopes_carry_only_the_retry_header(spark):
     assert [(h["key"], h["value"]) for h in env["headers"]] == [("x-retry-count", b"-3")]
 
 
-def test_publishing_due_retries_twice_publishes_once(spark, medium_dir, work_dir):
-    from mise.plans.delivery import RELEASE_AS_OF, publish_due_retries
+def test_publishing_due_retries_twice_publishes_once(spark, medium_dir, work_dir, monkeypatch):
+    """Also when the first attempt stops after publishing, before it is committed."""
+    from mise.plans import delivery as jobs
     failed = read_table(spark, medium_dir, "failed_deliveries")
-    topics, log = f"{work_dir}/topics", f"{work_dir}/log"
-    first = publish_due_retries(spark, failed, RELEASE_AS_OF, topics, log, f"{work_dir}/r1")
-    expected = delivery.release_due_retries(failed, RELEASE_AS_OF).count()
-    assert first.count() == expected > 0
-    second = publish_due_retries(spark, failed, RELEASE_AS_OF, topics, log, f"{work_dir}/r2")
-    assert second.count() == 0
-    published = spark.read.parquet(topics)
+    expected = delivery.release_due_retries(failed, jobs.RELEASE_AS_OF).count()
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(jobs, "commit_run", stop)
+        jobs.release_due_retries(spark, medium_dir, target=work_dir)
+    assert jobs.published_messages(spark, work_dir).count() == 0
+    assert jobs.release_due_retries(spark, medium_dir, target=work_dir).count() == expected > 0
+    assert jobs.release_due_retries(spark, medium_dir, target=work_dir).count() == 0
+    published = jobs.published_messages(spark, work_dir)
     assert published.count() == expected
     assert published.filter(F.size("headers") != 1).count() == 0
+    assert published.filter("topic IS NULL").count() == 0
