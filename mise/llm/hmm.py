@@ -25,7 +25,7 @@ STATES = 6
 STAYING = 10    # times likelier at first to stay in a state than to move
 # Training cuts texts into stretches of this many words, each from the start state.
 STRETCH = 256
-ROUNDS = 10
+ROUNDS = 8
 _LANES = 4096
 END = b"\n"  # no word holds white space
 
