@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A block ends when its list or its documents reach one of these sizes.
-MAX_WORDS = 250_000
-MAX_PLACES = 2_000_000
+MAX_WORDS = 300_000
+MAX_PLACES = 3_000_000
 PACKED_TOGETHER = 1 << 18    # numbers, as packing takes some 80 bytes for each
 GROUP_BYTES = 1 << 22        # of text, whose words are worked on in one call
 
