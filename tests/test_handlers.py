@@ -7,10 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from mise.functions.uuids import canonical_uuid
 from mise.operators import popularity
 from mise.operators.events import LIKE_TOPIC, VERSIONED_TOPIC, decode_like_events, like_topic
 from mise.operators.handlers import handle_topics, plain_likes
-from mise.plans import delivery, engagement, topics
+from mise.plans import engagement, topics
 from mise.sources.commits import Overtaken, commit_run, committed_runs, new_run
 from mise.sources.tables import read_table
 
@@ -108,7 +109,6 @@ def test_trends_equal_a_plain_count(spark, tables):
     decoded = decode_like_events(like_topic(read_table(spark, tables, "like_messages")))
     weeks = Counter()
     good = popularity.counted_events(read_table(spark, tables, "like_messages"))
-    from mise.functions.uuids import canonical_uuid
     for r in decoded.where("NOT error").select(
             canonical_uuid(F.col("recipe_id")).alias("id"), "event_timestamp").collect():
         if r.id and 1 <= r.event_timestamp < 253402300800:

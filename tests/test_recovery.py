@@ -6,11 +6,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from mise import schemas
 from mise.operators import likes, popularity
 from mise.operators.lookups import find_rows
 from mise.plans.engagement import user_by_external_id
-from mise.sources.tables import read_path, read_table, table_path, write_lookup_table
+from mise.sources.tables import read_table, table_path, write_lookup_table
 from mise.streaming import likes as like_stream
 from mise.streaming import popularity as popularity_stream
 from mise.streaming.common import run_available
@@ -82,7 +81,8 @@ def test_accounts_of_the_sign_in_log(spark, small_dir):
 
 def test_lookups_pass_over_row_groups_without_their_keys(spark, work_dir):
     rows = spark.range(40_000).select(
-        F.format_string("user-%06d", "id").alias("id"), F.sha1(F.col("id").cast("string")).alias("external_id"))
+        F.format_string("user-%06d", "id").alias("id"),
+        F.sha1(F.col("id").cast("string")).alias("external_id"))
     write_lookup_table(rows.coalesce(1), f"{work_dir}/users", ["id", "external_id"], 1000)
     table = spark.read.parquet(f"{work_dir}/users")
     wanted = rows.where("id = 'user-012345'").first()
