@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mise.operators import reports
-from mise.session import configure
-from mise.sources.tables import read_table
+from mise.operators import diets, reports
+from mise.session import configure, target_dir
+from mise.sources.tables import read_table, write_table
 
 PANTRY = ("salt", "garlic", "onion", "tomato", "basil", "rice", "flour", "butter", "lentils",
           "chickpeas", "ginger", "lime")
@@ -37,6 +37,20 @@ def recipes_by_ingredients(spark: SparkSession, data_dir: str,
         spark, data_dir, "recipes", "recipe_ingredients", "ingredients"), at_hand)
 
 
+def recipes_for_diets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """How many recipes suit each account's dietary flags, and the ten newest of them.
+
+    The flags that each recipe meets are written to ``recipe_diets`` under
+    ``target``, a folder without such a table: all recipes for an account are
+    those whose ``diets`` hold all its flags.
+    """
+    users, *tables = _tables(spark, data_dir, "users", "recipes", "recipe_ingredients", "ingredients")
+    found = diets.recipe_diets(*tables)
+    path = f"{target_dir(spark, target, 'diets')}/recipe_diets"
+    write_table(found, path)
+    return diets.recipes_for_accounts(users, spark.read.schema(found.schema).parquet(path))
+
+
 # Reference SQL for the jobs above, over tables registered under their names.
 AUTHOR_FIGURES_SQL = """
 SELECT r.author_id, count(*) AS recipes,
