@@ -7,6 +7,10 @@ change. Windows of both sides are joined on their hashes; around every hit
 the two texts are then compared word by word. Items shorter than a mask are
 joined on a hash of all their words and must stand in the text unchanged.
 
+The benchmark may be of any size. Its hashes are a table, and tasks that scan
+texts hold only a Bloom filter of them, at most 16 MB large, which keeps clean
+texts out of the joins.
+
 With 12 words or more, a single changed word never hides an item; with 15 or
 more, two never do.
 """
@@ -14,7 +18,7 @@ more, two never do.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mise.llm.common import values
+from mise.llm.common import values, written
 
 # Places marked 1 are hashed, places marked 0 are ignored.
 MASKS = ("11101100101", "11001011101", "10110111001")
@@ -33,6 +37,11 @@ _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3
                        "\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _MIX = 0x9E3779B97F4A7C15
 _WORD_CACHE = 1 << 17
+# The Bloom filter: bits for each benchmark hash, the most bits (as a power of two), and where
+# in a hash its three places start.
+_BITS_PER_SEED = 256
+_MOST_BITS = 27
+_FIELDS = (0, 18, 36)
 
 # Upper case letters become lower case, other ASCII than letters and digits a space.
 _PLAIN = bytes(ord(chr(c).lower()) if c < 128 and chr(c).isalnum() else c if c > 127 else 32
@@ -80,119 +89,152 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return rolled
 
 
-class SeedIndex:
-    """The seed hashes of one block of benchmark items, sorted for lookup."""
+def _masks(lengths: Iterable[int]) -> list[str]:
+    """The masks that find items of the given lengths."""
+    short = sorted({n for n in lengths if 0 < n < SPAN})
+    return [*MASKS, *("1" * n for n in short)]
+
+
+_SEED = pa.struct([("hash", pa.int64()), ("place", pa.int32())])
+
+
+def _seeds(hashes: list[np.ndarray], places: list[np.ndarray]) -> list[dict]:
+    return [{"hash": h, "place": p} for found, at in zip(hashes, places, strict=True)
+            for h, p in zip(found.view(np.int64).tolist(), at.tolist(), strict=True)]
+
+
+def _item_seeds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    cache = _Words()
+    for texts in batches:
+        out = []
+        for text in values(texts):
+            words = word_hashes(text, cache)
+            masks = MASKS if len(words) >= SPAN else _masks([len(words)])[len(MASKS):]
+            found = [seed_hashes(words, mask) for mask in masks]
+            out.append({"words": words.tobytes(),
+                        "seeds": _seeds(found, [np.arange(len(x)) for x in found])})
+        yield pa.array(out, pa.struct([("words", pa.binary()), ("seeds", pa.list_(_SEED))]))
+
+
+def _seed_filter(seeds: DataFrame) -> np.ndarray:
+    """A Bloom filter of the seeds' hashes, as bytes whose number is a power of two."""
+    width = min(_MOST_BITS, max(16, (seeds.count() * _BITS_PER_SEED).bit_length()))
+    bit = F.explode(F.array(*[F.shiftrightunsigned("hash", start).bitwiseAND((1 << width) - 1) + 1
+                              for start in _FIELDS]))
+    parts = seeds.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    found = np.zeros(1 << (width - 3), np.uint8)
+    for row in parts.toLocalIterator():
+        start = (row.part - 1) * len(row.bits)
+        found[start:start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return found
+
+
+def _in_filter(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Places of the hashes that may be in the filter."""
+    last = np.uint64(8 * len(bits) - 1)
+    at = np.arange(len(hashes))
+    for start in _FIELDS:
+        bit = (hashes[at] >> np.uint64(start)) & last
+        at = at[(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+    return at
 
-    def __init__(self, items: list[tuple[int, str]]):
+
+def _scan(text: Column, masks: list[str], bits) -> Column:
+    """For texts with likely hits their word hashes and those hits, null for all others."""
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = _Words()
-        self.ids = [item_id for item_id, _ in items]
-        self.words = [word_hashes(text, cache) for _, text in items]
-        hashes, rows, places = [], [], []
-        whole = {n: "1" * n for n in sorted({len(w) for w in self.words}) if 0 < n < SPAN}
-        self.masks = (*MASKS, *whole.values())
-        for row, words in enumerate(self.words):
-            for mask in (whole[len(words)],) if len(words) in whole else MASKS:
-                found = seed_hashes(words, mask)
-                hashes.append(found)
-                rows.append(np.full(len(found), row, np.int32))
-                places.append(np.arange(len(found), dtype=np.int32))
-        joined = np.concatenate(hashes or [np.zeros(0, np.uint64)])
-        order = np.argsort(joined, kind="stable")
-        self.hashes = joined[order]
-        self.rows = np.concatenate(rows or [np.zeros(0, np.int32)])[order]
-        self.places = np.concatenate(places or [np.zeros(0, np.int32)])[order]
-        bits = max(16, int(len(joined) * 16).bit_length())
-        self.shift = np.uint64(64 - bits)
-        self.present = np.zeros(1 << bits, bool)
-        self.present[self.hashes >> self.shift] = True
-
-    def hits(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """(row, start of the item in the text) for every pair of equal hashes."""
-        found = set()
-        for mask in self.masks:
-            hashes = seed_hashes(words, mask)
-            at = np.flatnonzero(self.present[hashes >> self.shift])
-            first = np.searchsorted(self.hashes, hashes[at], "left")
-            last = np.searchsorted(self.hashes, hashes[at], "right")
-            for i in np.flatnonzero(last > first):
-                found.update((int(self.rows[k]), int(at[i]) - int(self.places[k]))
-                             for k in range(first[i], last[i]))
-        return found
+        for texts in batches:
+            out = []
+            for value in values(texts):
+                words = word_hashes(value, cache)
+                hashes = [seed_hashes(words, mask) for mask in masks]
+                places = [_in_filter(found, bits.value) for found in hashes]
+                hits = _seeds([h[at] for h, at in zip(hashes, places, strict=True)], places)
+                out.append({"words": words.tobytes(), "hits": hits} if hits else None)
+            yield pa.array(out, pa.struct([("words", pa.binary()), ("hits", pa.list_(_SEED))]))
+
+    return F.arrow_udf(scan, "struct<words binary, hits array<struct<hash bigint, place int>>>")(text)
 
 
-def overlap(text: np.ndarray, item: np.ndarray, shift: int,
+def overlap(text: np.ndarray, item: np.ndarray, item_words: int,
             rules: OverlapRules) -> tuple[int, int, int] | None:
-    """The best stretch of equal words with ``item`` laid over ``text`` at ``shift``.
+    """The best stretch of equal words in two stretches laid over each other.
 
     Returns its first word, its end and its number of equal words, or None if
-    it is too short. An equal word scores for the stretch what keeps the
-    share of changed words below the limit.
+    it is too short for an item of ``item_words``. An equal word scores for
+    the stretch what keeps the share of changed words below the limit.
     """
-    low, high = max(0, shift), min(len(text), shift + len(item))
-    equal = text[low:high] == item[low - shift:high - shift]
+    equal = text == item
     scores = np.concatenate([[0.0], np.cumsum(np.where(
         equal, rules.max_changed, rules.max_changed - 1))])
     gains = scores - np.minimum.accumulate(scores)
     end = int(np.argmax(gains))
     start = int(np.argmin(scores[:end + 1]))
     same = int(equal[start:end].sum())
-    if same < (len(item) if len(item) < SPAN else
-               min(rules.min_words, max(SPAN * 0.6, rules.min_share * len(item)))):
+    if same < (item_words if item_words < SPAN else
+               min(rules.min_words, max(SPAN * 0.6, rules.min_share * item_words))):
         return None
-    return low + start, low + end, same
-
-
-def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[int, str]]]:
-    block, size = [], 0
-    for row in benchmark.where("text <> ''").select("item_id", "text").toLocalIterator():
-        block.append((row.item_id, row.text))
-        size += len(row.text.split())
-        if size >= block_words:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-OVERLAP_TYPE = ("array<struct<item_id bigint, first_word int, end_word int, same_words int, "
-                "item_words int>>")
-_OVERLAP_ARROW = pa.list_(pa.struct([
-    ("item_id", pa.int64()), ("first_word", pa.int32()), ("end_word", pa.int32()),
-    ("same_words", pa.int32()), ("item_words", pa.int32())]))
-
-
-def benchmark_overlaps(text: Column, benchmark: DataFrame, block_words: int = 250_000,
-                       rules: OverlapRules = OverlapRules()) -> Column:
-    """An array of leaked passages for each text, empty for clean ones.
-
-    ``benchmark`` (item_id, text) is read in blocks of about ``block_words``
-    words, whose indexes are broadcast one by one; every text is compared
-    with every block in one scan. Word places count the text's words of
-    letters and digits, and each character of scripts without spaces. Items
-    shorter than ``SPAN`` words match exact copies only, however short they
-    are; null and empty texts match nothing; repeated items are each reported.
+    return start, end, same
+
+
+def _verified(text: Column, item: Column, item_words: Column, rules: OverlapRules) -> Column:
+    kind = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("same", pa.int32())])
+
+    def verify(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            found = (overlap(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), n, rules)
+                     for a, b, n in zip(*map(values, columns), strict=True))
+            yield pa.array([x and dict(zip(("start", "end", "same"), x, strict=True))
+                            for x in found], kind)
+
+    return F.arrow_udf(verify, "struct<start int, end int, same int>")(text, item, item_words)
+
+
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame,
+                       rules: OverlapRules = OverlapRules()) -> DataFrame:
+    """One row for each benchmark passage found in the ``text`` of a row of ``docs``.
+
+    Returns ``doc``, a struct of the row's other columns, then item_id,
+    first_word, end_word, same_words and item_words. Word places count the
+    text's words of letters and digits, and each character of scripts without
+    spaces. Items shorter than ``SPAN`` words match exact copies only, however
+    short they are; null and empty texts match nothing; repeated rows and
+    repeated items are each reported.
+
+    Texts are scanned once. Those with likely hits are written with their word
+    hashes; the hits are then joined with the benchmark's hashes, and each
+    place where an item may lie is compared on its own.
     """
-    context = benchmark.sparkSession.sparkContext
-
-    def against(index) -> Column:
-        def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            seeds, cache = index.value, _Words()
-            for texts in batches:
-                out = []
-                for value in values(texts):
-                    words = word_hashes(value, cache)
-                    best = {}
-                    for row, shift in seeds.hits(words):
-                        found = overlap(words, seeds.words[row], shift, rules)
-                        if found:
-                            best[row, found[0]] = max(found, best.get((row, found[0]), found))
-                    out.append([(seeds.ids[row], *found, len(seeds.words[row]))
-                                for (row, _), found in sorted(best.items())])
-                yield pa.array([[dict(zip(("item_id", "first_word", "end_word", "same_words",
-                                           "item_words"), x, strict=True)) for x in xs]
-                                for xs in out], _OVERLAP_ARROW)
-
-        return F.arrow_udf(find, OVERLAP_TYPE)(text)
-
-    found = [against(context.broadcast(SeedIndex(b))) for b in _blocks(benchmark, block_words)]
-    return F.concat(*found) if found else F.array().cast(OVERLAP_TYPE)
+    spark = docs.sparkSession
+    found = F.arrow_udf(_item_seeds, "struct<words binary, seeds array<struct<hash bigint, place int>>>")
+    items = written(benchmark.where("text <> ''").select("item_id", found("text").alias("x")).select(
+        F.monotonically_increasing_id().alias("item"), "item_id", "x.*"), "benchmark-items")
+    seeds = items.select("item", F.inline("seeds"))
+    length = (F.octet_length("words") / 8).cast("int")
+    short = items.where((length > 0) & (length < SPAN)).select(length).distinct().collect()
+    bits = spark.sparkContext.broadcast(_seed_filter(seeds))
+
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("doc")
+    likely = written(docs.select(others, _scan(docs["text"], _masks(n for n, in short), bits).alias("x"))
+                     .where("x IS NOT NULL").select(
+                         F.monotonically_increasing_id().alias("row"), "doc", "x.*"), "likely-leaks")
+    hits = likely.select("row", F.inline("hits")).withColumnRenamed("place", "at")
+    laid = hits.join(seeds, "hash").select("row", "item", (F.col("at") - F.col("place")).alias("shift")
+                                           ).distinct()
+
+    # Both sides of a comparison are cut to the words that lie over each other.
+    low = F.greatest(F.lit(0), "shift")
+    size = F.least(F.col("text_words"), F.col("shift") + F.col("item_words")) - low
+    pairs = laid.join(likely.select("row", F.col("words").alias("text"), length.alias("text_words")), "row"
+                      ).join(items.select("item", "words", length.alias("item_words")), "item").select(
+        "row", "item", "item_words", low.alias("low"),
+        F.substring("text", low * 8 + 1, size * 8).alias("part"),
+        F.substring("words", (low - F.col("shift")) * 8 + 1, size * 8).alias("against"))
+    best = pairs.select("row", "item", "item_words", "low", _verified(
+        F.col("part"), F.col("against"), F.col("item_words"), rules).alias("x")).where(
+        "x IS NOT NULL").groupBy("row", "item", "item_words", (F.col("low") + F.col("x.start")).alias(
+            "first_word")).agg(F.max(F.struct((F.col("low") + F.col("x.end")).alias("end_word"),
+                                              F.col("x.same").alias("same_words"))).alias("x"))
+    return best.join(likely.select("row", "doc"), "row").join(items.select("item", "item_id"), "item").select(
+        "doc", "item_id", "first_word", "x.end_word", "x.same_words", "item_words")

@@ -75,9 +75,9 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each benchmark passage found in a document; clean documents have none."""
-    docs = _table(spark, data_dir, "documents")
-    found = benchmark_overlaps(F.col("text"), _table(spark, data_dir, "benchmark"))
-    return docs.select("doc_id", F.inline(found))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = benchmark_overlaps(docs, _table(spark, data_dir, "benchmark"))
+    return found.select("doc.doc_id", *found.columns[1:])
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,11 +177,51 @@ def test_leaks_survive_changed_words_and_clean_texts_stay_clean(spark):
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(9, None)],
                                       "item_id bigint, text string")
     docs = spark.createDataFrame(texts, "doc_id bigint, text string")
-    for block_words in (30, 10_000):
-        got = docs.select("doc_id", F.inline(benchmark_overlaps(F.col("text"), benchmark, block_words)))
-        assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 3), (5, 0)}
-    none = docs.select(benchmark_overlaps(F.col("text"), benchmark.limit(0)).alias("x"))
-    assert none.where("size(x) > 0").count() == 0
+    got = benchmark_overlaps(docs, benchmark).collect()
+    assert sorted((r.doc.doc_id, r.item_id, r.first_word, r.end_word) for r in got) == [
+        (1, 3, 51, 86), (5, 0, 0, 40)]
+    assert benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
+    assert benchmark_overlaps(docs.limit(0), benchmark).count() == 0
+
+
+def test_leaks_match_a_comparison_of_all_places(spark):
+    """Passages with up to two changed words, cut at either end of a text or whole."""
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefgh", k=4)) for _ in range(500)]
+    items = [draw.choices(words, k=draw.choice([3, 8, 11, 15, 30, 60])) for _ in range(40)]
+    texts = []
+    for _ in range(60):
+        text = draw.choices(words, k=draw.randrange(80))
+        for item in draw.sample(items, draw.randrange(3)):
+            part = list(item)
+            if len(part) >= 15:
+                for i in draw.sample(range(len(part)), 2):
+                    part[i] = "changed"
+            text += part + draw.choices(words, k=draw.randrange(9))
+        texts.append(text[draw.choice([0, 0, 20]):])
+
+    def leaked(text, item):
+        for shift in range(-len(item), len(text)):
+            equal = [w == item[i - shift] for i, w in enumerate(text) if 0 <= i - shift < len(item)]
+            if len(item) < 11:
+                if len(equal) == len(item) and all(equal):
+                    return True
+                continue
+            # The best stretch: equal words count a quarter, changed ones cost three quarters.
+            runs = [(sum(0.25 if e else -0.75 for e in equal[a:b]), sum(equal[a:b]))
+                    for a in range(len(equal)) for b in range(a, len(equal) + 1)] if sum(equal) > 6 else []
+            if runs and max(runs)[1] >= min(13, max(6.6, 0.6 * len(item))):
+                return True
+        return False
+
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if leaked(text, item)}
+    docs = spark.createDataFrame([(d, " ".join(t), d) for d, t in enumerate(texts)] * 2,
+                                 "doc_id bigint, text string, item_id bigint")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)],
+                                      "item_id bigint, text string")
+    found = Counter((r.doc.item_id, r.item_id) for r in benchmark_overlaps(docs, benchmark).collect())
+    assert len(expected) > 30 and set(found) == expected
+    assert all(n % 2 == 0 for n in found.values())  # repeated rows are each reported
 
 
 def test_short_and_unspaced_benchmark_items_are_found(spark):
@@ -193,8 +233,8 @@ def test_short_and_unspaced_benchmark_items_are_found(spark):
              (5, "name ten rivers of the north in order of length"), (6, "水の沸点は何度でしょう"), (7, "of")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     docs = spark.createDataFrame(texts, "doc_id bigint, text string")
-    found = docs.select("doc_id", F.inline(benchmark_overlaps(F.col("text"), benchmark))).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (4, 4), (5, 5)]
+    found = benchmark_overlaps(docs, benchmark).collect()
+    assert sorted((r.doc.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (4, 4), (5, 5)]
     assert all(r.same_words == r.item_words for r in found)
 
 
