@@ -70,7 +70,10 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Drop documents that hold a passage of the benchmark table."""
     prepare_workers(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _keep(docs, F.size(benchmark_overlaps(F.col("text"), benchmark)) == 0)
+    marks = benchmark_overlaps(docs.select("doc_id", F.xxhash64("text").alias("digest"), "text"), benchmark)
+    leaks = written(marks.select("doc.*").distinct(), "leaks")
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"])
+                     & (F.xxhash64(docs["text"]) == leaks["digest"]), "left_anti")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
