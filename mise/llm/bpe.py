@@ -43,16 +43,19 @@ def default_ranks() -> str:
 
 
 class PreTokens:
-    """Reads texts as places in a growing list of pre-tokens."""
+    """Reads texts as places in a growing list of pre-tokens.
+
+    Nothing here refers back to the reader, so its words are freed with it.
+    """
 
     def __init__(self, pattern: str = PATTERN):
-        self.words: dict[str, int] = {}
-        self.split = regex.compile(pattern).findall
-        self.pieces = Pieces(self.number, 200_000)
+        self.words = words = {}
+        split = regex.compile(pattern).findall
+
+        def number(text: str) -> bytes:
+            return array("I", [words.setdefault(w, len(words)) for w in split(text)]).tobytes()
 
-    def number(self, text: str) -> bytes:
-        words = self.words
-        return array("I", [words.setdefault(w, len(words)) for w in self.split(text)]).tobytes()
+        self.pieces = Pieces(number, 200_000)
 
     def places(self, text: str) -> np.ndarray:
         return np.frombuffer(self.pieces.read(text), np.uint32)
