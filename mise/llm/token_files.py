@@ -10,11 +10,12 @@ checkpoint for each block with its place, its sizes and a checksum.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from mise.llm.common import open_shared, values, written
 from mise.llm.vocabulary import pack, unpack
@@ -33,9 +35,11 @@ LOW = np.uint64(1 << 31)     # states stay in [2^31, 2^63)
 STATES = 1024
 BLOCK_TOKENS = 1 << 19
 FILE_TOKENS = 1 << 25
+READ_TOGETHER = 50           # texts
 KNOWN_PIECES = 1_000_000    # about 200 MB in a worker process
 MARKS = ".,;:!?"
-SPACE = "\u0120"            # how byte-level vocabularies write a space
+SPACE, BREAK = "\u0120", "\u010a"    # how byte-level vocabularies write a space and a line break
+OTHER_LETTERS = "\u0500"    # from here on, what counts as a letter depends on the Unicode version
 _WORD = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
@@ -142,51 +146,98 @@ class PieceCoder:
     Byte-level BPE never merges a visible character with a space after it, so
     a piece that ends in one is encoded alike in every text. New pieces go
     through the tokenizer together and are told apart by the tokens that open
-    with a space. At most ``KNOWN_PIECES`` and those of one text are kept.
+    with a space. Words of letters skip the tokenizer's split pattern, which
+    would leave them whole; a line break between two words is a token of its
+    own, so both sides are pieces as well. At most ``KNOWN_PIECES`` and those of
+    texts read together are kept.
     """
 
     def __init__(self, path: str):
         self.known: dict[str, bytes] = {}
+        self.lines: dict[str, bytes] = {}    # what follows a line break, with the break's token
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.normalizer is not None:
             raise ValueError("tokenizers that change the text first can't be used piece by piece")
         self.marks = {mark: self.encode(mark).tobytes() for mark in MARKS}
-        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.opens[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith(SPACE)]] = True
-
-    def encode(self, text: str) -> np.ndarray:
-        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = {}
+        for gap, sign in ((" ", SPACE), ("\n", BREAK)):
+            self.opens[gap] = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.opens[gap][[i for t, i in vocabulary.items() if t.startswith(sign)]] = True
+        self.merger = Tokenizer(self.tokenizer.model) if self.keeps_words() else None
+        if self.merger:
+            self.merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def keeps_words(self) -> bool:
+        """Whether words of letters are never split, nor merged with white space after them."""
+        split = self.tokenizer.pre_tokenizer
+        if not isinstance(split, ByteLevel) or not split.use_regex or split.add_prefix_space:
+            return False
+        if any(re.search(r"^[^\W\d_]|\s", t.content)
+               for t in self.tokenizer.get_added_tokens_decoder().values()):
+            return False
+        tokens = self.tokenizer.decode_batch([[i] for i in range(self.tokenizer.get_vocab_size())],
+                                             skip_special_tokens=False)
+        return not any(re.search(r"\S\s|\n\S", t) for t in tokens)
+
+    def encode(self, text: str, tokenizer: Tokenizer | None = None) -> np.ndarray:
+        found = (tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)
         return np.array(found[0].ids, np.uint32)
 
+    def learn_after(self, gap: str, pieces: set[str], known: dict[str, bytes]) -> None:
+        """Add to ``known`` the ids of new pieces that follow a space or a line break."""
+        letters = {p for p in pieces if p.isalpha() and (p.isascii() or max(p) < OTHER_LETTERS)
+                   } if self.merger else set()
+        for tokenizer, group in ((self.merger, letters), (self.tokenizer, pieces - letters)):
+            for some in batched(group, 100):
+                ids = self.encode(gap + gap.join(some), tokenizer)
+                data, starts = ids.tobytes(), (4 * np.flatnonzero(self.opens[gap][ids])).tolist()
+                for piece, start, end in zip(some, starts, [*starts[1:], len(data)], strict=True):
+                    known[piece] = data[start:end]
+
     def learn(self, pieces: set[str]) -> None:
         """Encode new pieces; a mark after a letter or digit is a word of its own."""
+        lined = {}
+        if self.merger:
+            lined = {p: p.split("\n") for p in pieces
+                     if "\n" in p and not re.search(r"^\s|\s\n|\n\s|\s$", p)}
+            self.learn_after("\n", {x for _, *after in lined.values() for x in after
+                                    }.difference(self.lines), self.lines)
+            pieces = pieces.difference(lined).union(parts[0] for parts in lined.values())
         marked = {p: p[:-1] for p in pieces if p[-1] in self.marks and p[-2:-1].isalnum()}
-        for some in batched(pieces.difference(marked).union(marked.values()).difference(self.known),
-                            100):
-            ids = self.encode(" " + " ".join(some))
-            data, starts = ids.tobytes(), (4 * np.flatnonzero(self.opens[ids])).tolist()
-            for piece, start, end in zip(some, starts, [*starts[1:], len(data)], strict=True):
-                self.known[piece] = data[start:end]
+        self.learn_after(" ", pieces.difference(marked).union(marked.values()).difference(
+            self.known), self.known)
         for piece, word in marked.items():
             self.known[piece] = self.known[word] + self.marks[piece[-1]]
+        for piece, (head, *after) in lined.items():
+            self.known[piece] = self.known[head] + b"".join(map(self.lines.__getitem__, after))
 
     def read(self, text: str) -> bytes:
         """The ids of a whole text."""
-        first, *pieces = text.split(" ")
-        if len(self.known) >= KNOWN_PIECES:
+        return self.read_all([text])[0]
+
+    def read_all(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of whole texts, whose new pieces are encoded together."""
+        if len(self.known) + len(self.lines) >= KNOWN_PIECES:
             self.known.clear()
-        ids = list(map(self.known.get, pieces))
-        if None in ids:
-            missing = [i for i, found in enumerate(ids) if found is None]
-            new = {pieces[i] for i in missing}
-            if any(not p or p[-1].isspace() for p in new):
-                return self.encode(text).tobytes()
-            self.learn(new)
-            for i in missing:
-                ids[i] = self.known[pieces[i]]
-        if not first or first[-1].isspace():
-            return self.encode(text).tobytes()
-        return self.encode(first).tobytes() + b"".join(ids)
+            self.lines.clear()
+        read, new = [], set()
+        for text in texts:
+            first, *pieces = text.split(" ")
+            ids = list(map(self.known.get, pieces))
+            gaps = {i: pieces[i] for i, known in enumerate(ids) if known is None}
+            new.update(gaps.values())
+            read.append((text, first, ids, gaps))
+        self.learn({p for p in new if p and not p[-1].isspace()})
+        out = []
+        for text, first, ids, gaps in read:
+            for i, piece in gaps.items():
+                ids[i] = self.known.get(piece)
+            if None in ids or not first or first[-1].isspace():
+                out.append(self.encode(text).tobytes())  # white space before a space
+            else:
+                out.append(self.encode(first).tobytes() + b"".join(ids))
+        return out
 
 
 @cache
@@ -208,7 +259,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int,
     folder = folder or new_work_dir(docs.sparkSession, "tokens")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = coder(tokenizer_path).read
+        read = coder(tokenizer_path).read_all
         end = np.array([end_id], np.uint32)
         part, piece = TaskContext.get().partitionId(), 0
         ids, texts, held = [], [], 0
@@ -219,9 +270,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int,
                                                | write_file(path, ids, texts)])
 
         for rows in batches:
-            for doc_id, text in zip(values(rows["doc_id"]), values(rows["text"]), strict=True):
+            coded = chain.from_iterable(
+                read([text or "" for text in some]) for some in batched(values(rows["text"]),
+                                                                        READ_TOGETHER))
+            for doc_id, data in zip(values(rows["doc_id"]), coded, strict=True):
                 ids.append(doc_id)
-                texts.append(np.concatenate([np.frombuffer(read(text or ""), np.uint32), end]))
+                texts.append(np.concatenate([np.frombuffer(data, np.uint32), end]))
                 held += len(texts[-1])
                 if held >= FILE_TOKENS:
                     yield flush()

@@ -67,6 +67,17 @@ def test_pieces_give_the_ids_of_whole_texts():
         assert ids == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_around_line_breaks_are_encoded_once(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole, coder, seen = Tokenizer.from_file(path), token_files.PieceCoder(path), []
+    encode = coder.encode
+    monkeypatch.setattr(coder, "encode", lambda text, *more: seen.append(text) or encode(text, *more))
+    for text in ("An élan ends.\nNothing\nelse", "An end ends.\nNothing", "An élan\nelse it's\n'll"):
+        ids = np.frombuffer(coder.read(text), np.uint32).tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids
+    assert [sum(word in text for text in seen) for word in ("Nothing", "else", "élan")] == [1, 1, 1]
+
+
 def test_range_coder_on_skewed_and_single_tokens():
     draw = np.random.default_rng(3)
     for ids in (np.array([7]), np.full(5000, 3), draw.geometric(0.01, 70_001) % 50_000):
