@@ -11,6 +11,10 @@ partitions too small to hold a frequent phrase are left unsorted.
 
 Only the few phrases that a cut runs through are counted in several groups;
 their counts are added up afterwards.
+
+Pairs of words are counted first. A longer phrase is frequent only if all pairs
+in it are, so longer windows end at the first rare pair, and most need not be
+dealt out at all.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ import zlib
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count, pairwise, takewhile
 
 import numpy as np
@@ -37,6 +42,7 @@ GROUP_WORDS = 2_000_000    # counted together, copies of windows included
 SAMPLES = 32               # windows that each block offers as cuts
 MOST_SAMPLES = 100_000     # cuts are chosen from so many, about
 BUCKETS = 1 << 22          # hashed word counts, to leave out words that are rare for certain
+PAIR_BUCKETS = 1 << 25     # the same for hashed pairs of words
 BREAK = b"."
 # Upper-case A-Z become lower case, tabs spaces; what ends a piece becomes BREAK.
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r",
@@ -54,13 +60,19 @@ def _unpack(data: bytes, rows: int) -> np.ndarray:
     return np.ascontiguousarray(parts.reshape(rows, 4, -1).transpose(0, 2, 1)).view("<i4")[:, :, 0]
 
 
-def _windows(stream: np.ndarray) -> np.ndarray:
-    """A column of word numbers for each place in a window; 0 follows a piece's last word."""
-    padded = np.concatenate([stream, np.zeros(LONGEST - 1, stream.dtype)])
+def _windows(stream: np.ndarray, width: int, joined: np.ndarray | None = None) -> np.ndarray:
+    """A column of word numbers for each place in a window; 0 follows a piece's last word.
+
+    With ``joined``, which tells for each word whether the next may follow it in
+    a phrase, only windows of three words or more are given.
+    """
+    padded = np.concatenate([stream, np.zeros(width, stream.dtype)])
+    follows = np.concatenate([stream > 0 if joined is None else joined, np.zeros(width, bool)])
     columns = [stream]
-    for i in range(1, LONGEST):
-        columns.append(np.where(columns[-1] > 0, padded[i:i + len(stream)], 0))
-    return np.stack(columns)[:, stream > 0]
+    for i in range(1, width):
+        goes_on = (columns[-1] > 0) & follows[i - 1:i - 1 + len(stream)]
+        columns.append(np.where(goes_on, padded[i:i + len(stream)], 0))
+    return np.stack(columns)[:, columns[0 if joined is None else 2] > 0]
 
 
 def read_blocks(docs: DataFrame) -> DataFrame:
@@ -106,15 +118,12 @@ def read_blocks(docs: DataFrame) -> DataFrame:
               "samples array<binary>")
 
 
-def common_buckets(blocks: DataFrame, min_count: int) -> np.ndarray:
-    """Which buckets of hashed words have ``min_count`` occurrences; no others hold frequent words."""
-    bits = (blocks.select(F.explode("buckets").alias("b"))
-            .groupBy(F.shiftright("b", 32).alias("bucket"))
-            .agg(F.sum(F.col("b").bitwiseAND(0xFFFFFFFF)).alias("times"))
-            .where(F.col("times") >= min_count).select((F.col("bucket") + 1).alias("bucket"))
+def bucket_bits(buckets: DataFrame, size: int) -> np.ndarray:
+    """Which of ``size`` buckets are named in ``buckets`` (bucket)."""
+    bits = (buckets.select((F.col("bucket") + 1).alias("bucket"))
             .groupBy(F.bitmap_bucket_number("bucket").alias("part"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bucket")).alias("bits")).collect())
-    common = np.zeros(BUCKETS, bool)
+    common = np.zeros(size, bool)
     for part in bits:
         found = np.unpackbits(np.frombuffer(part.bits, np.uint8), bitorder="little")
         numbers = np.flatnonzero(found) + (part.part - 1) * len(found)
@@ -122,6 +131,28 @@ def common_buckets(blocks: DataFrame, min_count: int) -> np.ndarray:
     return common
 
 
+def common_buckets(blocks: DataFrame, min_count: int) -> np.ndarray:
+    """Which buckets of hashed words have ``min_count`` occurrences; no others hold frequent words."""
+    return bucket_bits(
+        blocks.select(F.explode("buckets").alias("b"))
+        .groupBy(F.shiftright("b", 32).alias("bucket"))
+        .agg(F.sum(F.col("b").bitwiseAND(0xFFFFFFFF)).alias("times"))
+        .where(F.col("times") >= min_count), BUCKETS)
+
+
+def pair_buckets(phrases: DataFrame) -> np.ndarray:
+    """Which buckets of hashed pairs hold a frequent one, by the pairs in ``phrases``."""
+    first, second = (F.crc32(F.concat("lang", F.split_part("phrase", F.lit(" "), F.lit(i))
+                                      ).cast("binary")) for i in (1, 2))
+    return bucket_bits(phrases.where("n_words = 2").select(
+        _pair(first, second).alias("bucket")), PAIR_BUCKETS)
+
+
+def _pair(first: F.Column | np.ndarray, second: F.Column | np.ndarray) -> F.Column | np.ndarray:
+    """The bucket of a pair by the checksums of its words."""
+    return (first * 1_000_003 + second) % PAIR_BUCKETS
+
+
 def choose_cuts(blocks: DataFrame, groups: int) -> list[tuple]:
     """Sampled windows, each with its language first, that part all windows into ``groups``."""
     samples = blocks.select("lang", F.explode("samples").alias("window"))
@@ -144,9 +175,14 @@ def _place(columns: np.ndarray, words: list[bytes], cut: tuple) -> int:
     return low
 
 
-def group_windows(blocks: DataFrame, common: np.ndarray, cuts: list[tuple]) -> DataFrame:
-    """Each block's different windows of common words with their counts, dealt out by the cuts."""
+def group_windows(blocks: DataFrame, common: np.ndarray, cuts: list[tuple], width: int = 2,
+                  pairs: np.ndarray | None = None) -> DataFrame:
+    """Each block's different windows of common words with their counts, dealt out by the cuts.
+
+    With the buckets of frequent ``pairs``, windows hold only such pairs, and three words or more.
+    """
     bits = np.packbits(common).tobytes()
+    pair_bits = None if pairs is None else np.packbits(pairs).tobytes()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         usual = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
@@ -157,14 +193,21 @@ def group_windows(blocks: DataFrame, common: np.ndarray, cuts: list[tuple]) -> D
     def parts(lang: str, words: list[bytes], stream: bytes, usual: np.ndarray
               ) -> Iterator[pa.RecordBatch]:
         seed = zlib.crc32(lang.encode())
-        kept = np.fromiter((usual[zlib.crc32(w, seed) % BUCKETS] for w in words), bool, len(words))
+        sums = np.fromiter((zlib.crc32(w, seed) for w in words), np.int64, len(words))
+        kept = usual[sums % BUCKETS]
         number = np.concatenate([[0], np.where(kept, np.cumsum(kept), 0)]).astype(np.int32)
         words = [w for w, k in zip(words, kept, strict=True) if k]
-        windows = _windows(number[_unpack(stream, 1)[0]])
+        stream, joined = number[_unpack(stream, 1)[0]], None
+        if pair_bits is not None:
+            sums = np.concatenate([[0], sums[kept]])[stream]
+            pair = _pair(sums[:-1], sums[1:])
+            found = np.frombuffer(pair_bits, np.uint8)[pair >> 3] >> (7 - (pair & 7)) & 1
+            joined = np.append(found > 0, False)
+        windows = _windows(stream, width, joined)
         keys = windows[::-1]
-        if len(words) < 1 << 21:  # two 64-bit keys sort faster than five numbers
-            a, b, c, d, e = windows.astype(np.int64)
-            keys = (d << 21 | e, a << 42 | b << 21 | c)
+        if len(words) < 1 << 21:  # 64-bit keys of three numbers sort faster than single ones
+            wide = windows.astype(np.int64)
+            keys = [reduce(lambda a, b: a << 21 | b, wide[i:i + 3]) for i in range(0, width, 3)][::-1]
         windows = windows[:, np.lexsort(keys)]
         first = np.ones(windows.shape[1], bool)
         first[1:] = (windows[:, 1:] != windows[:, :-1]).any(axis=0)
@@ -212,8 +255,9 @@ def frequent_partitions(columns: np.ndarray, times: np.ndarray, min_count: int
                 waiting.append((own[equal], (*phrase, int(pivot))))
 
 
-def count_phrases(grouped: DataFrame, cuts: list[tuple], min_count: int) -> DataFrame:
-    """(lang, phrase, n_words, times) of every phrase of up to ``LONGEST`` frequent words."""
+def count_phrases(grouped: DataFrame, cuts: list[tuple], min_count: int, shortest: int = 1,
+                  width: int = 2) -> DataFrame:
+    """(lang, phrase, n_words, times) of every frequent phrase of ``shortest`` to ``width`` words."""
     def tally(rows: pa.Table) -> pa.Table:
         group, out = rows["group"][0].as_py(), []
         for lang in rows["lang"].unique().to_pylist():
@@ -221,18 +265,18 @@ def count_phrases(grouped: DataFrame, cuts: list[tuple], min_count: int) -> Data
             for row in rows.filter(pa.compute.equal(rows["lang"], lang)).select(
                     ["words", "windows"]).to_pylist():
                 place = np.array([0, *map(numbers.__getitem__, unpack_words(row["words"]))], np.int32)
-                windows = _unpack(row["windows"], LONGEST + 1)
+                windows = _unpack(row["windows"], width + 1)
                 columns.append(np.vstack([place[windows[:-1]], windows[-1:]]))
             *columns, times = np.concatenate(columns, axis=1)
             times = times.astype(np.int64)
             names = [b"", *numbers]
             # Phrases that open a cut beside this group have windows on its other side as well.
             cut_through = {cut[1:n] for cut in cuts[max(0, group - 1):group + 1] if cut[0] == lang
-                           for n in range(2, LONGEST + 1) if n <= len(cut)}
+                           for n in range(shortest + 1, width + 1) if n <= len(cut)}
             found = [(phrase, size) for phrase, size in (
                 (tuple(names[i] for i in phrase), size)
                 for phrase, size in frequent_partitions(np.array(columns), times, min_count))
-                if phrase not in cut_through]
+                if len(phrase) >= shortest and phrase not in cut_through]
             for phrase in cut_through:
                 here = np.logical_and.reduce([column == numbers.get(word, -1) for column, word in
                                               zip(columns, phrase, strict=False)])
@@ -257,8 +301,12 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100) -> tuple[DataFrame,
     totals = blocks.groupBy("lang").agg(F.sum("total").alias("n"))
     groups = 1 + (blocks.agg(F.sum("total")).first()[0] or 0) // GROUP_WORDS
     cuts = choose_cuts(blocks, groups)
-    grouped = group_windows(blocks, common_buckets(blocks, min_count), cuts)
-    return written(count_phrases(grouped, cuts, min_count), "phrases"), totals
+    common = common_buckets(blocks, min_count)
+    wide_cuts = cuts[1::2]  # pairs take half the room of whole windows
+    short = written(count_phrases(group_windows(blocks, common, wide_cuts), wide_cuts, min_count),
+                    "phrases")
+    grouped = group_windows(blocks, common, cuts, LONGEST, pair_buckets(short))
+    return short.union(written(count_phrases(grouped, cuts, min_count, 3, LONGEST), "phrases")), totals
 
 
 def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000,

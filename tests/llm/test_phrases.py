@@ -105,6 +105,21 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch, block, group, top,
     assert sorted(map(tuple, found.collect())) == plain_collocations(rows, least, top)
 
 
+def test_longer_windows_hold_frequent_pairs_only(spark):
+    """Common words in ever new company fill windows of two words, but no longer ones."""
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(words[i * step % 40] for i in range(40)) for step in (1, 3, 7, 9, 11, 13)]
+    docs = spark.createDataFrame([("en", t) for t in texts + ["new york times"] * 5],
+                                 "lang string, text string")
+    blocks = phrases.written(phrases.read_blocks(docs.coalesce(1)), "blocks")
+    common = phrases.common_buckets(blocks, 5)
+    short = phrases.count_phrases(phrases.group_windows(blocks, common, []), [], 5)
+    assert {r.phrase for r in short.where("n_words = 2").collect()} == {"new york", "york times"}
+    row, = phrases.group_windows(blocks, common, [], 5, phrases.pair_buckets(short)).collect()
+    assert phrases.unpack_words(row.words) == [b"new", b"times", b"york"]
+    assert phrases._unpack(row.windows, 6).T.tolist() == [[1, 3, 2, 0, 0, 5]]
+
+
 def test_collocations_of_nothing(spark, odd_docs):
     docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     assert phrases.collocations(docs.limit(0)).count() == 0
