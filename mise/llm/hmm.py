@@ -26,6 +26,7 @@ STAYING = 10    # times likelier at first to stay in a state than to move
 # Training cuts texts into stretches of this many words, each from the start state.
 STRETCH = 256
 ROUNDS = 8
+SCALED_EVERY = 8    # steps; the probability of so many words is far from underflow
 _LANES = 4096
 END = b"\n"  # no word holds white space
 
@@ -76,33 +77,35 @@ class Hmm(NamedTuple):
         return cls(*((c + 0.01) / (c + 0.01).sum(-1, keepdims=True) for c in (start, moves, emits)))
 
 
-def _steps(texts: list[np.ndarray]) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]:
+def _steps(texts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
     """The order of texts by length, and per step the running texts' classes."""
     sizes = np.array([len(t) for t in texts])
     order = np.argsort(-sizes, kind="stable")
-    flat = np.concatenate([texts[i] for i in order])
+    flat = np.concatenate([texts[i] for i in order]).astype(np.intp)
     sizes = sizes[order]
     starts = np.cumsum(sizes) - sizes
-
-    def steps() -> Iterator[tuple[int, np.ndarray]]:
-        running = len(sizes)
-        for t in range(int(sizes[0])):
-            while sizes[running - 1] <= t:
-                running -= 1
-            yield running, flat[starts[:running] + t]
-
-    return order, steps()
+    running = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes[0]), "right")
+    return order, [flat[starts[:n] + t] for t, n in enumerate(running.tolist())]
 
 
 def log_likelihoods(model: Hmm, texts: list[np.ndarray]) -> np.ndarray:
     """log10 probability of each sequence of classes (each has one class at least)."""
     order, steps = _steps(texts)
-    total, emits, state = np.zeros(len(texts)), np.ascontiguousarray(model.emits.T), None
-    for running, seen in steps:
-        state = (model.start if state is None else state[:running] @ model.moves) * emits[seen]
-        scale = state.sum(1, keepdims=True)
-        state /= scale
-        total[:running] += np.log10(scale[:, 0])
+    total, state = np.zeros(len(texts)), None
+    for t, seen in enumerate(steps):
+        if state is None:
+            state = model.start[:, None] * model.emits.take(seen, 1)
+            continue
+        running = len(seen)
+        if running < state.shape[1]:
+            total[running:state.shape[1]] += np.log10(state[:, running:].sum(0))
+        state = model.moves.T @ state[:, :running]
+        state *= model.emits.take(seen, 1)
+        if t % SCALED_EVERY == 0:
+            scale = state.sum(0)
+            state /= scale
+            total[:running] += np.log10(scale)
+    total[:state.shape[1]] += np.log10(state.sum(0))
     out = np.empty(len(texts))
     out[order] = total
     return out
@@ -114,32 +117,42 @@ def expected_counts(model: Hmm, texts: list[np.ndarray]) -> np.ndarray:
 
 
 def counts_and_likelihood(model: Hmm, texts: list[np.ndarray]) -> np.ndarray:
-    """The expected counts, followed by the log10 probability of all texts."""
+    """The expected counts, followed by the log10 probability of all texts.
+
+    The backward pass divides by the scales of the forward pass and starts from
+    each text's remaining probability, so the weights of a step add up to one.
+    """
     _, steps = _steps(texts)
-    steps = list(steps)
-    emits, ahead, likelihood = np.ascontiguousarray(model.emits.T), [], 0.0
-    for _, seen in steps:
-        state = (ahead[-1][:len(seen)] @ model.moves if ahead else model.start) * emits[seen]
-        scale = state.sum(1, keepdims=True)
-        ahead.append(state / scale)
-        likelihood += np.log10(scale).sum()
-    moves, weights, back = np.zeros_like(model.moves), [None] * len(steps), None
+    ahead, emitted, scales, likelihood = [], [], {}, 0.0
+    for t, seen in enumerate(steps):
+        emitted.append(model.emits.take(seen, 1))
+        state = model.moves.T @ ahead[-1][:, :len(seen)] if ahead else model.start[:, None]
+        state = state * emitted[-1]
+        if t and t % SCALED_EVERY == 0:
+            scales[t] = state.sum(0)
+            state /= scales[t]
+            likelihood += np.log10(scales[t]).sum()
+        ahead.append(state)
+    moves, pull = np.zeros_like(model.moves), np.empty((len(model.start), 0))
     for t in range(len(steps) - 1, -1, -1):
-        running, seen = steps[t]
-        after = np.ones((running, len(model.start)))
-        if back is not None:
-            came, then = back
-            pull = came * emits[then]
-            follow = pull @ model.moves.T
-            scale = (ahead[t][:len(then)] * follow).sum(1, keepdims=True)
-            moves += (ahead[t][:len(then)] / scale).T @ pull
-            after[:len(then)] = follow / scale
-        weight = ahead[t] * after
-        weights[t] = weight / weight.sum(1, keepdims=True)
-        back = after, seen
-    seen, weight = np.concatenate([s for _, s in steps]), np.concatenate(weights)
-    counts = [np.bincount(seen, w, CLASSES) for w in weight.T]
-    return np.concatenate([weights[0].sum(0), (moves * model.moves).ravel(), *counts, [likelihood]])
+        state, going = ahead[t], pull.shape[1]
+        after = np.empty_like(state)
+        if going:
+            moves += state[:, :going] @ pull.T
+            after[:, :going] = model.moves @ pull
+        if going < state.shape[1]:
+            left = state[:, going:].sum(0)
+            likelihood += np.log10(left).sum()
+            after[:, going:] = 1 / left
+        state *= after
+        pull = after
+        pull *= emitted[t]
+        emitted[t] = None
+        if t in scales:
+            pull /= scales[t]
+    seen, weights = np.concatenate(steps), np.concatenate(ahead, axis=1)
+    counts = [np.bincount(seen, w, CLASSES) for w in weights]
+    return np.concatenate([ahead[0].sum(1), (moves * model.moves).ravel(), *counts, [likelihood]])
 
 
 def train(texts: DataFrame, rounds: int = ROUNDS, states: int = STATES,

@@ -172,6 +172,33 @@ def test_likelihood_is_exact_and_training_raises_it():
     assert scores == sorted(scores)
 
 
+def test_counts_of_improbable_texts_of_all_lengths_are_exact():
+    draw = np.random.default_rng(6)
+    emits = draw.random((3, hmm.CLASSES)) * 1e-12
+    model = hmm.Hmm(np.array([1, 1e-12, 1e-12]), 1e-12 + np.diag([1.0, 0.5, 0.2]), emits)
+    texts = [draw.integers(0, 9, n).astype(np.uint8) for n in (8, 1, 9, 2, 40, 17, 16, 9)]
+    starts, moves, seen, total = np.zeros(3), np.zeros((3, 3)), np.zeros((3, hmm.CLASSES)), []
+    for text in texts:
+        ahead, back, logs = [model.start * emits[:, text[0]]], [np.ones(3)], 0
+        for c in text[1:]:
+            logs += log10(ahead[-1].sum())
+            ahead.append(ahead[-1] / ahead[-1].sum() @ model.moves * emits[:, c])
+        for c in text[:0:-1]:
+            back.append(model.moves @ (emits[:, c] * back[-1] / back[-1].sum()))
+        back.reverse()
+        total.append(logs + log10(ahead[-1].sum()))
+        for i, c in enumerate(text):
+            weight = ahead[i] * back[i]
+            seen[:, c] += weight / weight.sum()
+            if i:
+                pair = np.outer(ahead[i - 1], emits[:, c] * back[i]) * model.moves
+                moves += pair / pair.sum()
+        starts += ahead[0] * back[0] / (ahead[0] * back[0]).sum()
+    assert hmm.log_likelihoods(model, texts) == pytest.approx(total)
+    assert hmm.counts_and_likelihood(model, texts) == pytest.approx(
+        np.concatenate([starts, moves.ravel(), seen.ravel(), [sum(total)]]))
+
+
 def test_scores_match_plain_word_counts(odd_docs):
     docs = odd_docs.withColumn("marked", F.coalesce(F.col("doc_id") != 7, F.lit(True)))
     texts = {r.doc_id: ((r.text or "").lower().encode().split() + [b"\n"], r.marked)
