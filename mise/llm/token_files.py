@@ -13,12 +13,14 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterator
 from functools import cache
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ LOW = np.uint64(1 << 31)     # states stay in [2^31, 2^63)
 STATES = 1024
 BLOCK_TOKENS = 1 << 19
 FILE_TOKENS = 1 << 25
-READ_TOGETHER = 50           # texts
+READ_TOGETHER = 1000         # texts
 KNOWN_PIECES = 1_000_000    # about 200 MB in a worker process
 MARKS = ".,;:!?"
 SPACE, BREAK = "\u0120", "\u010a"    # how byte-level vocabularies write a space and a line break
@@ -182,7 +184,7 @@ class PieceCoder:
 
     def encode(self, text: str, tokenizer: Tokenizer | None = None) -> np.ndarray:
         found = (tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found[0].ids, np.uint32)
+        return np.frombuffer(array("I", found[0].ids), np.uint32)
 
     def learn_after(self, gap: str, pieces: set[str], known: dict[str, bytes]) -> None:
         """Add to ``known`` the ids of new pieces that follow a space or a line break."""
@@ -214,30 +216,35 @@ class PieceCoder:
 
     def read(self, text: str) -> bytes:
         """The ids of a whole text."""
-        return self.read_all([text])[0]
+        return self.read_all(pa.array([text], pa.string()))[0]
 
-    def read_all(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of whole texts, whose new pieces are encoded together."""
+    def read_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of whole texts (null: none), whose distinct pieces are looked up once."""
         if len(self.known) + len(self.lines) >= KNOWN_PIECES:
             self.known.clear()
             self.lines.clear()
-        read, new = [], set()
-        for text in texts:
-            first, *pieces = text.split(" ")
-            ids = list(map(self.known.get, pieces))
-            gaps = {i: pieces[i] for i, known in enumerate(ids) if known is None}
-            new.update(gaps.values())
-            read.append((text, first, ids, gaps))
-        self.learn({p for p in new if p and not p[-1].isspace()})
-        out = []
-        for text, first, ids, gaps in read:
-            for i, piece in gaps.items():
-                ids[i] = self.known.get(piece)
-            if None in ids or not first or first[-1].isspace():
-                out.append(self.encode(text).tobytes())  # white space before a space
-            else:
-                out.append(self.encode(first).tobytes() + b"".join(ids))
-        return out
+        texts = texts.fill_null("")
+        split = pc.split_pattern(texts, " ")
+        ends = split.offsets.to_numpy()
+        pieces = split.values.dictionary_encode()
+        heads = pieces.dictionary.take(pieces.indices.take(pa.array(ends[:-1]))).to_pylist()
+        places = np.delete(pieces.indices.to_numpy(), ends[:-1])
+        ends = ends - np.arange(len(ends))    # without the heads, which follow no space
+        asked = np.flatnonzero(np.bincount(places, minlength=len(pieces.dictionary)))
+        words = pieces.dictionary.take(pa.array(asked)).to_numpy(zero_copy_only=False).tolist()
+        self.learn({p for p in words if p and p not in self.known and not p[-1].isspace()})
+        rank = np.zeros(len(pieces.dictionary), np.int64)
+        rank[asked] = np.arange(len(asked))
+        answers = pa.array(list(map(self.known.get, words)), pa.large_binary())
+        found = answers.take(pa.array(rank[places]))
+        _, starts, data = found.buffers()
+        starts = np.frombuffer(starts, np.int64, len(found) + 1)[ends].tolist()
+        # White space before a space: only the whole text tells.
+        gaps = np.searchsorted(ends, np.flatnonzero(found.is_null()), "right") - 1
+        whole = set(gaps.tolist()) | {i for i, h in enumerate(heads) if not h or h[-1].isspace()}
+        return [self.encode(texts[i].as_py()).tobytes() if i in whole else
+                self.encode(head).tobytes() + (data[start:end].to_pybytes() if end > start else b"")
+                for i, (head, start, end) in enumerate(zip(heads, starts, starts[1:], strict=False))]
 
 
 @cache
@@ -270,9 +277,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int,
                                                | write_file(path, ids, texts)])
 
         for rows in batches:
-            coded = chain.from_iterable(
-                read([text or "" for text in some]) for some in batched(values(rows["text"]),
-                                                                        READ_TOGETHER))
+            coded = chain.from_iterable(read(rows["text"].slice(i, READ_TOGETHER))
+                                        for i in range(0, len(rows), READ_TOGETHER))
             for doc_id, data in zip(values(rows["doc_id"]), coded, strict=True):
                 ids.append(doc_id)
                 texts.append(np.concatenate([np.frombuffer(data, np.uint32), end]))

@@ -7,6 +7,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -78,6 +79,26 @@ def test_words_around_line_breaks_are_encoded_once(monkeypatch):
     assert [sum(word in text for text in seen) for word in ("Nothing", "else", "élan")] == [1, 1, 1]
 
 
+def test_repeated_words_of_texts_read_together_are_looked_up_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole, coder, asked = Tokenizer.from_file(path), token_files.PieceCoder(path), Counter()
+
+    class Known(dict):
+        def get(self, piece):
+            asked[piece] += 1
+            return super().get(piece)
+
+    coder.known = Known()
+    texts = ["skipped", "to and fro " * 50 + "end", None, "", "one", " and",
+             "fro  to", "to ", "x and\nfro to, and"]
+    got = coder.read_all(pa.array(texts)[1:])
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in got] == [
+        whole.encode(text or "", add_special_tokens=False).ids for text in texts[1:]]
+    assert asked["and"] == asked["fro"] == asked["to"] == 1
+    assert coder.read_all(pa.array(["", "one", None])) == [b"", coder.read("one"), b""]
+    assert coder.read_all(pa.array([], pa.string())) == []
+
+
 def test_range_coder_on_skewed_and_single_tokens():
     draw = np.random.default_rng(3)
     for ids in (np.array([7]), np.full(5000, 3), draw.geometric(0.01, 70_001) % 50_000):
