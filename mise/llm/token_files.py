@@ -244,7 +244,7 @@ class PieceCoder:
         whole = set(gaps.tolist()) | {i for i, h in enumerate(heads) if not h or h[-1].isspace()}
         return [self.encode(texts[i].as_py()).tobytes() if i in whole else
                 self.encode(head).tobytes() + (data[start:end].to_pybytes() if end > start else b"")
-                for i, (head, start, end) in enumerate(zip(heads, starts, starts[1:], strict=False))]
+                for i, (head, start, end) in enumerate(zip(heads, starts, starts[1:]))]
 
 
 @cache
